@@ -63,9 +63,10 @@ def utc_instant(text: Column) -> Column:
 
 
 def utc_text(ts: Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd'T'HH:mm:ss'Z'``, cut to seconds.
+    """A timestamp as ``yyyy-MM-dd'T'HH:mm:ss'Z'`` in UTC, cut to seconds.
 
-    Formatting uses the session time zone, which ``metaweave.session``
-    pins to UTC.
+    ``date_format`` renders in the session time zone, so the instant is
+    first shifted by that zone's offset; the result is UTC whatever the
+    session's zone.
     """
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")

@@ -77,7 +77,9 @@ def alternate_identifiers(raw_texts: Column, normalized: Column) -> Column:
             i.alias("i"),
         ),
     )
-    has = lambda cls: F.exists(typed, lambda e: e["id_type"] == cls)
+    def has(cls: str) -> Column:
+        return F.exists(typed, lambda e: e["id_type"] == cls)
+
     preferred = (
         F.when(has("DOI"), F.lit("DOI"))
         .when(has("Handle"), F.lit("Handle"))

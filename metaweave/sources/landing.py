@@ -32,30 +32,19 @@ def table_path(base_dir: str, name: str) -> str:
 # Tables whose rows carry documents parsed row by row (XML records, JSON pages).
 DOCUMENT_TABLES = ("oai_records", "api_pages", "lookup_responses")
 
-# Inputs up to this size that arrive in fewer files than there are cores are
-# spread over all cores before parsing; larger inputs keep their file splits.
-SPREAD_MAX_BYTES = 2 << 30
-
-
-def _input_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landing table.
 
-    A small document table stored as a single row group would otherwise be
-    parsed by one task; when it is under ``SPREAD_MAX_BYTES`` and has fewer
-    files than the cluster has cores, its rows are spread round-robin.
+    A document table stored in fewer files than the session has cores
+    would be parsed by a handful of tasks; its rows are then spread
+    round-robin over all cores first. Tables landed as many files keep
+    their file splits and are not shuffled.
     """
     path = table_path(base_dir, name)
     df = spark.read.parquet(path)
     if name in DOCUMENT_TABLES:
         cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores and _input_bytes(spark, path) <= SPREAD_MAX_BYTES:
+        if len(df.inputFiles()) < cores:
             df = df.repartition(cores)
     return df
 

@@ -9,7 +9,7 @@ status is a network error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOOKUP_KEY = ["kind", "lookup_endpoint", "lookup_key", "key_extra"]
@@ -24,19 +24,17 @@ def is_json(body: Column) -> Column:
 
 
 def latest_per_key(lookups: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One response per key: exact repeats once, then the newest fetch wins.
+    """One response per key: the newest fetch wins, ties by the greater ``lookup_id``.
 
-    Ties on ``fetched_at`` go to the greater ``lookup_id``. A NULL
-    ``key_extra`` counts as a value of its own.
+    Exact repeats share their ``lookup_id``, so they collapse into one. A
+    NULL ``key_extra`` counts as a value of its own. ``max_by`` is a plain
+    aggregate, so each task keeps one candidate per key before the shuffle.
     """
     key = key or LOOKUP_KEY
-    w = Window.partitionBy(*key).orderBy(F.desc("fetched_at"), F.desc("lookup_id"))
-    return (
-        lookups.dropDuplicates(["lookup_id"])
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    rest = [c for c in lookups.columns if c not in key]
+    order = F.struct(F.col("fetched_at"), F.col("lookup_id"))
+    latest = lookups.groupBy(*key).agg(F.max_by(F.struct(*rest), order).alias("_v"))
+    return latest.select(*key, *[F.col("_v")[c].alias(c) for c in rest])
 
 
 def build_lookup_table(lookups: DataFrame) -> DataFrame:
