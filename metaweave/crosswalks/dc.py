@@ -20,7 +20,7 @@ from metaweave.functions.people import name_type
 from metaweave.functions.resource_types import classify_resource_type
 from metaweave.functions.rights import dc_rights_uri
 from metaweave.functions.text import normalize_space
-from metaweave.functions.xmltext import XML_OPTIONS_PLAIN, element_text, metadata_root_name
+from metaweave.functions.xmltext import XML_OPTIONS_PLAIN, element_text, metadata_root_name, protect_escaped_lt
 from metaweave.operators.envelope import valid_records
 
 DC_NAMESPACE = "http://purl.org/dc/elements/1.1/"
@@ -48,6 +48,7 @@ DC_ELEMENTS = (
 LANG_ELEMENTS = ("title", "subject", "description", "rights")
 
 DC_TEXT_FIELDS = "metadata: STRUCT<dc: STRUCT<" + ", ".join(f"{e}: ARRAY<STRING>" for e in DC_ELEMENTS) + ">>"
+DC_TEXT_SCHEMA = "STRUCT<" + DC_TEXT_FIELDS + ">"
 DC_LANG_SCHEMA = (
     "STRUCT<metadata: STRUCT<dc: STRUCT<"
     + ", ".join(f"{e}: ARRAY<STRUCT<_lang: STRING>>" for e in LANG_ELEMENTS)
@@ -72,6 +73,15 @@ def dc_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     parsed = valid_records(base, DC_TEXT_FIELDS, columns=cols).where(~F.col("is_deleted"))
     langs = F.from_xml(F.col("xml"), DC_LANG_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
     text = F.col("_rec")["metadata"]["dc"]
+    dc = dc_elements(text, langs)
+    out_cols = [c for c in parsed.columns if c not in ("_rec",)]
+    if "xml" not in cols:
+        out_cols = [c for c in out_cols if c != "xml"]
+    return parsed.select(*out_cols, dc.alias("dc"))
+
+
+def dc_elements(text: Column, langs: Column) -> Column:
+    """Struct of every DC element as array<struct<raw, value, lang>> from the two parses."""
     elements = []
     for e in DC_ELEMENTS:
         arr = F.coalesce(text[e], F.array().cast("array<string>"))
@@ -87,10 +97,14 @@ def dc_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
                 ),
             )
         elements.append(elem.cast(_ELEMENT).alias(e))
-    out_cols = [c for c in parsed.columns if c not in ("_rec",)]
-    if "xml" not in cols:
-        out_cols = [c for c in out_cols if c != "xml"]
-    return parsed.select(*out_cols, F.struct(*elements).alias("dc"))
+    return F.struct(*elements)
+
+
+def dc_payload(xml: Column) -> Column:
+    """The ``dc`` struct of a record's payload; NULL when the payload root is not a DC root."""
+    text = F.from_xml(protect_escaped_lt(xml), DC_TEXT_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
+    langs = F.from_xml(xml, DC_LANG_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
+    return F.when(metadata_root_name(xml).isin(*DC_ROOTS), dc_elements(text, langs))
 
 
 def _with_lang(lang_arr: Column):
@@ -141,7 +155,13 @@ def related_identifiers(dc: Column) -> Column:
 
 def to_datacite(df: DataFrame) -> DataFrame:
     """Add ``header`` and ``resource`` (14 DataCite properties) to DC records."""
-    dc = F.col("dc")
+    return df.withColumn(
+        "header", model.header(F.col("oai_id"), F.col("datestamp"), F.col("set_specs"), F.when(F.col("is_deleted"), "deleted"))
+    ).withColumn("resource", resource_of(F.col("dc")))
+
+
+def resource_of(dc: Column) -> Column:
+    """The DataCite resource of a ``dc`` struct."""
     ident = dc_primary_identifier(first_value(dc, "identifier"))
     titles = F.transform(dc["title"], lambda e: model.strings(("value", e["value"]), ("lang", e["lang"]), ("type", None)))
     publisher = F.when(F.size(dc["publisher"]) > 0, first_value(dc, "publisher")).otherwise(F.lit("Unknown Publisher"))
@@ -181,6 +201,4 @@ def to_datacite(df: DataFrame) -> DataFrame:
         rights=model.nonempty(rights),
         descriptions=model.nonempty(descriptions),
     )
-    return df.withColumn(
-        "header", model.header(F.col("oai_id"), F.col("datestamp"), F.col("set_specs"), F.when(F.col("is_deleted"), "deleted"))
-    ).withColumn("resource", res)
+    return res
