@@ -108,3 +108,20 @@ def finbif_to_datacite(spark: SparkSession, base_dir: str) -> DataFrame:
     df = reg.join_collections(_datasets(spark, base_dir), land.lookup_responses()).where("matched")
     df = reg.join_taxa(df, land.taxon_occurrences())
     return finbif.to_datacite(df).select("run_id", "dataset_key", "header", "resource")
+
+
+# The ten most frequent names per collection, as DuckDB SQL over the landing tables.
+TOP_TAXA_SQL = """
+WITH counts AS (
+    SELECT collection_id, scientific_name, count(*) AS n
+    FROM taxon_occurrences
+    WHERE scientific_name IS NOT NULL AND scientific_name <> ''
+    GROUP BY collection_id, scientific_name
+), ranked AS (
+    SELECT collection_id,
+           CAST(row_number() OVER (PARTITION BY collection_id ORDER BY n DESC, scientific_name) AS INTEGER) AS rank,
+           scientific_name, n
+    FROM counts
+)
+SELECT collection_id, rank, scientific_name, n FROM ranked WHERE rank <= 10
+"""
