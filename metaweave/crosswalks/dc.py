@@ -71,10 +71,11 @@ def dc_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
         metadata_root_name(F.col("xml")).isin(*DC_ROOTS)
     )
     parsed = valid_records(base, DC_TEXT_FIELDS, columns=cols).where(~F.col("is_deleted"))
-    langs = F.from_xml(F.col("xml"), DC_LANG_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
-    text = F.col("_rec")["metadata"]["dc"]
-    dc = dc_elements(text, langs)
-    out_cols = [c for c in parsed.columns if c not in ("_rec",)]
+    # The attribute parse is a column of its own: built inline, Catalyst
+    # would copy it into every element that reads it.
+    parsed = parsed.withColumn("_dc_lang", lang_parse(F.col("xml")))
+    dc = dc_elements(F.col("_rec")["metadata"]["dc"], F.col("_dc_lang"))
+    out_cols = [c for c in parsed.columns if c not in ("_rec", "_dc_lang")]
     if "xml" not in cols:
         out_cols = [c for c in out_cols if c != "xml"]
     return parsed.select(*out_cols, dc.alias("dc"))
@@ -100,11 +101,26 @@ def dc_elements(text: Column, langs: Column) -> Column:
     return F.struct(*elements)
 
 
-def dc_payload(xml: Column) -> Column:
-    """The ``dc`` struct of a record's payload; NULL when the payload root is not a DC root."""
-    text = F.from_xml(protect_escaped_lt(xml), DC_TEXT_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
-    langs = F.from_xml(xml, DC_LANG_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
-    return F.when(metadata_root_name(xml).isin(*DC_ROOTS), dc_elements(text, langs))
+def text_parse(xml: Column) -> Column:
+    """Element texts of the DC payload (mixed content kept as inner markup)."""
+    return F.from_xml(protect_escaped_lt(xml), DC_TEXT_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
+
+
+def lang_parse(xml: Column) -> Column:
+    """``xml:lang`` attributes of the DC payload's language-bearing elements."""
+    return F.from_xml(xml, DC_LANG_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
+
+
+def with_dc_payload(df: DataFrame, when: Column, xml_col: str = "xml") -> DataFrame:
+    """Add ``_dc``: the ``dc`` struct of rows where ``when`` holds and the root is a DC root, else NULL.
+
+    The two parses are materialised as columns first, so each runs once per
+    row however many elements read them.
+    """
+    xml = F.col(xml_col)
+    cond = when & metadata_root_name(xml).isin(*DC_ROOTS)
+    df = df.withColumn("_dc_text", F.when(cond, text_parse(xml))).withColumn("_dc_lang", F.when(cond, lang_parse(xml)))
+    return df.withColumn("_dc", F.when(cond, dc_elements(F.col("_dc_text"), F.col("_dc_lang")))).drop("_dc_text", "_dc_lang")
 
 
 def _with_lang(lang_arr: Column):

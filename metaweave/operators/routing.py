@@ -153,20 +153,24 @@ def landing_outcomes(
         .withColumn("lookup_extra", F.when(wants_lookup, extra))
     )
 
-    # Only records that ask for a lookup take part in the join; the rest
-    # bypass it, so NULL keys never pile up in one shuffle partition.
+    # One left join for all records. Records that ask for no lookup get a
+    # key that cannot match (kind '' and their own landing id), so they
+    # spread over partitions like the others instead of gathering on a NULL
+    # key, and the landed records are read and parsed once.
     answers = lookup_answers(lookups)
-    needs = df.where(F.col("lookup_kind").isNotNull())
-    rest = df.where(F.col("lookup_kind").isNull())
+    no_lookup = F.col("lookup_kind").isNull()
+    df = (
+        df.withColumn("_j_kind", F.coalesce(F.col("lookup_kind"), F.lit("")))
+        .withColumn("_j_endpoint", F.when(no_lookup, F.lit("")).otherwise(F.col("lookup_endpoint")))
+        .withColumn("_j_key", F.when(no_lookup, F.col("landing_id").cast("string")).otherwise(F.col("lookup_key")))
+    )
     cond = (
-        (needs["lookup_kind"] == answers["_l_kind"])
-        & (needs["lookup_endpoint"] == answers["_l_endpoint"])
-        & (needs["lookup_key"] == answers["_l_key"])
-        & needs["lookup_extra"].eqNullSafe(answers["_l_extra"])
+        (df["_j_kind"] == answers["_l_kind"])
+        & (df["_j_endpoint"] == answers["_l_endpoint"])
+        & (df["_j_key"] == answers["_l_key"])
+        & df["lookup_extra"].eqNullSafe(answers["_l_extra"])
     )
-    joined = needs.join(answers, cond, "left").drop("_l_kind", "_l_endpoint", "_l_key", "_l_extra")
-    rest = rest.withColumn("_l_body", F.lit(None).cast("string")).withColumn("_l_json", F.lit(None).cast("boolean"))
-    df = joined.unionByName(rest)
+    df = df.join(answers, cond, "left").drop("_l_kind", "_l_endpoint", "_l_key", "_l_extra", "_j_kind", "_j_endpoint", "_j_key")
 
     protocol = F.col("lookup_protocol")
     answered = F.col("_l_body").isNotNull()

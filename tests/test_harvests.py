@@ -67,3 +67,32 @@ def test_registry_events_have_required_fields(spark, small_dir):
     ev = harvest.finbif_harvest(spark, small_dir)
     assert ev.where(F.col("record_identifier").isNull() | (F.col("repo_code") != "FINBIF")).count() == 0
     assert ev.count() == ev.select("harvest_run_id", "record_identifier").distinct().count()
+
+
+def test_doi_resolution_on_made_up_rows(spark):
+    # Made-up runs and redirect answers for the test.
+    from metaweave.plans import lookups as lk
+
+    runs_df = spark.createDataFrame(
+        [(1, "GAIA", ["10.1/a", "10.1/a", "10.1/b", "10.1/c", "10.1/d"]), (2, "GAIA", None)],
+        "run_id long, endpoint_code string, id_list array<string>",
+    )
+    answers = spark.createDataFrame(
+        [
+            ("doi_redirect", "10.1/a", 200, "https://repo.example.org/records/7/", 1),
+            ("doi_redirect", "10.1/b", 200, "https://repo.example.org/records/7", 2),
+            ("doi_redirect", "10.1/c", 404, None, 3),
+            ("doi_redirect", "10.1/d", None, None, 4),
+        ],
+        "kind string, lookup_key string, http_status long, final_url string, lookup_id long",
+    ).withColumn("fetched_at", F.current_timestamp())
+    res = lk.resolve_run_dois(runs_df, answers)
+    got = {(r["doi"], r["oai_id"]) for r in res.collect()}
+    assert got == {
+        ("10.1/a", "oai:repo.example.org:7"),
+        ("10.1/b", "oai:repo.example.org:7"),
+        ("10.1/c", None),
+        ("10.1/d", None),
+    }
+    distinct_ids = res.where("oai_id is not null").select("run_id", "oai_id").distinct().count()
+    assert distinct_ids == 1
