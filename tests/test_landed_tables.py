@@ -257,3 +257,74 @@ def test_dedupe_contributors_first_name_wins(spark, odd_dir):
     for kept in rows_by_entry.values():
         names = [r["name"] for r in sorted(kept, key=lambda r: r["pos"])]
         assert len(names) == len(set(names)) and "" not in names
+
+
+def _classify(text: str) -> str:
+    for cls, hit in (
+        ("DOI", "doi.org" in text or "10." in text),
+        ("Handle", "hdl.handle.net" in text),
+        ("URN", text.startswith("urn:")),
+        ("URL", text.startswith(("http://", "https://"))),
+        ("ISBN", "isbn" in text),
+        ("ISSN", "issn" in text),
+    ):
+        if hit:
+            return cls
+    return "Other"
+
+
+def _labelled(text: str):
+    for label in ("Created", "Submitted", "Updated"):
+        if text.startswith(label):
+            return label, text.split(" ", 1)[1] if " " in text else ""
+    return "Issued", text[:10]
+
+
+def test_dc_dates_and_alternate_identifiers(spark, odd_dir, env):
+    dates, alts = set(), set()
+    for e, root in dc_roots(env):
+        texts = [norm(text_of(c)) for c in root if c.tag == DC + "date"]
+        year = _labelled(texts[0])[1][:4] if texts else "0000"
+        for i, t in enumerate(texts):
+            kind, value = _labelled(t)
+            if len(value) == 10:
+                dates.add((e["landing_id"], i, kind, value, year))
+        raw = [text_of(c) for c in root if c.tag == DC + "identifier"]
+        typed = [(_classify(r), norm(r)) for r in raw]
+        preferred = next((c for c in ("DOI", "Handle", "URN") if any(t == c for t, _ in typed)), None)
+        if preferred:
+            out = [(v, t) for t, v in typed if t != preferred] + [(v, preferred) for t, v in typed if t == preferred][1:]
+        else:
+            out = [(v, t) for t, v in typed][1:]
+        for i, (v, t) in enumerate(out):
+            alts.add((e["landing_id"], i, v, t))
+    assert as_set(dublin_core.dc_dates(spark, odd_dir), ["landing_id", "pos", "date_type", "value", "publication_year"]) == dates
+    assert as_set(dublin_core.alternate_identifiers(spark, odd_dir), ["landing_id", "pos", "value", "id_type"]) == alts
+
+
+def test_window_scan_is_inclusive(spark, odd_dir, env):
+    runs_pd = pd.read_parquet(f"{odd_dir}/harvest_runs.parquet").set_index("run_id")
+    landed = pd.read_parquet(f"{odd_dir}/oai_records.parquet").drop_duplicates("landing_id").set_index("landing_id")
+
+    def instant(text):
+        text = (text or "").strip()
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+            text += "T00:00:00Z"
+        try:
+            ts = pd.Timestamp(text)
+        except ValueError:
+            return None
+        return ts.tz_convert("UTC") if ts.tzinfo else None
+
+    expected = set()
+    for e in env:
+        if e["oai_id"] is None:
+            continue
+        run = runs_pd.loc[landed.loc[e["landing_id"], "run_id"]]
+        if pd.isna(run.from_date):
+            continue
+        ts = instant(e["datestamp"])
+        if ts is not None and run.from_date <= ts <= run.until_date:
+            expected.add((e["landing_id"], e["oai_id"], e["datestamp"], e["is_deleted"]))
+    got = as_set(oai_records.oai_scan_window(spark, odd_dir), ["landing_id", "oai_id", "datestamp", "is_deleted"])
+    assert got == expected
