@@ -119,13 +119,19 @@ def landing_outcomes(
     lenient_id = _lenient(xml, r"<(?:[\w.-]+:)?identifier>([^<]*)<")
     lenient_stamp = _lenient(xml, r"<(?:[\w.-]+:)?datestamp>([^<]*)<")
     lenient_deleted = xml.rlike(r"<(?:[\w.-]+:)?header\s[^>]*status\s*=\s*[\"']deleted[\"']")
-    passthrough_bad = ~F.col("well_formed") & F.col("metadata_prefix").isin(*DATACITE_PREFIXES)
+    # The identifier is read this way for DataCite records only, which pass
+    # through when malformed. Datestamp and status are read this way for
+    # every malformed record, so that a run's summary can place it in the
+    # run's window (or drop it as a tombstone of a full run) and count it as
+    # a failure of the run that fetched it.
+    bad = ~F.col("well_formed")
+    passthrough_bad = bad & F.col("metadata_prefix").isin(*DATACITE_PREFIXES)
     parsed = (
         parsed.withColumn("oai_id", F.when(passthrough_bad, lenient_id).otherwise(F.col("oai_id")))
         .withColumn("local_id", F.substring_index(F.col("oai_id"), ":", -1))
-        .withColumn("datestamp", F.when(passthrough_bad, lenient_stamp).otherwise(F.col("datestamp")))
+        .withColumn("datestamp", F.when(bad, lenient_stamp).otherwise(F.col("datestamp")))
         .withColumn("datestamp_ts", utc_instant(F.col("datestamp")))
-        .withColumn("is_deleted", F.when(passthrough_bad, F.coalesce(lenient_deleted, F.lit(False))).otherwise(F.col("is_deleted")))
+        .withColumn("is_deleted", F.when(bad, F.coalesce(lenient_deleted, F.lit(False))).otherwise(F.col("is_deleted")))
     )
     if not keep_xml:
         parsed = parsed.withColumn("no_xml", xml.isNull() | (F.length(xml) == 0)).drop("xml")
