@@ -49,6 +49,11 @@ def is_json(body):
 
 @pytest.fixture(scope="module")
 def landed(odd_dir):
+    return landing_outcomes(odd_dir)
+
+
+def landing_outcomes(odd_dir):
+    """Parsed landings and each distinct landing's (status, reason)."""
     env = envelopes(odd_dir)
     raw = pd.read_parquet(f"{odd_dir}/oai_records.parquet").drop_duplicates("landing_id")
     eps = pd.read_parquet(f"{odd_dir}/endpoints.parquet").set_index("code")
@@ -167,3 +172,41 @@ def test_union_sets_and_current_state(spark, odd_dir, landed):
     current = {(k[0], k[1], e["datestamp"], e["landing_id"], r.metadata_prefix) for k, (_, e, r) in state.items() if not e["is_deleted"]}
     cols = ["repo_code", "oai_id", "datestamp", "landing_id", "metadata_prefix"]
     assert as_set(oai_records.record_current_state(spark, odd_dir), cols) == current
+
+
+def _bag(df, cols):
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.select(*cols).collect())
+
+
+def test_harvest_events_and_stream_counts(spark, odd_dir, landed):
+    from metaweave.plans import harvest
+    from metaweave.streaming import oai_stream
+
+    raw, runs, eps, by_id = landed["raw"], landed["runs"], landed["eps"], landed["by_id"]
+    full, incr, stream, counts = Counter(), Counter(), Counter(), defaultdict(lambda: [0, 0, 0])
+    for i, (status, _) in landed["outcome"].items():
+        r = raw.loc[i]
+        e, run, ep = by_id.get(i), runs.loc[r.run_id], eps.loc[r.endpoint_code]
+        if status == "failed":
+            counts[r.run_id][2] += 1
+        if e is None or e["oai_id"] is None:
+            continue
+        row = (e["oai_id"].split(":")[-1], e["datestamp"], r.endpoint_code, r.run_id, ep.harvest_url, e["is_deleted"])
+        if not (bool(ep.require_set) and not e["set_specs"]):
+            stream[row] += 1
+            counts[r.run_id][0] += 1
+            counts[r.run_id][1] += int(e["is_deleted"])
+        if status != "sent":
+            continue
+        if pd.isna(run.from_date):
+            full[row] += 0 if e["is_deleted"] else 1
+        else:
+            ts = instant(e["datestamp"])
+            if ts is not None and run.from_date <= ts <= run.until_date:
+                incr[row] += 1
+    cols = ["record_identifier", "datestamp", "repo_code", "harvest_run_id", "harvest_url", "is_deleted"]
+    assert _bag(harvest.oai_full_harvest(spark, odd_dir), cols) == +full
+    assert _bag(harvest.oai_incremental_harvest(spark, odd_dir), cols) == incr
+    assert _bag(oai_stream.incremental_events_stream(spark, odd_dir), cols) == stream
+    got = Counter(tuple(r) for r in oai_stream.stream_run_counts(spark, odd_dir).select("harvest_run_id", "events", "tombstones", "rejected").collect())
+    assert got == Counter((k, *v) for k, v in counts.items())
