@@ -2,7 +2,9 @@
 
 The payload is read with one ``from_xml`` call against an explicit schema,
 every repeatable element declared as an array so that the first value wins
-as in XPath. Namespace prefixes are ignored. Two orders that ``from_xml``
+as in XPath. Prefixes are ignored, but a payload that does not declare the
+DDI namespace is not read as DDI, and the header serves as a fallback only
+when the envelope declares the OAI namespace. Two orders that ``from_xml``
 loses are recovered from the raw text: the interleaving of funders and
 grant numbers inside ``prodStmt`` (for sibling pairing) and the document
 order of ``bibCit`` and ``othId`` references.
@@ -19,6 +21,8 @@ from metaweave.functions.text import normalize_space
 from metaweave.functions.xmltext import XML_OPTIONS_PLAIN
 
 DDI_PREFIX = "oai_ddi25"
+DDI_NAMESPACE = "ddi:codebook:2_5"
+OAI_NAMESPACE = "http://www.openarchives.org/OAI/2.0/"
 
 _T = "STRUCT<_VALUE: STRING, _lang: STRING>"
 _AFF = "STRUCT<_VALUE: STRING, _affiliation: STRING>"
@@ -79,8 +83,17 @@ def decode_entities(text: Column) -> Column:
 
 
 def codebook(xml: Column) -> Column:
-    """The parsed record: ``header`` and ``metadata.codeBook``."""
-    return F.from_xml(xml, CODEBOOK_SCHEMA, XML_OPTIONS_PLAIN)
+    """The parsed record: ``header`` and ``metadata.codeBook``.
+
+    The mapping reads DDI elements of the DDI namespace only; a payload that
+    does not declare it gives NULL, so every property takes its fallback.
+    """
+    return F.when(xml.contains(f'"{DDI_NAMESPACE}"'), F.from_xml(xml, CODEBOOK_SCHEMA, XML_OPTIONS_PLAIN))
+
+
+def in_oai_envelope(xml: Column) -> Column:
+    """True when the record envelope declares the OAI namespace, so its header can be read."""
+    return xml.contains(f'"{OAI_NAMESPACE}"')
 
 
 def _flat(nested: Column, field: str) -> Column:
@@ -433,7 +446,17 @@ def with_codebook(df: DataFrame, xml_col: str = "xml") -> DataFrame:
 
 
 def resource_of(cb_record: Column, xml: Column, header_id: Column, datestamp: Column) -> Column:
+    """The resource of a parsed record.
+
+    The header identifier and datestamp serve only as fallbacks, and only
+    when the envelope is in the OAI namespace; references and funders read
+    from the raw text count only when the payload is in the DDI namespace.
+    """
     cb = cb_record["metadata"]["codeBook"]
+    envelope = in_oai_envelope(xml)
+    header_id = F.when(envelope, header_id).otherwise(F.lit(""))
+    datestamp = F.when(envelope, datestamp)
+    xml = F.when(cb.isNotNull(), xml)
     return model.resource(
         identifier=identifier(cb, header_id),
         creators=creators(cb),
