@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaweave.crosswalks import dc as dcx
 from metaweave.crosswalks import ddi, render
 from metaweave.functions.identifiers import dc_primary_identifier
-from metaweave.functions.xmltext import XML_OPTIONS_PLAIN
+from metaweave.functions.text import normalize_space
+from metaweave.functions.xmltext import XML_OPTIONS_PLAIN, element_text, metadata_root_name
 from metaweave.operators.enrich import DATACITE_PREFIXES
-from metaweave.operators.envelope import valid_records
+from metaweave.operators.envelope import distinct_landings, parse_envelope
 from metaweave.plans import ddi as ddi_plans
 from metaweave.plans import dublin_core
 from metaweave.session import cut_lineage
@@ -36,32 +38,45 @@ def normalize_doi(value: Column) -> Column:
 
 
 def record_dois(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(repo_code, oai_id, doi, primary): distinct DOIs carried by live records."""
+    """(repo_code, oai_id, doi, primary): distinct DOIs carried by live records.
+
+    The landed records are read once. Each payload is parsed only on its
+    own route (Dublin Core identifiers, the DDI identifier rule, the native
+    DataCite identifier), each parse in a column of its own so it runs once
+    per row, and the narrow result is de-duplicated before exploding.
+    """
     land = Landing(spark, base_dir)
-    dc = dublin_core._dc(spark, base_dir)
-    ids = dc.select(
-        F.col("endpoint_code").alias("repo_code"),
-        "oai_id",
-        F.posexplode(F.transform(F.col("dc.identifier"), lambda e: dc_primary_identifier(e["value"]))).alias("pos", "i"),
-    ).where(F.col("i.id_type") == "DOI")
-    dc_dois = ids.select("repo_code", "oai_id", normalize_doi(F.col("i.value")).alias("doi"), (F.col("pos") == 0).alias("primary"))
-
-    ddi_recs = ddi.to_datacite(ddi_plans.ddi_records(spark, base_dir))
-    ddi_dois = ddi_recs.where(F.col("resource.identifier.type") == "DOI").select(
-        F.col("endpoint_code").alias("repo_code"), "oai_id", normalize_doi(F.col("resource.identifier.value")).alias("doi"), F.lit(True).alias("primary")
+    parsed = parse_envelope(land.oai_records())
+    xml, prefix = F.col("xml"), F.col("metadata_prefix")
+    is_dc = (prefix == dcx.DC_PREFIX) & metadata_root_name(xml).isin(*dcx.DC_ROOTS)
+    parsed = (
+        parsed.withColumn("_dc_text", F.when(is_dc, dcx.text_parse(xml)))
+        .withColumn("_cb", F.when(prefix == ddi.DDI_PREFIX, ddi.codebook(xml)))
+        .withColumn("_native", F.when(prefix.isin(*DATACITE_PREFIXES), F.from_xml(xml, DATACITE_ID_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]))
     )
-
-    recs = land.oai_records().where(F.col("metadata_prefix").isin(*DATACITE_PREFIXES))
-    native = valid_records(recs, columns=["landing_id", "endpoint_code", "xml"]).where(~F.col("is_deleted"))
-    parsed = F.from_xml(F.col("xml"), DATACITE_ID_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]
-    ident = F.coalesce(parsed["resource"]["identifier"], parsed["oai_datacite"]["payload"]["resource"]["identifier"])
-    native_dois = native.select(
-        F.col("endpoint_code").alias("repo_code"), "oai_id", ident.alias("i")
-    ).where(F.col("i._identifierType") == "DOI").select(
-        "repo_code", "oai_id", normalize_doi(F.col("i._VALUE")).alias("doi"), F.lit(True).alias("primary")
+    dc_ids = F.transform(
+        F.coalesce(F.col("_dc_text")["identifier"], F.array().cast("array<string>")),
+        lambda x, i: F.struct(dc_primary_identifier(normalize_space(element_text(x))).alias("i"), (i == 0).alias("primary")),
+    )
+    ddi_id = ddi.identifier(F.col("_cb")["metadata"]["codeBook"], F.when(ddi.in_oai_envelope(xml), F.col("oai_id")).otherwise(F.lit("")))
+    native = F.col("_native")
+    native_id = F.coalesce(native["resource"]["identifier"], native["oai_datacite"]["payload"]["resource"]["identifier"])
+    candidates = (
+        F.when(is_dc, F.transform(F.filter(dc_ids, lambda d: d["i"]["id_type"] == "DOI"), lambda d: F.struct(d["i"]["value"].alias("doi"), d["primary"].alias("primary"))))
+        .when(
+            (prefix == ddi.DDI_PREFIX) & (ddi_id["type"] == "DOI"),
+            F.array(F.struct(ddi_id["value"].alias("doi"), F.lit(True).alias("primary"))),
+        )
+        .when(
+            prefix.isin(*DATACITE_PREFIXES) & (native_id["_identifierType"] == "DOI"),
+            F.array(F.struct(native_id["_VALUE"].alias("doi"), F.lit(True).alias("primary"))),
+        )
     )
-    all_dois = dc_dois.unionByName(ddi_dois).unionByName(native_dois).where(F.col("doi").isNotNull())
-    return all_dois.groupBy("repo_code", "oai_id", "doi").agg(F.max("primary").alias("primary"))
+    narrow = parsed.select("landing_id", "endpoint_code", "oai_id", "is_deleted", "well_formed", candidates.alias("dois"))
+    live = distinct_landings(narrow).where(F.col("well_formed") & F.col("oai_id").isNotNull() & ~F.col("is_deleted"))
+    exploded = live.select(F.col("endpoint_code").alias("repo_code"), "oai_id", F.explode("dois").alias("d"))
+    dois = exploded.select("repo_code", "oai_id", normalize_doi(F.col("d.doi")).alias("doi"), F.col("d.primary").alias("primary"))
+    return dois.where(F.col("doi").isNotNull()).groupBy("repo_code", "oai_id", "doi").agg(F.max("primary").alias("primary"))
 
 
 def cross_repository_doi_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
