@@ -7,7 +7,7 @@ narrow header columns, not raw XML.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metaweave.operators import routing
@@ -248,3 +248,47 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per OAI run: records processed, sent, skipped and failed, and success."""
     land = Landing(spark, base_dir)
     return summarize_runs(_outcomes(spark, base_dir), land.harvest_runs(), land.endpoints())
+
+
+def classify_changes(records: DataFrame) -> DataFrame:
+    """Each distinct landing classified against the previous landing of its record.
+
+    Landings of one (repository, full identifier) are ordered by fetch time,
+    ties by landing id. The first is ``new``; a tombstone is ``deleted``; a
+    landing whose datestamp text differs from the previous one is
+    ``updated``; anything else is ``unchanged``.
+    """
+    from metaweave.functions.dates import utc_text
+
+    w = Window.partitionBy("endpoint_code", "oai_id").orderBy("fetched_at", "landing_id")
+    prev = F.lag("datestamp").over(w)
+    first = F.row_number().over(w) == 1
+    change = (
+        F.when(first, F.lit("new"))
+        .when(F.col("is_deleted"), F.lit("deleted"))
+        .when(~F.col("datestamp").eqNullSafe(prev), F.lit("updated"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return records.select(
+        "landing_id",
+        F.col("endpoint_code").alias("repo_code"),
+        "oai_id",
+        F.substring(utc_text(F.col("fetched_at")), 1, 10).alias("day"),
+        change.alias("change"),
+    )
+
+
+def repository_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repository and UTC day of fetching: landings that were new, updated, deleted or unchanged.
+
+    Shows how much of each harvest day was fresh content and how much was
+    re-fetched without change, the measure that decides harvest windows.
+    """
+    heads = _valid(spark, base_dir)
+    changes = classify_changes(heads)
+    return changes.groupBy("repo_code", "day").agg(
+        F.count_if(F.col("change") == "new").alias("new"),
+        F.count_if(F.col("change") == "updated").alias("updated"),
+        F.count_if(F.col("change") == "deleted").alias("deleted"),
+        F.count_if(F.col("change") == "unchanged").alias("unchanged"),
+    )

@@ -210,3 +210,33 @@ def test_harvest_events_and_stream_counts(spark, odd_dir, landed):
     assert _bag(oai_stream.incremental_events_stream(spark, odd_dir), cols) == stream
     got = Counter(tuple(r) for r in oai_stream.stream_run_counts(spark, odd_dir).select("harvest_run_id", "events", "tombstones", "rejected").collect())
     assert got == Counter((k, *v) for k, v in counts.items())
+
+
+def test_repository_changes(spark, odd_dir, landed):
+    raw = landed["raw"]
+    versions = defaultdict(list)
+    for e in landed["env"]:
+        if e["oai_id"] is None:
+            continue
+        r = raw.loc[e["landing_id"]]
+        versions[(e["repo"], e["oai_id"])].append((r.fetched_at, e["landing_id"], e["datestamp"], e["is_deleted"]))
+    counts = Counter()
+    for (repo, _), vs in versions.items():
+        vs.sort(key=lambda v: (v[0], v[1]))
+        for i, (fetched, _, stamp, deleted) in enumerate(vs):
+            if i == 0:
+                kind = "new"
+            elif deleted:
+                kind = "deleted"
+            elif stamp != vs[i - 1][2]:
+                kind = "updated"
+            else:
+                kind = "unchanged"
+            counts[(repo, fetched.tz_convert("UTC").strftime("%Y-%m-%d"), kind)] += 1
+    days = {(repo, day) for repo, day, _ in counts}
+    expected = {
+        (repo, day, counts[(repo, day, "new")], counts[(repo, day, "updated")], counts[(repo, day, "deleted")], counts[(repo, day, "unchanged")])
+        for repo, day in days
+    }
+    cols = ["repo_code", "day", "new", "updated", "deleted", "unchanged"]
+    assert as_set(oai_records.repository_changes(spark, odd_dir), cols) == expected
