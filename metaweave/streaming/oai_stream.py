@@ -18,11 +18,16 @@ from metaweave.sources.landing import Landing, table_path
 
 BatchFn = Callable[[DataFrame], DataFrame]
 
+# Version of the streams' state and sink layout. A change to a stream's
+# stateful operators or sink columns bumps it, so the changed query starts
+# from a fresh checkpoint instead of resuming state it cannot read.
+STREAM_LAYOUT = "v2"
+
 
 def stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
     """Shared folder of one stream job: its checkpoint and its sink."""
     tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_folder(spark), "streams", tag, name)
+    return os.path.join(checkpoint_folder(spark), "streams", STREAM_LAYOUT, tag, name)
 
 
 def stream_pattern(path: str) -> str:
