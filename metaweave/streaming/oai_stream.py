@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from metaweave.operators import events as ev
 from metaweave.operators import routing
 from metaweave.operators.envelope import parse_envelope
-from metaweave.plans.oai_records import current_state
 from metaweave.session import checkpoint_folder
 from metaweave.sources.landing import Landing, table_path
 
@@ -21,7 +20,7 @@ BatchFn = Callable[[DataFrame], DataFrame]
 # Version of the streams' state and sink layout. A change to a stream's
 # stateful operators or sink columns bumps it, so the changed query starts
 # from a fresh checkpoint instead of resuming state it cannot read.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
 def stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -45,7 +44,7 @@ def landed_records(spark: SparkSession, base_dir: str, files_per_trigger: int |
     return reader.parquet(stream_pattern(path))
 
 
-def run_to_sink(stream: DataFrame, folder: str, process: BatchFn, empty: DataFrame) -> DataFrame:
+def run_to_sink(stream: DataFrame, folder: str, process: BatchFn, empty: DataFrame, output_mode: str = "append") -> DataFrame:
     """Run ``stream`` until its available input is processed; return the sink as a table.
 
     ``process`` turns one micro-batch into sink rows. ``empty`` is the
@@ -62,7 +61,8 @@ def run_to_sink(stream: DataFrame, folder: str, process: BatchFn, empty: DataFra
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
 
     query = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -134,26 +134,41 @@ def stream_run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 STATE_ORDER = ("datestamp_ts", "fetched_at", "landing_id")
+STATE_VALUE = ("datestamp", "datestamp_ts", "fetched_at", "landing_id", "metadata_prefix", "is_deleted")
 
 
-def state_candidates(batch: DataFrame) -> DataFrame:
-    """Newest version per (repository, full id) within a micro-batch, tombstones kept."""
-    parsed = parse_envelope(batch).where(F.col("well_formed") & F.col("oai_id").isNotNull())
+def merged_state(stream: DataFrame) -> DataFrame:
+    """Streaming merge: the newest version per (repository, full id), tombstones kept.
+
+    A ``max_by`` aggregation whose per-key state lives in the query's state
+    store; in update mode each micro-batch emits only the keys whose current
+    version changed.
+    """
+    parsed = parse_envelope(stream).where(F.col("well_formed") & F.col("oai_id").isNotNull())
     order = F.struct(*[F.col(c) for c in STATE_ORDER])
-    value = F.struct("datestamp", "datestamp_ts", "fetched_at", "landing_id", "metadata_prefix", "is_deleted")
-    latest = parsed.groupBy(F.col("endpoint_code").alias("repo_code"), "oai_id").agg(F.max_by(value, order).alias("v"))
-    return latest.select("repo_code", "oai_id", "v.*")
+    latest = parsed.groupBy(F.col("endpoint_code").alias("repo_code"), "oai_id").agg(
+        F.max_by(F.struct(*STATE_VALUE), order).alias("v")
+    )
+    return latest
 
 
-def stream_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current-state table merged from a restartable stream.
+def _flatten_state(batch: DataFrame) -> DataFrame:
+    return batch.select("repo_code", "oai_id", *[F.col("v")[c].alias(c) for c in STATE_VALUE])
+
 
-    Each micro-batch appends its newest version per key (tombstones
-    included) to the sink; reading takes the newest version per key across
-    batches and drops keys whose newest version is a tombstone. The merge is
-    a maximum, so batch order and replays do not change the table.
+def stream_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-state table merged per micro-batch by a restartable stream.
+
+    The merge runs in the stream's state store (see ``merged_state``); each
+    micro-batch writes the keys it changed to its own sink partition, and a
+    replayed batch overwrites that partition. Reading takes each key's row
+    from its latest batch and drops keys whose current version is a
+    tombstone. The merge is a maximum, so batch order and replays do not
+    change the table.
     """
     folder = stream_folder(spark, base_dir, "current_state")
-    sink = run_to_sink(landed_records(spark, base_dir), folder, state_candidates, _empty(spark, base_dir))
-    merged = sink.withColumnRenamed("repo_code", "endpoint_code").drop("batch_id")
-    return current_state(merged)
+    empty = merged_state(_empty(spark, base_dir))
+    sink = run_to_sink(merged_state(landed_records(spark, base_dir)), folder, _flatten_state, empty, output_mode="update")
+    latest = sink.groupBy("repo_code", "oai_id").agg(F.max_by(F.struct(*STATE_VALUE), F.col("batch_id")).alias("v"))
+    current = latest.where(~F.col("v.is_deleted"))
+    return current.select("repo_code", "oai_id", "v.datestamp", "v.fetched_at", "v.landing_id", "v.metadata_prefix")
