@@ -20,7 +20,7 @@ BatchFn = Callable[[DataFrame], DataFrame]
 # Version of the streams' state and sink layout. A change to a stream's
 # stateful operators or sink columns bumps it, so the changed query starts
 # from a fresh checkpoint instead of resuming state it cannot read.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 
 
 def stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -44,21 +44,44 @@ def landed_records(spark: SparkSession, base_dir: str, files_per_trigger: int |
     return reader.parquet(stream_pattern(path))
 
 
-def run_to_sink(stream: DataFrame, folder: str, process: BatchFn, empty: DataFrame, output_mode: str = "append") -> DataFrame:
+def run_to_sink(
+    stream: DataFrame,
+    folder: str,
+    process: BatchFn,
+    empty: DataFrame,
+    output_mode: str = "append",
+    side: dict[str, BatchFn] | None = None,
+) -> DataFrame:
     """Run ``stream`` until its available input is processed; return the sink as a table.
 
-    ``process`` turns one micro-batch into sink rows. ``empty`` is the
-    stream's input with no rows, used to lay out the sink's schema before
-    the first batch.
+    ``process`` turns one micro-batch into sink rows. ``side`` names further
+    sinks, each fed by its own function of the same micro-batch and written
+    beside the main one (``<folder>/<name>``). ``empty`` is the stream's
+    input with no rows, used to lay out the sinks' schemas before the first
+    batch. Every sink is partitioned by ``batch_id`` and a batch overwrites
+    only its own partition. With side sinks the micro-batch is persisted
+    while it is written and released afterwards.
     """
     spark = stream.sparkSession
-    sink = os.path.join(folder, "sink")
-    schema_rows = process(empty).withColumn("batch_id", F.lit(0).cast("bigint"))
-    schema_rows.write.mode("append").partitionBy("batch_id").parquet(sink)
+    outputs = {"sink": process, **(side or {})}
+    schemas = {}
+    for name, fn in outputs.items():
+        rows = fn(empty).withColumn("batch_id", F.lit(0).cast("bigint"))
+        rows.write.mode("append").partitionBy("batch_id").parquet(os.path.join(folder, name))
+        schemas[name] = rows.schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = process(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+        if len(outputs) > 1:
+            batch = batch.persist()
+        try:
+            for name, fn in outputs.items():
+                out = fn(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+                    os.path.join(folder, name)
+                )
+        finally:
+            if len(outputs) > 1:
+                batch.unpersist()
 
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -68,7 +91,7 @@ def run_to_sink(stream: DataFrame, folder: str, process: BatchFn, empty: DataFra
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(schema_rows.schema).parquet(sink)
+    return spark.read.schema(schemas["sink"]).parquet(os.path.join(folder, "sink"))
 
 
 def _distinct_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,13 +114,26 @@ def stream_events(batch: DataFrame, land: Landing) -> DataFrame:
 
 
 def incremental_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Events of all landed OAI records, produced by a restartable stream."""
+    """Events of all landed OAI records, produced by a restartable stream.
+
+    The same stream writes the micro-batch's rejects beside the events
+    (``<folder>/rejects``).
+    """
     land = Landing(spark, base_dir)
     folder = stream_folder(spark, base_dir, "events")
-    sink = run_to_sink(_distinct_stream(spark, base_dir), folder, lambda b: stream_events(b, land), _empty(spark, base_dir))
+    rejects = {"rejects": lambda b: routing.quarantine(_outcomes(b, land, False))}
+    sink = run_to_sink(
+        _distinct_stream(spark, base_dir), folder, lambda b: stream_events(b, land), _empty(spark, base_dir), side=rejects
+    )
     return sink.select(*ev.HARVEST_COLUMNS)
 
 
+def event_stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejects written by ``incremental_events_stream`` (run it first)."""
+    folder = stream_folder(spark, base_dir, "events")
+    return spark.read.parquet(os.path.join(folder, "rejects")).drop("batch_id")
+
+
 def stream_reject_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined OAI records with reasons, written by a restartable stream."""
     land = Landing(spark, base_dir)

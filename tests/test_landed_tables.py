@@ -328,3 +328,9 @@ def test_window_scan_is_inclusive(spark, odd_dir, env):
             expected.add((e["landing_id"], e["oai_id"], e["datestamp"], e["is_deleted"]))
     got = as_set(oai_records.oai_scan_window(spark, odd_dir), ["landing_id", "oai_id", "datestamp", "is_deleted"])
     assert got == expected
+
+
+def test_events_stream_writes_rejects(spark, odd_dir):
+    oai_stream.incremental_events_stream(spark, odd_dir)
+    streamed = as_set(oai_stream.event_stream_rejects(spark, odd_dir), ["landing_id", "reason"])
+    assert streamed == as_set(oai_records.quarantine(spark, odd_dir), ["landing_id", "reason"])
