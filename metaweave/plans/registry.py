@@ -125,3 +125,24 @@ WITH counts AS (
 )
 SELECT collection_id, rank, scientific_name, n FROM ranked WHERE rank <= 10
 """
+
+# Licence entries of each collection's rights code, as DuckDB SQL.
+NORMALIZE_RIGHTS_SQL = """
+WITH answers AS (
+    SELECT DISTINCT lookup_id, lookup_key, body, fetched_at
+    FROM lookup_responses WHERE kind = 'finbif_collection' AND http_status = 200
+), latest AS (
+    SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at DESC, lookup_id DESC) AS rk FROM answers
+), codes AS (
+    SELECT lookup_key AS archive_id, json_extract_string(body, '$.intellectualRights') AS code
+    FROM latest WHERE rk = 1 AND json_valid(body)
+)
+SELECT archive_id, CAST(0 AS INTEGER) AS pos, CAST(NULL AS VARCHAR) AS value, 'info:eu-repo/semantics/openAccess' AS uri
+FROM codes WHERE code IN ('MY.intellectualRightsCC-BY', 'MY.intellectualRightsCC0')
+UNION ALL
+SELECT archive_id, CAST(1 AS INTEGER) AS pos,
+       CASE code WHEN 'MY.intellectualRightsCC-BY' THEN 'CC-BY-4.0' ELSE 'CC0-1.0' END AS value,
+       CASE code WHEN 'MY.intellectualRightsCC-BY' THEN 'http://creativecommons.org/licenses/by/4.0/'
+                 ELSE 'http://creativecommons.org/publicdomain/zero/1.0/' END AS uri
+FROM codes WHERE code IN ('MY.intellectualRightsCC-BY', 'MY.intellectualRightsCC0')
+"""
