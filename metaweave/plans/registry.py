@@ -146,3 +146,24 @@ SELECT archive_id, CAST(1 AS INTEGER) AS pos,
                  ELSE 'http://creativecommons.org/publicdomain/zero/1.0/' END AS uri
 FROM codes WHERE code IN ('MY.intellectualRightsCC-BY', 'MY.intellectualRightsCC0')
 """
+
+# Archive id of each dataset from its first archive endpoint, as DuckDB SQL over the landed pages.
+FINBIF_ARCHIVE_IDS_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'TAXA' AND http_status = 200
+), datasets AS (
+    SELECT page_id, run_id, unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS d FROM pages
+), firsts AS (
+    SELECT run_id, json_extract_string(d, '$.key') AS dataset_key, d,
+           row_number() OVER (PARTITION BY run_id, json_extract_string(d, '$.key') ORDER BY page_id) AS rk
+    FROM datasets
+), archives AS (
+    SELECT run_id, dataset_key,
+           list_filter(coalesce(CAST(json_extract(d, '$.endpoints') AS JSON[]), []),
+                       lambda e: json_extract_string(e, '$.type') = 'DWC_ARCHIVE') AS a
+    FROM firsts WHERE rk = 1
+)
+SELECT run_id, dataset_key,
+       CASE WHEN len(a) > 0 THEN regexp_replace(string_split(json_extract_string(a[1], '$.url'), '/')[-1], '\.zip$', '') END AS archive_id,
+       CAST(len(a) AS INTEGER) AS n_archives
+FROM archives
+"""
