@@ -103,3 +103,24 @@ def empiar_to_datacite(spark: SparkSession, base_dir: str) -> DataFrame:
     kw = mic.emdb_keywords(ents, land.lookup_responses())
     df = ents.join(kw, ["run_id", "entry_key"], "left")
     return empiar.to_datacite(df).select("run_id", "entry_key", "header", "resource")
+
+
+# One row per run and entry of the archive's map pages with its dates, as DuckDB SQL.
+EMPIAR_SCAN_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'EMPX' AND http_status = 200
+), entries AS (
+    SELECT page_id, run_id, k AS entry_key, json_extract(body, '$."' || k || '"') AS e
+    FROM (SELECT page_id, run_id, body, unnest(json_keys(body)) AS k FROM pages)
+), firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, entry_key ORDER BY page_id) AS rk FROM entries
+)
+SELECT run_id, entry_key,
+       CASE WHEN starts_with(entry_key, 'EMPIAR-') THEN substr(entry_key, 8) ELSE entry_key END AS entry_id,
+       json_extract_string(e, '$.title') AS title,
+       json_extract_string(e, '$.deposition_date') AS deposition_date,
+       json_extract_string(e, '$.release_date') AS release_date,
+       json_extract_string(e, '$.update_date') AS update_date,
+       json_extract_string(e, '$.obsolete_date') AS obsolete_date,
+       CAST(json_array_length(e, '$.imagesets') AS INTEGER) AS n_imagesets
+FROM firsts WHERE rk = 1
+"""
