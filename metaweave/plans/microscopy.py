@@ -124,3 +124,22 @@ SELECT run_id, entry_key,
        CAST(json_array_length(e, '$.imagesets') AS INTEGER) AS n_imagesets
 FROM firsts WHERE rk = 1
 """
+
+
+# Distinct funder and award pairs with the entries citing them, as DuckDB SQL.
+FUNDER_AWARD_INDEX_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'EMPX' AND http_status = 200
+), entries AS (
+    SELECT page_id, run_id, k AS entry_key, json_extract(body, '$."' || k || '"') AS e
+    FROM (SELECT page_id, run_id, body, unnest(json_keys(body)) AS k FROM pages)
+), firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, entry_key ORDER BY page_id) AS rk FROM entries
+), grants AS (
+    SELECT entry_key, unnest(CAST(json_extract(e, '$.grant_references') AS JSON[])) AS g FROM firsts
+)
+SELECT json_extract_string(g, '$.funding_body') AS funder_name, json_extract_string(g, '$.code') AS award,
+       count(DISTINCT entry_key) AS n_entries
+FROM grants
+WHERE json_extract_string(g, '$.funding_body') IS NOT NULL AND json_extract_string(g, '$.funding_body') <> ''
+GROUP BY 1, 2
+"""

@@ -167,3 +167,21 @@ SELECT run_id, dataset_key,
        CAST(len(a) AS INTEGER) AS n_archives
 FROM archives
 """
+
+
+# Datasets modified strictly after their run's lower bound, as DuckDB SQL.
+FILTER_MODIFIED_SINCE_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'TAXA' AND http_status = 200
+), datasets AS (
+    SELECT page_id, run_id, unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS d FROM pages
+), firsts AS (
+    SELECT run_id, json_extract_string(d, '$.key') AS dataset_key, d,
+           row_number() OVER (PARTITION BY run_id, json_extract_string(d, '$.key') ORDER BY page_id) AS rk
+    FROM datasets
+)
+SELECT f.run_id, f.dataset_key, json_extract_string(f.d, '$.modified') AS modified
+FROM firsts f LEFT JOIN harvest_runs r ON f.run_id = r.run_id
+WHERE f.rk = 1
+  AND TRY_CAST(json_extract_string(f.d, '$.modified') AS TIMESTAMPTZ) IS NOT NULL
+  AND (r.from_date IS NULL OR TRY_CAST(json_extract_string(f.d, '$.modified') AS TIMESTAMPTZ) > r.from_date)
+"""
