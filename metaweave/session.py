@@ -47,8 +47,9 @@ def local_session(cores: int = 8, app: str = "metaweave", checkpoint_dir: str |
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not checkpoint_folder(spark, required=False):
+        # spark.checkpoint.dir is fixed when the context starts; a folder for a
+        # context started without one is given to the context itself.
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     return spark
 
 
