@@ -20,7 +20,7 @@ BatchFn = Callable[[DataFrame], DataFrame]
 # Version of the streams' state and sink layout. A change to a stream's
 # stateful operators or sink columns bumps it, so the changed query starts
 # from a fresh checkpoint instead of resuming state it cannot read.
-STREAM_LAYOUT = "v4"
+STREAM_LAYOUT = "v5"
 
 
 def stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -44,6 +44,12 @@ def landed_records(spark: SparkSession, base_dir: str, files_per_trigger: int |
     return reader.parquet(stream_pattern(path))
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch with fewer input splits than cores, spread round-robin over all cores."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+
+
 def run_to_sink(
     stream: DataFrame,
     folder: str,
@@ -71,6 +77,7 @@ def run_to_sink(
         schemas[name] = rows.schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         if len(outputs) > 1:
             batch = batch.persist()
         try:
