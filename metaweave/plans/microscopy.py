@@ -143,3 +143,63 @@ FROM grants
 WHERE json_extract_string(g, '$.funding_body') IS NOT NULL AND json_extract_string(g, '$.funding_body') <> ''
 GROUP BY 1, 2
 """
+
+
+# Image-set count of each entry from its newest entry lookup, as DuckDB SQL.
+JOIN_IMAGESETS_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'EMPX' AND http_status = 200
+), entries AS (
+    SELECT page_id, run_id, k AS entry_key, json_extract(body, '$."' || k || '"') AS e
+    FROM (SELECT page_id, run_id, body, unnest(json_keys(body)) AS k FROM pages)
+), firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, entry_key ORDER BY page_id) AS rk FROM entries
+), answers AS (
+    SELECT DISTINCT lookup_id, kind, lookup_key, key_extra, body, fetched_at FROM lookup_responses WHERE kind = 'empiar_imagesets' AND http_status = 200
+), latest_empiar_imagesets AS (
+    SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at DESC, lookup_id DESC) AS lrk FROM answers
+)
+SELECT f.run_id, f.entry_key,
+       CASE WHEN json_valid(l.body) THEN CAST(json_array_length(json_extract(l.body, '$."' || l.lookup_key || '".imagesets')) AS INTEGER) END AS n_imagesets
+FROM firsts f LEFT JOIN latest_empiar_imagesets l ON l.lookup_key = f.entry_key AND l.lrk = 1
+WHERE f.rk = 1
+"""
+
+
+# Looked-up image sets with the size of their listing's first file, as DuckDB SQL.
+JOIN_IMAGESET_SIZES_SQL = r"""WITH answers AS (
+    SELECT DISTINCT lookup_id, kind, lookup_key, key_extra, body, fetched_at FROM lookup_responses WHERE kind = 'empiar_imagesets' AND http_status = 200
+), latest_empiar_imagesets AS (
+    SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at DESC, lookup_id DESC) AS lrk FROM answers
+), sets AS (
+    SELECT lookup_key AS entry_key, CAST(json_extract(body, '$."' || lookup_key || '".imagesets') AS JSON[]) AS s
+    FROM latest_empiar_imagesets WHERE lrk = 1 AND json_valid(body)
+), positioned AS (
+    SELECT entry_key, CAST(i - 1 AS INTEGER) AS pos, json_extract_string(s[i], '$.name') AS name
+    FROM sets, range(1, coalesce(len(s), 0) + 1) AS r(i)
+), listing AS (
+    SELECT DISTINCT lookup_id, lookup_key, key_extra, body, fetched_at FROM lookup_responses WHERE kind = 'empiar_listing' AND http_status = 200
+), latest_listing AS (
+    SELECT *, row_number() OVER (PARTITION BY lookup_key, key_extra ORDER BY fetched_at DESC, lookup_id DESC) AS lrk FROM listing
+)
+SELECT p.entry_key, p.pos, p.name, CASE WHEN json_valid(l.body) THEN TRY_CAST(json_extract(l.body, '$[0].size') AS BIGINT) END AS byte_size
+FROM positioned p LEFT JOIN latest_listing l ON l.lookup_key = p.entry_key AND l.key_extra = CAST(p.pos AS VARCHAR) AND l.lrk = 1
+"""
+
+
+# Sorted distinct image-set formats of each entry, as DuckDB SQL.
+DISTINCT_FORMATS_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'EMPX' AND http_status = 200
+), entries AS (
+    SELECT page_id, run_id, k AS entry_key, json_extract(body, '$."' || k || '"') AS e
+    FROM (SELECT page_id, run_id, body, unnest(json_keys(body)) AS k FROM pages)
+), firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, entry_key ORDER BY page_id) AS rk FROM entries
+), sets AS (
+    SELECT run_id, entry_key, coalesce(CAST(json_extract(e, '$.imagesets') AS JSON[]), []) AS s FROM firsts WHERE rk = 1
+)
+SELECT run_id, entry_key,
+       list_sort(list_distinct(list_filter(
+           flatten(list_transform(s, lambda x: [json_extract_string(x, '$.header_format'), json_extract_string(x, '$.data_format')])),
+           lambda f: f IS NOT NULL AND f <> ''))) AS formats
+FROM sets
+"""
