@@ -185,3 +185,85 @@ WHERE f.rk = 1
   AND TRY_CAST(json_extract_string(f.d, '$.modified') AS TIMESTAMPTZ) IS NOT NULL
   AND (r.from_date IS NULL OR TRY_CAST(json_extract_string(f.d, '$.modified') AS TIMESTAMPTZ) > r.from_date)
 """
+
+
+# One typed row per run and registry dataset, as DuckDB SQL.
+FINBIF_SCAN_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'TAXA' AND http_status = 200
+), datasets AS (
+    SELECT page_id, run_id, unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS d FROM pages
+), firsts AS (
+    SELECT run_id, json_extract_string(d, '$.key') AS dataset_key, d,
+           row_number() OVER (PARTITION BY run_id, json_extract_string(d, '$.key') ORDER BY page_id) AS rk
+    FROM datasets
+), archives AS (
+    SELECT run_id, dataset_key, d,
+           list_filter(coalesce(CAST(json_extract(d, '$.endpoints') AS JSON[]), []),
+                       lambda e: json_extract_string(e, '$.type') = 'DWC_ARCHIVE') AS a
+    FROM firsts WHERE rk = 1
+)
+SELECT run_id, dataset_key,
+       json_extract_string(d, '$.doi') AS doi, json_extract_string(d, '$.title') AS title,
+       json_extract_string(d, '$.created') AS created, json_extract_string(d, '$.modified') AS modified,
+       TRY_CAST(json_extract_string(d, '$.modified') AS TIMESTAMPTZ) AS modified_at,
+       CAST(coalesce(json_array_length(d, '$.contacts'), 0) AS INTEGER) AS n_contacts,
+       list_transform(a, lambda e: json_extract_string(e, '$.url')) AS archive_urls
+FROM archives
+"""
+
+
+# Datasets paired with their collection by archive id, as DuckDB SQL.
+JOIN_FINBIF_COLLECTIONS_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'TAXA' AND http_status = 200
+), datasets AS (
+    SELECT page_id, run_id, unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS d FROM pages
+), firsts AS (
+    SELECT run_id, json_extract_string(d, '$.key') AS dataset_key, d,
+           row_number() OVER (PARTITION BY run_id, json_extract_string(d, '$.key') ORDER BY page_id) AS rk
+    FROM datasets
+), archives AS (
+    SELECT run_id, dataset_key, d,
+           list_filter(coalesce(CAST(json_extract(d, '$.endpoints') AS JSON[]), []),
+                       lambda e: json_extract_string(e, '$.type') = 'DWC_ARCHIVE') AS a
+    FROM firsts WHERE rk = 1
+), answers AS (
+    SELECT DISTINCT lookup_id, lookup_key, body, fetched_at FROM lookup_responses WHERE kind = 'finbif_collection' AND http_status = 200
+), latest AS (
+    SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at DESC, lookup_id DESC) AS lrk FROM answers
+), collections AS (
+    SELECT lookup_key AS archive_id, json_extract_string(body, '$.intellectualOwner') AS owner FROM latest WHERE lrk = 1 AND json_valid(body)
+), ids AS (
+    SELECT run_id, dataset_key,
+           CASE WHEN len(a) > 0 THEN regexp_replace(string_split(json_extract_string(a[1], '$.url'), '/')[-1], '\.zip$', '') END AS archive_id
+    FROM archives
+)
+SELECT i.run_id, i.dataset_key, i.archive_id, c.owner AS intellectual_owner, c.archive_id IS NOT NULL AS matched
+FROM ids i LEFT JOIN collections c ON i.archive_id = c.archive_id
+"""
+
+
+# Display name of each dataset's first contact, as DuckDB SQL.
+NORMALIZE_PEOPLE_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'TAXA' AND http_status = 200
+), datasets AS (
+    SELECT page_id, run_id, unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS d FROM pages
+), firsts AS (
+    SELECT run_id, json_extract_string(d, '$.key') AS dataset_key, d,
+           row_number() OVER (PARTITION BY run_id, json_extract_string(d, '$.key') ORDER BY page_id) AS rk
+    FROM datasets
+), archives AS (
+    SELECT run_id, dataset_key, d,
+           list_filter(coalesce(CAST(json_extract(d, '$.endpoints') AS JSON[]), []),
+                       lambda e: json_extract_string(e, '$.type') = 'DWC_ARCHIVE') AS a
+    FROM firsts WHERE rk = 1
+), firstc AS (
+    SELECT run_id, dataset_key, CAST(json_extract(d, '$.contacts') AS JSON[])[1] AS c
+    FROM archives WHERE json_array_length(d, '$.contacts') > 0
+)
+SELECT run_id, dataset_key,
+       regexp_replace(coalesce(json_extract_string(c, '$.lastName'), '') || ', ' || coalesce(json_extract_string(c, '$.firstName'), ''), '^[, ]+|[, ]+$', '', 'g') AS name,
+       json_extract_string(c, '$.firstName') AS given_name,
+       json_extract_string(c, '$.lastName') AS family_name,
+       'Personal' AS name_type
+FROM firstc
+"""
