@@ -203,3 +203,52 @@ SELECT run_id, entry_key,
            lambda f: f IS NOT NULL AND f <> ''))) AS formats
 FROM sets
 """
+
+
+# Referenced EMDB ids of each entry with the EMDB document when found, as DuckDB SQL.
+JOIN_EMDB_ENTRIES_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'EMPX' AND http_status = 200
+), entries AS (
+    SELECT page_id, run_id, k AS entry_key, json_extract(body, '$."' || k || '"') AS e
+    FROM (SELECT page_id, run_id, body, unnest(json_keys(body)) AS k FROM pages)
+), firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, entry_key ORDER BY page_id) AS rk FROM entries
+), refs AS (
+    SELECT run_id, entry_key, unnest(coalesce(CAST(json_extract(e, '$.cross_references') AS JSON[]), [])) AS r FROM firsts WHERE rk = 1
+), ids AS (
+    SELECT DISTINCT run_id, entry_key,
+           CASE WHEN json_type(r) = 'OBJECT' THEN json_extract_string(r, '$.name') ELSE json_extract_string(r, '$') END AS emdb_id
+    FROM refs
+), answers AS (
+    SELECT DISTINCT lookup_id, lookup_key, body, fetched_at FROM lookup_responses WHERE kind = 'emdb' AND http_status = 200
+), latest AS (
+    SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at DESC, lookup_id DESC) AS lrk FROM answers
+)
+SELECT i.run_id, i.entry_key, i.emdb_id, l.body
+FROM ids i LEFT JOIN latest l ON l.lookup_key = i.emdb_id AND l.lrk = 1
+WHERE i.emdb_id IS NOT NULL AND i.emdb_id <> ''
+"""
+
+
+# Entry DOI without a lower-case doi: prefix, else the landing URL, as DuckDB SQL.
+NORMALIZE_IDENTIFIER_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'EMPX' AND http_status = 200
+), entries AS (
+    SELECT page_id, run_id, k AS entry_key, json_extract(body, '$."' || k || '"') AS e
+    FROM (SELECT page_id, run_id, body, unnest(json_keys(body)) AS k FROM pages)
+), firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, entry_key ORDER BY page_id) AS rk FROM entries
+), roots AS (
+    SELECT regexp_extract(harvest_url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)', 1) || '/' AS base FROM endpoints WHERE code = 'EMPX'
+), dois AS (
+    SELECT run_id, entry_key, coalesce(json_extract_string(e, '$.entry_doi'), '') AS d FROM firsts WHERE rk = 1
+), stripped AS (
+    SELECT run_id, entry_key,
+           CASE WHEN lower(substr(d, 1, 4)) = 'doi:' AND contains(d, 'doi:') THEN string_split(d, 'doi:')[-1] ELSE d END AS v
+    FROM dois
+)
+SELECT s.run_id, s.entry_key,
+       CASE WHEN s.v <> '' THEN s.v ELSE (SELECT base FROM roots) || s.entry_key || '/' END AS value,
+       CASE WHEN s.v <> '' THEN 'DOI' ELSE 'URL' END AS id_type
+FROM stripped s
+"""

@@ -267,3 +267,33 @@ SELECT run_id, dataset_key,
        'Personal' AS name_type
 FROM firstc
 """
+
+
+# Top ten names of each dataset's collection in rank order, as DuckDB SQL.
+JOIN_FINBIF_TAXA_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'TAXA' AND http_status = 200
+), datasets AS (
+    SELECT page_id, run_id, unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS d FROM pages
+), firsts AS (
+    SELECT run_id, json_extract_string(d, '$.key') AS dataset_key, d,
+           row_number() OVER (PARTITION BY run_id, json_extract_string(d, '$.key') ORDER BY page_id) AS rk
+    FROM datasets
+), archives AS (
+    SELECT run_id, dataset_key,
+           list_filter(coalesce(CAST(json_extract(d, '$.endpoints') AS JSON[]), []),
+                       lambda e: json_extract_string(e, '$.type') = 'DWC_ARCHIVE') AS a
+    FROM firsts WHERE rk = 1
+), counts AS (
+    SELECT collection_id, scientific_name, count(*) AS n FROM taxon_occurrences
+    WHERE scientific_name IS NOT NULL AND scientific_name <> '' GROUP BY collection_id, scientific_name
+), ranked AS (
+    SELECT collection_id, scientific_name, row_number() OVER (PARTITION BY collection_id ORDER BY n DESC, scientific_name) AS rnk FROM counts
+), tops AS (
+    SELECT collection_id, list(scientific_name ORDER BY rnk) AS taxa FROM ranked WHERE rnk <= 10 GROUP BY collection_id
+), ids AS (
+    SELECT run_id, dataset_key,
+           CASE WHEN len(a) > 0 THEN regexp_replace(string_split(json_extract_string(a[1], '$.url'), '/')[-1], '\.zip$', '') END AS archive_id
+    FROM archives
+)
+SELECT i.run_id, i.dataset_key, coalesce(t.taxa, []) AS taxa FROM ids i LEFT JOIN tops t ON i.archive_id = t.collection_id
+"""
