@@ -88,3 +88,19 @@ def test_endpoint_freshness_and_collisions(spark, odd_dir):
     assert as_set(oai_records.endpoint_freshness(spark, odd_dir), cols) == expected
     shared = {(r, l, len(s), tuple(sorted(s, key=str.encode))) for (r, l), s in collisions.items() if len(s) > 1}
     assert as_set(oai_records.local_id_collisions(spark, odd_dir), ["repo_code", "local_id", "n_ids", "oai_ids"]) == shared
+
+
+def test_registry_descriptions_without_tags(spark, odd_dir):
+    import re
+
+    pages = pd.read_parquet(f"{odd_dir}/api_pages.parquet").sort_values("page_id")
+    pages = pages[(pages.endpoint_code == "TAXA") & (pages.http_status == 200)]
+    expected = {}
+    for p in pages.itertuples():
+        for d in json.loads(p.body).get("results") or []:
+            key = (p.run_id, d.get("key"))
+            if key not in expected:
+                desc = d.get("description")
+                expected[key] = ("registry", d.get("key"), p.run_id, 0, None if desc is None else re.sub(r"<[^>]+>", "", desc).strip())
+    got = {r for r in as_set(cleaning.clean_text(spark, odd_dir), ["source", "key_text", "run_id", "pos", "value"]) if r[0] == "registry"}
+    assert got == set(expected.values())
