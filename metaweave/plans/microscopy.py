@@ -252,3 +252,37 @@ SELECT s.run_id, s.entry_key,
        CASE WHEN s.v <> '' THEN 'DOI' ELSE 'URL' END AS id_type
 FROM stripped s
 """
+
+
+# Investigators then the corresponding author, first occurrence of a name kept, as DuckDB SQL.
+DEDUPE_CONTRIBUTORS_SQL = r"""WITH pages AS (
+    SELECT page_id, run_id, body FROM api_pages WHERE endpoint_code = 'EMPX' AND http_status = 200
+), entries AS (
+    SELECT page_id, run_id, k AS entry_key, json_extract(body, '$."' || k || '"') AS e
+    FROM (SELECT page_id, run_id, body, unnest(json_keys(body)) AS k FROM pages)
+), firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, entry_key ORDER BY page_id) AS rk FROM entries
+), people AS (
+    SELECT run_id, entry_key,
+           list_concat(
+               list_transform(coalesce(CAST(json_extract(e, '$.principal_investigator') AS JSON[]), []),
+                              lambda p: {'name': json_extract_string(p, '$.last_name') , 'given': json_extract_string(p, '$.first_name'), 'role': 'ProjectLeader'}),
+               CASE WHEN json_type(e, '$.corresponding_author.author') = 'OBJECT'
+                    THEN [{'name': json_extract_string(e, '$.corresponding_author.author.last_name'),
+                           'given': json_extract_string(e, '$.corresponding_author.author.first_name'), 'role': 'ContactPerson'}]
+                    ELSE [] END
+           ) AS raw
+    FROM firsts WHERE rk = 1
+), named AS (
+    SELECT run_id, entry_key,
+           list_filter(list_transform(raw, lambda c: {'name': regexp_replace(coalesce(c.name, '') || ', ' || coalesce(c.given, ''), '^[, ]+|[, ]+$', '', 'g'), 'role': c.role}),
+                       lambda c: c.name <> '') AS cands
+    FROM people
+), kept AS (
+    SELECT run_id, entry_key,
+           list_filter(cands, lambda c, i: list_position(list_transform(cands, lambda x: x.name), c.name) = i) AS k
+    FROM named
+)
+SELECT run_id, entry_key, CAST(i - 1 AS INTEGER) AS pos, k[i].name AS name, k[i].role AS role
+FROM kept, range(1, len(k) + 1) AS r(i)
+"""
