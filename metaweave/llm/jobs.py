@@ -14,9 +14,13 @@ from metaweave.llm import (
     credentials,
     decontamination,
     language_id,
+    language_model,
+    licenses,
     mixing,
     near_duplicates,
+    quality,
     sampling,
+    toxicity,
     weighted_minhash,
 )
 from metaweave.session import cut_lineage
@@ -129,3 +133,46 @@ def _following(ids: DataFrame) -> DataFrame:
     inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
     ordered = ranges.withColumn("inside", inside).join(firsts, "part")
     return cut_lineage(ordered.select("doc_id", "n_chars", F.coalesce("inside", "first_after").alias("next_id")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document, and whether to select it.
+
+    The ratings make three grades: 0 for poor texts, 1 for good texts with toxic
+    language, 2 for other good texts. Documents that more likely than not have at
+    least grade 1 are selected.
+    """
+    documents = table(spark, folder, "documents")
+    grades = table(spark, folder, "labels").where("quality is not null").select(
+        "doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade")
+    )
+    model = quality.fit(documents.select("doc_id", "text").join(grades, "doc_id"))
+    found = documents.select("doc_id", quality.grade(F.col("text"), model).alias("found"))
+    tail = F.coalesce(F.get("found.tails", F.lit(0)), F.lit(0.0))
+    return found.select("doc_id", F.col("found.expected").alias("expected_grade"), tail.alias("good"), (tail >= 0.5).alias("selected"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the documents is kept out of training."""
+    documents = table(spark, folder, "documents")
+    held_out = sampling.in_fold("doc_id", 5, 0)
+    languages = language_id.fit(documents.where(~held_out))
+    rated = documents.where(~held_out).select("doc_id", "text").join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    language = language_id.identify(F.col("text"), languages)["lang"]
+    model = toxicity.fit(rated, language)
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), language, model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences that each document is, or holds as a paragraph or line."""
+    return licenses.find_licenses(table(spark, folder, "documents"), licenses.known_licenses(spark))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the documents is kept out of training."""
+    documents = table(spark, folder, "documents")
+    held_out = sampling.in_fold("doc_id", 10, 0)
+    scored = language_model.score_documents(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -14,9 +14,10 @@ def in_fold(id_column: str, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, max_chars: int, id_column: str = "doc_id") -> list:
+def labelled_sample(rows: DataFrame, label: str, per_label: int, max_chars: int, id_column: str = "doc_id", extra: str | None = None) -> list:
     """About ``per_label`` rows of each label, as a list of (label, text), in a fixed order.
 
+    With ``extra``, that column follows.
     Rows are chosen by a hash of their id, so a rerun draws the same ones. Rows
     without a label or text, and texts over ``max_chars`` characters, are not drawn;
     texts are never cut. At most ``1.5 * per_label * max_chars`` characters a label
@@ -28,5 +29,5 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, max_chars: int,
         return []
     share = F.create_map(*(F.lit(x) for r in counts for x in (r[label], min(1.0, 1.25 * per_label / r["count"]))))
     chance = F.pmod(F.xxhash64(F.col(id_column), F.lit("sample")), F.lit(1 << 24)) / (1 << 24)
-    drawn = known.where((chance < share[F.col(label)]) & (F.length("text") <= max_chars)).select(label, "text")
-    return sorted((r[0], r[1]) for r in drawn.collect())
+    drawn = known.where((chance < share[F.col(label)]) & (F.length("text") <= max_chars)).select(label, "text", *([extra] if extra else []))
+    return sorted(tuple(r) for r in drawn.collect())

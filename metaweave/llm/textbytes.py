@@ -24,6 +24,9 @@ _LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
 
+#: Bytes that end a word of letters, digits and characters beyond ASCII.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets (one more than texts) and bytes of a batch; null counts as empty."""
@@ -36,26 +39,27 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], body[offsets[0] : offsets[-1]]
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``size`` bytes, each as (offsets from 0, lower-cased bytes).
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES, lower: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about ``size`` bytes, each as (offsets from 0, bytes).
 
-    A text longer than ``size`` forms a run of its own. Only A-Z are lower-cased.
+    A text longer than ``size`` forms a run of its own. With ``lower``, A-Z are lower-cased.
     """
     offsets, body = utf8(texts)
     first = 0
     while first < len(offsets) - 1:
         last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(offsets) - 1)
-        yield offsets[first : last + 1] - offsets[first], _LOWER[body[offsets[first] : offsets[last]]]
+        part = body[offsets[first] : offsets[last]]
+        yield offsets[first : last + 1] - offsets[first], _LOWER[part] if lower else part
         first = last
 
 
-def words(offsets: np.ndarray, body: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(offsets: np.ndarray, body: np.ndarray, separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in a run of texts, and the number of words of each text.
 
     Words are maximal stretches without separators; they never span two texts.
     """
-    inside = ~_IS_SPACE[body]
+    inside = ~separators[body]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     cuts = offsets[1:-1][offsets[1:-1] < len(body)]
