@@ -48,20 +48,33 @@ def trim_xml_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+# What may stand before the root element.
+PROLOG = r"^(?:\s|<\?(?:(?!\?>)[\s\S])*\?>|<!--(?:(?!-->)[\s\S])*-->)*"
+
+
+def wrapped(xml: Column) -> Column:
+    """The document inside an element of its own.
+
+    ``from_xml`` stops reading at the root's closing tag. Inside a wrapper that is not the
+    end yet, so a stray closing tag or a second record shows.
+    """
+    return F.concat(F.lit("<w>"), F.regexp_replace(xml, r"^\s*<\?xml[^>]*\?>", ""), F.lit("</w>"))
+
+
 def well_formed(xml: Column, corrupt: Column) -> Column:
     """True when the text is a single well-formed XML document.
 
-    ``from_xml`` reports parse errors in the corrupt-record column but stops
-    reading at the root's closing tag, so anything but white space or
-    comments after that tag is checked separately.
+    ``corrupt`` is what parsing the ``wrapped`` text reported. The last tag must also be
+    the root's, comments and white space aside, so no other element follows it.
     """
-    tail_stripped = F.regexp_replace(xml, r"(?:\s|<!--(?:(?!-->)[\s\S])*-->)+$", "")
-    ends_with_root_close = tail_stripped.rlike(r"(?:</[A-Za-z_][\w.:-]*\s*>|/>)$")
+    body = F.regexp_replace(xml, r"(?:\s|<!--(?:(?!-->)[\s\S])*-->)+$", "")
+    root = F.regexp_extract(xml, PROLOG + r"<([A-Za-z_][\w.:-]*)", 1)
+    closes_root = (root != "") & (F.regexp_extract(body, r"</([A-Za-z_][\w.:-]*)\s*>$", 1) == root)
     return (
         xml.isNotNull()
         & (F.length(trim_xml_space(xml)) > 0)
         & corrupt.isNull()
-        & ends_with_root_close
+        & (closes_root | body.rlike(PROLOG + r"<[^<>]*/>$"))
     )
 
 

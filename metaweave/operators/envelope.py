@@ -18,6 +18,7 @@ from metaweave.functions.xmltext import (
     protect_escaped_lt,
     trim_xml_space,
     well_formed,
+    wrapped,
 )
 
 HEADER_FIELDS = (
@@ -37,8 +38,8 @@ ENVELOPE_COLUMNS = (
 
 
 def record_schema(*payload_fields: str) -> str:
-    """DDL of a parsed record: the header, extra fields and the corrupt-record column."""
-    fields = [HEADER_FIELDS, *payload_fields, "_corrupt_record: STRING"]
+    """DDL of a parsed record: the header and extra fields."""
+    fields = [HEADER_FIELDS, *payload_fields]
     return "STRUCT<" + ", ".join(fields) + ">"
 
 
@@ -60,10 +61,12 @@ def parse_envelope(records: DataFrame, *payload_fields: str, xml_col: str = "xml
     xml = F.col(xml_col)
     # Escaped '<' is protected only when payload text is read (see xmltext).
     source = protect_escaped_lt(xml) if payload_fields else xml
-    parsed = F.from_xml(source, record_schema(*payload_fields), XML_OPTIONS)
-    df = records.withColumn(parsed_col, parsed)
+    schema = f"STRUCT<record: ARRAY<{record_schema(*payload_fields)}>, _corrupt_record: STRING>"
+    df = records.withColumn("_envelope", F.from_xml(wrapped(source), schema, XML_OPTIONS))
+    envelope = F.col("_envelope")
+    df = df.withColumn(parsed_col, F.get(envelope["record"], F.lit(0)))
     rec = F.col(parsed_col)
-    ok = well_formed(xml, rec["_corrupt_record"])
+    ok = well_formed(xml, envelope["_corrupt_record"]) & (F.coalesce(F.size(envelope["record"]), F.lit(0)) <= 1)
     ident = trim_xml_space(rec["header"]["identifier"])
     ident = F.when(ok & (ident != ""), ident)
     stamp = F.when(ok, trim_xml_space(rec["header"]["datestamp"]))
@@ -80,9 +83,8 @@ def parse_envelope(records: DataFrame, *payload_fields: str, xml_col: str = "xml
         .withColumn("has_metadata", ok & has_element(xml, "metadata"))
         .withColumn("datestamp_ts", utc_instant(F.col("datestamp")))
     )
-    if not payload_fields:
-        df = df.drop(parsed_col)
-    return df
+    df = df.drop("_envelope")
+    return df if payload_fields else df.drop(parsed_col)
 
 
 def distinct_landings(df: DataFrame) -> DataFrame:

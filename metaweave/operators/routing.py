@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from metaweave.functions.dates import utc_instant
 from metaweave.operators.envelope import distinct_landings, parse_envelope
-from metaweave.sources.lookups import latest_per_key
+from metaweave.sources.lookups import is_json, latest_per_key
 
 DC_PREFIX = "oai_dc"
 DDI_PREFIX = "oai_ddi25"
@@ -81,7 +81,7 @@ def lookup_answers(lookups: DataFrame) -> DataFrame:
         F.col("lookup_key").alias("_l_key"),
         F.col("match_extra").alias("_l_extra"),
         F.col("body").alias("_l_body"),
-        F.try_parse_json(F.col("body")).isNotNull().alias("_l_json"),
+        is_json(F.col("body")).alias("_l_json"),
     )
 
 

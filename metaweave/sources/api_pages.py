@@ -50,6 +50,11 @@ SIMULATION_PAGE = (
 )
 
 
+def without_control_characters(body: Column) -> Column:
+    """A JSON text without escapes of characters that XML 1.0 forbids, which would fail the rendering of a record."""
+    return F.regexp_replace(body, r"(?<!\\)((?:\\\\)*)\\u(?:00(?:0[0-8bBcCeEfF]|1[0-9a-fA-F])|[fF]{3}[eEfF])", "$1")
+
+
 def ok_pages(pages: DataFrame, endpoint_code: str) -> DataFrame:
     """Pages of one endpoint answered with HTTP 200."""
     return pages.where((F.col("endpoint_code") == endpoint_code) & (F.col("http_status") == 200))
@@ -62,7 +67,7 @@ def _first_copy(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def registry_datasets(pages: DataFrame) -> DataFrame:
     """(run_id, endpoint_code, dataset_key, ds) per run and dataset of registry result pages."""
-    page = F.from_json(F.col("body"), REGISTRY_PAGE, JSON_OPTIONS)
+    page = F.from_json(without_control_characters(F.col("body")), REGISTRY_PAGE, JSON_OPTIONS)
     ex = ok_pages(pages, REGISTRY).select(
         "run_id", "endpoint_code", "page_id", F.explode(page["results"]).alias("ds")
     ).withColumn("dataset_key", F.col("ds.key"))
@@ -92,7 +97,7 @@ def finbif_scan(pages: DataFrame) -> DataFrame:
 
 def microscopy_entries(pages: DataFrame) -> DataFrame:
     """(run_id, endpoint_code, entry_key, entry) per run and microscopy entry."""
-    page = F.from_json(F.col("body"), MICROSCOPY_PAGE, JSON_OPTIONS)
+    page = F.from_json(without_control_characters(F.col("body")), MICROSCOPY_PAGE, JSON_OPTIONS)
     ex = ok_pages(pages, MICROSCOPY).select(
         "run_id", "endpoint_code", "page_id", F.explode(page).alias("entry_key", "entry")
     )
@@ -118,7 +123,7 @@ def empiar_scan(pages: DataFrame) -> DataFrame:
 def simulation_pages(pages: DataFrame) -> DataFrame:
     """Simulation database pages with their decoded body."""
     return pages.where(F.col("endpoint_code") == SIMULATIONS).withColumn(
-        "page", F.when(F.col("http_status") == 200, F.from_json(F.col("body"), SIMULATION_PAGE, JSON_OPTIONS))
+        "page", F.when(F.col("http_status") == 200, F.from_json(without_control_characters(F.col("body")), SIMULATION_PAGE, JSON_OPTIONS))
     )
 
 

@@ -29,25 +29,9 @@ def table_path(base_dir: str, name: str) -> str:
     return path
 
 
-# Tables whose rows carry documents parsed row by row (XML records, JSON pages).
-DOCUMENT_TABLES = ("oai_records", "api_pages", "lookup_responses")
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landing table.
-
-    A document table whose scan yields fewer input splits than the session
-    has cores (a small table stored as one row group, say) would be parsed
-    by a handful of tasks; its rows are then spread round-robin over all
-    cores first. The test is on splits, not files: a large table stored in
-    a few big files is split by row group and is never shuffled here.
-    """
-    path = table_path(base_dir, name)
-    df = spark.read.parquet(path)
-    if name in DOCUMENT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    """Read one landing table; how it is split is up to its files and ``spark.sql.files.maxPartitionBytes``."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 class Landing:

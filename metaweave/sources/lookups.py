@@ -20,7 +20,8 @@ NON_JSON_KINDS = ("oai_format", "doi_redirect")
 
 def is_json(body: Column) -> Column:
     """True when the text is a valid JSON document."""
-    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
+    # As the only element of an array, text after the document does not go unnoticed.
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def latest_per_key(lookups: DataFrame, key: list[str] | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ STREAM_LAYOUT = "v5"
 
 def stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
     """Shared folder of one stream job: its checkpoint and its sink."""
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(checkpoint_folder(spark), "streams", STREAM_LAYOUT, tag, name)
 
 
@@ -44,12 +44,6 @@ def landed_records(spark: SparkSession, base_dir: str, files_per_trigger: int |
     return reader.parquet(stream_pattern(path))
 
 
-def spread(batch: DataFrame) -> DataFrame:
-    """A micro-batch with fewer input splits than cores, spread round-robin over all cores."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
-
-
 def run_to_sink(
     stream: DataFrame,
     folder: str,
@@ -77,7 +71,6 @@ def run_to_sink(
         schemas[name] = rows.schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
         if len(outputs) > 1:
             batch = batch.persist()
         try:
