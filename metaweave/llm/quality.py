@@ -70,7 +70,7 @@ def grade(text: Column, model: QualityModel) -> Column:
             if len(filled):
                 total = np.add.reduceat(model.weights[_buckets(offsets, body)], offsets[:-1][filled], dtype=np.float64)
                 value[filled] = total / size[filled]
-            tails.append(_sigmoid(value[:, None] - model.thresholds))
+            tails.append(np.where(size[:, None] > 0, _sigmoid(value[:, None] - model.thresholds), 0.0))
         tails = np.concatenate(tails)
         return pa.StructArray.from_arrays([pa.array(tails.sum(1)), pa.array(list(tails), pa.list_(pa.float64()))], ["expected", "tails"])
 
