@@ -21,6 +21,9 @@ SHIFTS = (51, 39, 27, 15, 3, 0)
 #: Documents of over this share of their source are drawn first, one by one, so that the rest evens them out.
 LARGE = 1 / 256
 
+#: Tasks over which the documents of one source can be spread in a join.
+SPREAD = 64
+
 
 def mix(documents: DataFrame, weights: DataFrame, share: float, most: float = 2.0, id_column: str = "doc_id") -> DataFrame:
     """How many words of each document a mix of the sources takes.
@@ -144,9 +147,17 @@ def _draw_large(documents: DataFrame) -> DataFrame:
 
 
 def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Joined by source, where null is a source like others."""
+    """Joined by source, where null is a source like others; ``right`` has one row per source.
+
+    Documents, which have a ``number``, are spread over ``SPREAD`` copies of their
+    source's row, so a source with much of the corpus is not joined in one task.
+    """
     renamed = right.withColumnRenamed("source", "same_source")
-    return left.join(renamed, left.source.eqNullSafe(renamed.same_source), how).drop("same_source")
+    same = left.source.eqNullSafe(renamed.same_source)
+    if "number" in left.columns:
+        renamed = renamed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        same = left.source.eqNullSafe(renamed.same_source) & (F.pmod(left.number, F.lit(SPREAD)) == renamed.copy)
+    return left.join(renamed, same, how).drop("same_source", "copy")
 
 
 def rotating_weights(documents: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
