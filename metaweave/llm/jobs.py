@@ -146,7 +146,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     grades = table(spark, folder, "labels").where("quality is not null").select(
         "doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade")
     )
-    model = quality.fit(documents.select("doc_id", "text").join(grades, "doc_id"))
+    model = quality.fit(sampling.with_labels(documents, grades, "grade"))
     found = documents.select("doc_id", quality.grade(F.col("text"), model).alias("found"))
     tail = F.coalesce(F.get("found.tails", F.lit(0)), F.lit(0.0))
     return found.select("doc_id", F.col("found.expected").alias("expected_grade"), tail.alias("good"), (tail >= 0.5).alias("selected"))
@@ -157,7 +157,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     held_out = sampling.in_fold("doc_id", 5, 0)
     languages = language_id.fit(documents.where(~held_out))
-    rated = documents.where(~held_out).select("doc_id", "text").join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    rated = sampling.with_labels(documents, table(spark, folder, "labels").where(~held_out), "toxic")
     language = language_id.identify(F.col("text"), languages)["lang"]
     model = toxicity.fit(rated, language)
     return documents.select(

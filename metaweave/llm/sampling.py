@@ -14,6 +14,26 @@ def in_fold(id_column: str, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == fold, F.lit(False))
 
 
+def _chosen(rows: DataFrame, label: str, per_label: int, id_column: str, salt: str) -> DataFrame:
+    """About ``1.25 * per_label`` rows of each label, chosen by a hash of their id."""
+    counts = rows.groupBy(label).count().collect()
+    if not counts:
+        return rows
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r[label], min(1.0, 1.25 * per_label / r["count"]))))
+    chance = F.pmod(F.xxhash64(F.col(id_column), F.lit(salt)), F.lit(1 << 24)) / (1 << 24)
+    return rows.where(chance < share[F.col(label)])
+
+
+def with_labels(documents: DataFrame, labels: DataFrame, label: str, per_label: int = 5000, id_column: str = "doc_id") -> DataFrame:
+    """Id, text and label of about ``1.25 * per_label`` labelled documents for each label.
+
+    They are chosen before their texts are read, so the join broadcasts a list of
+    bounded size and moves no texts.
+    """
+    chosen = _chosen(labels.where(F.col(label).isNotNull()), label, per_label, id_column, "labels").select(id_column, label)
+    return documents.select(id_column, "text").join(F.broadcast(chosen), id_column)
+
+
 def labelled_sample(rows: DataFrame, label: str, per_label: int, max_chars: int, id_column: str = "doc_id", extra: str | None = None) -> list:
     """About ``per_label`` rows of each label, as a list of (label, text), in a fixed order.
 
@@ -24,10 +44,6 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, max_chars: int,
     are to be expected.
     """
     known = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy(label).count().collect()
-    if not counts:
-        return []
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r[label], min(1.0, 1.25 * per_label / r["count"]))))
-    chance = F.pmod(F.xxhash64(F.col(id_column), F.lit("sample")), F.lit(1 << 24)) / (1 << 24)
-    drawn = known.where((chance < share[F.col(label)]) & (F.length("text") <= max_chars)).select(label, "text", *([extra] if extra else []))
+    drawn = _chosen(known, label, per_label, id_column, "sample").where(F.length("text") <= max_chars)
+    drawn = drawn.select(label, "text", *([extra] if extra else []))
     return sorted(tuple(r) for r in drawn.collect())
