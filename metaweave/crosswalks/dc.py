@@ -3,8 +3,9 @@
 Records are parsed twice with ``from_xml``, both times in the JVM: once
 for element text, read as strings so mixed content keeps all of its text,
 and once for the ``xml:lang`` attributes. The two arrays share document
-order, so they are zipped by position. Prefixes are ignored, so ``dc:``
-and ``purl:`` elements both count. The payload root must be
+order, so they are zipped by position. Elements of the Dublin Core
+namespace count whatever their prefix; they are marked before parsing, as
+``from_xml`` does not tell namespaces apart. The payload root must be
 ``oai_dc:dc`` or ``dc:dc``; any other root gives no Dublin Core record.
 """
 
@@ -20,7 +21,13 @@ from metaweave.functions.people import name_type
 from metaweave.functions.resource_types import classify_resource_type
 from metaweave.functions.rights import dc_rights_uri
 from metaweave.functions.text import normalize_space
-from metaweave.functions.xmltext import XML_OPTIONS_PLAIN, element_text, metadata_root_name, protect_escaped_lt
+from metaweave.functions.xmltext import (
+    XML_OPTIONS_PLAIN,
+    element_text,
+    mark_elements,
+    metadata_root_name,
+    protect_escaped_lt,
+)
 from metaweave.operators.envelope import valid_records
 
 DC_NAMESPACE = "http://purl.org/dc/elements/1.1/"
@@ -47,11 +54,14 @@ DC_ELEMENTS = (
 # Elements whose xml:lang is carried into the resource.
 LANG_ELEMENTS = ("title", "subject", "description", "rights")
 
-DC_TEXT_FIELDS = "metadata: STRUCT<dc: STRUCT<" + ", ".join(f"{e}: ARRAY<STRING>" for e in DC_ELEMENTS) + ">>"
+# Put before the name of an element of the Dublin Core namespace.
+DC_MARK = "purl_"
+
+DC_TEXT_FIELDS = "metadata: STRUCT<dc: STRUCT<" + ", ".join(f"{DC_MARK}{e}: ARRAY<STRING>" for e in DC_ELEMENTS) + ">>"
 DC_TEXT_SCHEMA = "STRUCT<" + DC_TEXT_FIELDS + ">"
 DC_LANG_SCHEMA = (
     "STRUCT<metadata: STRUCT<dc: STRUCT<"
-    + ", ".join(f"{e}: ARRAY<STRUCT<_lang: STRING>>" for e in LANG_ELEMENTS)
+    + ", ".join(f"{DC_MARK}{e}: ARRAY<STRUCT<_lang: STRING>>" for e in LANG_ELEMENTS)
     + ">>>"
 )
 
@@ -70,7 +80,7 @@ def dc_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     base = records.where(F.col("metadata_prefix") == DC_PREFIX).where(
         metadata_root_name(F.col("xml")).isin(*DC_ROOTS)
     )
-    parsed = valid_records(base, DC_TEXT_FIELDS, columns=cols).where(~F.col("is_deleted"))
+    parsed = valid_records(base, DC_TEXT_FIELDS, columns=cols, source=dc_source(F.col("xml"))).where(~F.col("is_deleted"))
     # The attribute parse is a column of its own: built inline, Catalyst
     # would copy it into every element that reads it.
     parsed = parsed.withColumn("_dc_lang", lang_parse(F.col("xml")))
@@ -85,9 +95,9 @@ def dc_elements(text: Column, langs: Column) -> Column:
     """Struct of every DC element as array<struct<raw, value, lang>> from the two parses."""
     elements = []
     for e in DC_ELEMENTS:
-        arr = F.coalesce(text[e], F.array().cast("array<string>"))
+        arr = F.coalesce(text[DC_MARK + e], F.array().cast("array<string>"))
         if e in LANG_ELEMENTS:
-            elem = F.transform(arr, _with_lang(langs[e]))
+            elem = F.transform(arr, _with_lang(langs[DC_MARK + e]))
         else:
             elem = F.transform(
                 arr,
@@ -101,14 +111,19 @@ def dc_elements(text: Column, langs: Column) -> Column:
     return F.struct(*elements)
 
 
+def dc_source(xml: Column) -> Column:
+    """The record as the Dublin Core parses read it: elements marked, escaped '<' protected."""
+    return mark_elements(protect_escaped_lt(xml), xml, DC_NAMESPACE, DC_ELEMENTS, DC_MARK)
+
+
 def text_parse(xml: Column) -> Column:
     """Element texts of the DC payload (mixed content kept as inner markup)."""
-    return F.from_xml(protect_escaped_lt(xml), DC_TEXT_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
+    return F.from_xml(dc_source(xml), DC_TEXT_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
 
 
 def lang_parse(xml: Column) -> Column:
     """``xml:lang`` attributes of the DC payload's language-bearing elements."""
-    return F.from_xml(xml, DC_LANG_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
+    return F.from_xml(dc_source(xml), DC_LANG_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]["dc"]
 
 
 def with_dc_payload(df: DataFrame, when: Column, xml_col: str = "xml") -> DataFrame:

@@ -9,6 +9,8 @@ the placeholder is turned back into ``<``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,9 +35,45 @@ XML_OPTIONS_PLAIN = {
 }
 
 
+def escape_cdata(xml: Column) -> Column:
+    """CDATA sections as escaped text, so that nothing in them is taken for markup."""
+    parts = F.split(xml, r"<!\[CDATA\[")
+
+    def section(part: Column) -> Column:
+        inner = F.substring_index(part, "]]>", 1)
+        escaped = F.replace(F.replace(inner, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        rest = F.substring(part, F.length(inner) + 4, F.length(part))
+        # A section that never ends is left for the parser to reject.
+        return F.when(part.contains("]]>"), F.concat(escaped, rest)).otherwise(F.concat(F.lit("<![CDATA["), part))
+
+    sections = F.transform(F.slice(parts, 2, F.size(parts)), section)
+    return F.when(xml.contains("<![CDATA["), F.concat(F.get(parts, 0), F.array_join(sections, ""))).otherwise(xml)
+
+
 def protect_escaped_lt(xml: Column) -> Column:
-    """Replace escaped '<' (named or numeric) with the placeholder."""
-    return F.regexp_replace(xml, r"&(lt|#0*60|#[xX]0*3[cC]);", LT_PLACEHOLDER)
+    """Replace escaped '<' (named, numeric or in a CDATA section) with the placeholder."""
+    return F.regexp_replace(escape_cdata(xml), r"&(lt|#0*60|#[xX]0*3[cC]);", LT_PLACEHOLDER)
+
+
+def mark_elements(text: Column, xml: Column, namespace: str, names: tuple[str, ...], mark: str) -> Column:
+    """Rename the payload's elements of a namespace from ``prefix:name`` to ``mark`` + ``name``.
+
+    ``text`` is the record to rename them in, ``xml`` the same record as landed, which tells
+    how the namespace is bound.
+
+    ``from_xml`` drops prefixes, so elements of other namespaces with the same local name
+    would be read alike. A prefix counts when the record binds it to the namespace; where
+    the namespace is a default one, unprefixed elements after the header count too.
+    """
+    bound = rf"\s*=\s*[\"']{re.escape(namespace)}[\"']"
+    prefixes = F.array_distinct(F.regexp_extract_all(xml, F.lit(rf"xmlns:([A-Za-z_][\w.-]*){bound}"), 1))
+    prefix = F.concat(F.lit(r"(?:\Q"), F.array_join(prefixes, r"\E|\Q"), F.lit(r"\E):"))
+    name = F.lit(rf"({'|'.join(names)})(?=[\s/>])")
+    prefixed = F.regexp_replace(text, F.concat(F.lit("<(/?)"), prefix, name), F.lit(f"<$1{mark}$2"))
+    header = F.regexp_extract(prefixed, r"^[\s\S]*?</(?:[A-Za-z_][\w.-]*:)?header\s*>", 0)
+    payload = F.substring(prefixed, F.length(header) + 1, F.length(prefixed))
+    unprefixed = F.concat(header, F.regexp_replace(payload, F.concat(F.lit("<(/?)"), name), F.lit(f"<$1{mark}$2")))
+    return F.when(xml.rlike(rf"\sxmlns{bound}"), unprefixed).otherwise(prefixed)
 
 
 def element_text(inner: Column) -> Column:

@@ -48,7 +48,9 @@ def local_id(oai_id: Column) -> Column:
     return F.substring_index(oai_id, ":", -1)
 
 
-def parse_envelope(records: DataFrame, *payload_fields: str, xml_col: str = "xml", parsed_col: str = "_rec") -> DataFrame:
+def parse_envelope(
+    records: DataFrame, *payload_fields: str, source: Column | None = None, xml_col: str = "xml", parsed_col: str = "_rec"
+) -> DataFrame:
     """Add the header columns of each landed record.
 
     Adds ``well_formed``, ``oai_id`` (trimmed header identifier, NULL if
@@ -56,11 +58,13 @@ def parse_envelope(records: DataFrame, *payload_fields: str, xml_col: str = "xml
     (document order, empty if none), ``is_deleted`` (header status
     'deleted'), ``has_metadata`` and ``datestamp_ts`` (the datestamp as a
     UTC instant, a bare date meaning midnight). With payload fields, the
-    parsed struct is kept in ``parsed_col`` for the caller.
+    parsed struct is kept in ``parsed_col`` for the caller; ``source`` is the
+    record's text prepared for reading them.
     """
     xml = F.col(xml_col)
     # Escaped '<' is protected only when payload text is read (see xmltext).
-    source = protect_escaped_lt(xml) if payload_fields else xml
+    if source is None:
+        source = protect_escaped_lt(xml) if payload_fields else xml
     schema = f"STRUCT<record: ARRAY<{record_schema(*payload_fields)}>, _corrupt_record: STRING>"
     df = records.withColumn("_envelope", F.from_xml(wrapped(source), schema, XML_OPTIONS))
     envelope = F.col("_envelope")
@@ -92,7 +96,9 @@ def distinct_landings(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["landing_id"])
 
 
-def valid_records(records: DataFrame, *payload_fields: str, columns: list[str] | None = None) -> DataFrame:
+def valid_records(
+    records: DataFrame, *payload_fields: str, columns: list[str] | None = None, source: Column | None = None
+) -> DataFrame:
     """Distinct, well-formed landed records that carry a header identifier.
 
     The record is parsed before repeats are removed, so the shuffle that
@@ -102,7 +108,7 @@ def valid_records(records: DataFrame, *payload_fields: str, columns: list[str] |
     directly above the parse would be pushed below it with the parse
     inlined, and the XML would be parsed once more per reference.
     """
-    parsed = parse_envelope(records, *payload_fields)
+    parsed = parse_envelope(records, *payload_fields, source=source)
     keep = columns or [c for c in records.columns if c != "xml"]
     keep = list(dict.fromkeys([*keep, *ENVELOPE_COLUMNS, *(["_rec"] if payload_fields else [])]))
     return distinct_landings(parsed.select(*keep)).where(F.col("well_formed") & F.col("oai_id").isNotNull())

@@ -55,7 +55,7 @@ def record_dois(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("_native", F.when(prefix.isin(*DATACITE_PREFIXES), F.from_xml(xml, DATACITE_ID_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]))
     )
     dc_ids = F.transform(
-        F.coalesce(F.col("_dc_text")["identifier"], F.array().cast("array<string>")),
+        F.coalesce(F.col("_dc_text")[dcx.DC_MARK + "identifier"], F.array().cast("array<string>")),
         lambda x, i: F.struct(dc_primary_identifier(normalize_space(element_text(x))).alias("i"), (i == 0).alias("primary")),
     )
     ddi_id = ddi.identifier(F.col("_cb")["metadata"]["codeBook"], F.when(ddi.in_oai_envelope(xml), F.col("oai_id")).otherwise(F.lit("")))
