@@ -1,13 +1,14 @@
 """DDI Codebook 2.5 records to DataCite (19 properties).
 
-The payload is read with one ``from_xml`` call against an explicit schema,
-every repeatable element declared as an array so that the first value wins
-as in XPath. Prefixes are ignored, but a payload that does not declare the
-DDI namespace is not read as DDI, and the header serves as a fallback only
-when the envelope declares the OAI namespace. Two orders that ``from_xml``
-loses are recovered from the raw text: the interleaving of funders and
-grant numbers inside ``prodStmt`` (for sibling pairing) and the document
-order of ``bibCit`` and ``othId`` references.
+The payload is read with two ``from_xml`` calls, one for the text of the
+elements (markup inside them included, so mixed content keeps all of its
+text) and one for their attributes. Sections may repeat; their elements are
+put together in document order. Prefixes are ignored, but a payload that
+does not declare the DDI namespace is not read as DDI, and the header serves
+as a fallback only when the envelope declares the OAI namespace. Orders that
+``from_xml`` loses are recovered from the raw text: that of funders and grant
+numbers inside ``prodStmt`` (for sibling pairing), of ``bibCit`` and ``othId``
+references, and of the three size elements.
 """
 
 from __future__ import annotations
@@ -18,44 +19,69 @@ from pyspark.sql import functions as F
 from metaweave.crosswalks import model
 from metaweave.functions.dates import before_t
 from metaweave.functions.text import normalize_space
-from metaweave.functions.xmltext import XML_OPTIONS_PLAIN
+from metaweave.functions.xmltext import LT_PLACEHOLDER, XML_OPTIONS_PLAIN, element_text, protect_escaped_lt
 
 DDI_PREFIX = "oai_ddi25"
 DDI_NAMESPACE = "ddi:codebook:2_5"
 OAI_NAMESPACE = "http://www.openarchives.org/OAI/2.0/"
 
-_T = "STRUCT<_VALUE: STRING, _lang: STRING>"
-_AFF = "STRUCT<_VALUE: STRING, _affiliation: STRING>"
-_DATED = "STRUCT<_VALUE: STRING, _date: STRING, _event: STRING>"
-_VOCAB = "STRUCT<_VALUE: STRING, _vocab: STRING, _vocabURI: STRING, _lang: STRING>"
-
-CODEBOOK_SCHEMA = (
-    "STRUCT<header: STRUCT<identifier: STRING, datestamp: STRING>, metadata: STRUCT<codeBook: STRUCT<"
-    f"docDscr: ARRAY<STRUCT<citation: ARRAY<STRUCT<abstract: ARRAY<{_T}>>>>>, "
-    "stdyDscr: STRUCT<"
-    "citation: STRUCT<"
-    f"titlStmt: STRUCT<titl: ARRAY<{_T}>, parTitl: ARRAY<{_T}>, altTitl: ARRAY<{_T}>, "
-    "IDNo: ARRAY<STRUCT<_VALUE: STRING, _agency: STRING>>>, "
-    f"rspStmt: STRUCT<AuthEnty: ARRAY<{_AFF}>, othId: ARRAY<{_AFF}>>, "
-    f"prodStmt: STRUCT<producer: ARRAY<{_AFF}>, prodDate: ARRAY<{_DATED}>, "
-    "fundAg: ARRAY<STRUCT<_VALUE: STRING, _abbr: STRING>>, grantNo: ARRAY<STRING>>, "
-    f"distStmt: STRUCT<distrbtr: ARRAY<{_AFF}>, contact: ARRAY<STRUCT<_VALUE: STRING, _affiliation: STRING, _email: STRING>>, "
-    f"depositr: ARRAY<{_AFF}>, distDate: ARRAY<{_DATED}>>, "
-    "holdings: ARRAY<STRUCT<_VALUE: STRING, _URI: STRING>>, "
-    "verStmt: ARRAY<STRUCT<version: ARRAY<STRUCT<_VALUE: STRING, _version: STRING, _date: STRING>>>>>, "
-    f"stdyInfo: STRUCT<subject: STRUCT<keyword: ARRAY<{_VOCAB}>, topcClas: ARRAY<{_VOCAB}>>, abstract: ARRAY<{_T}>, "
-    f"sumDscr: ARRAY<STRUCT<dataCollector: ARRAY<{_AFF}>, collDate: ARRAY<{_DATED}>, timePrd: ARRAY<{_DATED}>, "
-    f"nation: ARRAY<{_T}>, notes: ARRAY<{_T}>, dataKind: ARRAY<STRING>>>>, "
-    f"dataAccs: ARRAY<STRUCT<useStmt: ARRAY<STRUCT<restrctn: ARRAY<{_T}>>>>>>, "
-    "fileDscr: ARRAY<STRUCT<fileTxt: ARRAY<STRUCT<fileName: ARRAY<STRING>, "
-    "fileFormat: ARRAY<STRUCT<_VALUE: STRING, _format: STRING>>, fileSize: ARRAY<STRING>, size: ARRAY<STRING>, "
-    "bytes: ARRAY<STRING>>>>>>>>"
-)
+_DATED = ("date", "event")
+_TERM = ("vocab", "vocabURI", "lang")
+
+# What is read below ``codeBook``: a section holds further sections and elements, an
+# element names the attributes that are read with its text.
+CODEBOOK = {
+    "docDscr": {"citation": {"abstract": ("lang",)}},
+    "stdyDscr": {
+        "citation": {
+            "titlStmt": {"titl": ("lang",), "parTitl": ("lang",), "altTitl": ("lang",), "IDNo": ("agency",)},
+            "rspStmt": {"AuthEnty": ("affiliation",), "othId": ("affiliation",)},
+            "prodStmt": {"producer": ("affiliation",), "prodDate": _DATED, "fundAg": ("abbr",), "grantNo": ()},
+            "distStmt": {
+                "distrbtr": ("affiliation",),
+                "contact": ("affiliation", "email"),
+                "depositr": ("affiliation",),
+                "distDate": _DATED,
+            },
+            "holdings": ("URI",),
+            "verStmt": {"version": ("version", "date")},
+        },
+        "stdyInfo": {
+            "subject": {"keyword": _TERM, "topcClas": _TERM},
+            "abstract": ("lang",),
+            "sumDscr": {
+                "dataCollector": ("affiliation",),
+                "collDate": _DATED,
+                "timePrd": _DATED,
+                "nation": ("lang",),
+                "notes": ("lang",),
+                "dataKind": (),
+            },
+        },
+        "dataAccs": {"useStmt": {"restrctn": ("lang",)}},
+    },
+    "fileDscr": {"fileTxt": {"fileName": (), "fileFormat": ("format",)}},
+}
+
+
+def _schema(section: dict, attributes: bool) -> str:
+    """DDL of a section for the parse of texts or that of attributes."""
+    fields = []
+    for name, inner in section.items():
+        if isinstance(inner, dict):
+            fields.append(f"{name}: ARRAY<{_schema(inner, attributes)}>")
+        elif attributes:
+            fields.append(f"{name}: ARRAY<STRUCT<{', '.join(f'_{a}: STRING' for a in inner or ('lang',))}>>")
+        else:
+            fields.append(f"{name}: ARRAY<STRING>")
+    return f"STRUCT<{', '.join(fields)}>"
+
+
+def _record_schema(attributes: bool) -> str:
+    return f"STRUCT<metadata: STRUCT<codeBook: {_schema(CODEBOOK, attributes)}>>"
 
-_NAME = r"(?:[A-Za-z_][\w.-]*:)?"
 
-# Entities decoded in text taken from the raw record.
-_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
+_NAME = r"(?:[A-Za-z_][\w.-]*:)?"
 
 
 def _arr(c: Column) -> Column:
@@ -74,30 +100,70 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def decode_entities(text: Column) -> Column:
-    """Text of raw XML with its markup removed and the predefined entities decoded."""
-    out = F.regexp_replace(text, r"<[^>]*>", "")
-    for entity, char in _ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+def _inner(sections: Column, name: str) -> Column:
+    """The children of one name in all of the given sections, in document order."""
+    return F.flatten(F.transform(sections, lambda s: _arr(s[name])))
+
+
+def _merged(section: dict, texts: Column, attributes: Column) -> Column:
+    """One struct for all repeats of a section; ``present`` tells how many there are.
+
+    An element becomes struct(_VALUE, _attribute...), or just its text if it has no attributes.
+    """
+    fields = [F.size(texts).alias("present")]
+    for name, inner in section.items():
+        text, attrs = _inner(texts, name), _inner(attributes, name)
+        if isinstance(inner, dict):
+            field = _merged(inner, text, attrs)
+        elif inner:
+            field = F.transform(text, _element(inner, attrs))
+        else:
+            field = F.transform(text, lambda t: _text(element_text(t)))
+        fields.append(field.alias(name))
+    return F.struct(*fields)
+
+
+def _element(names: tuple[str, ...], attributes: Column):
+    def build(text: Column, i: Column) -> Column:
+        read = [F.get(attributes, i)[f"_{name}"].alias(f"_{name}") for name in names]
+        return F.struct(_text(element_text(text)).alias("_VALUE"), *read)
+
+    return build
+
+
+def _declares(xml: Column, namespace: str) -> Column:
+    return xml.contains(f'"{namespace}"') | xml.contains(f"'{namespace}'")
 
 
 def codebook(xml: Column) -> Column:
-    """The parsed record: ``header`` and ``metadata.codeBook``.
+    """The parsed ``codeBook``, laid out as in ``CODEBOOK``.
 
     The mapping reads DDI elements of the DDI namespace only; a payload that
     does not declare it gives NULL, so every property takes its fallback.
     """
-    return F.when(xml.contains(f'"{DDI_NAMESPACE}"'), F.from_xml(xml, CODEBOOK_SCHEMA, XML_OPTIONS_PLAIN))
+    texts = F.from_xml(protect_escaped_lt(xml), _record_schema(False), XML_OPTIONS_PLAIN)["metadata"]["codeBook"]
+    attributes = F.from_xml(xml, _record_schema(True), XML_OPTIONS_PLAIN)["metadata"]["codeBook"]
+    # An array of one: the lambda's argument names both parses, so that each runs once.
+    parses = F.array(F.struct(texts.alias("texts"), attributes.alias("attributes")))
+    merged = F.transform(
+        parses, lambda p: F.when(p["texts"].isNotNull(), _merged(CODEBOOK, F.array(p["texts"]), F.array(p["attributes"])))
+    )
+    return F.when(_declares(xml, DDI_NAMESPACE), F.get(merged, 0))
 
 
 def in_oai_envelope(xml: Column) -> Column:
     """True when the record envelope declares the OAI namespace, so its header can be read."""
-    return xml.contains(f'"{OAI_NAMESPACE}"')
+    return _declares(xml, OAI_NAMESPACE)
 
 
-def _flat(nested: Column, field: str) -> Column:
-    return F.flatten(F.transform(_arr(nested), lambda x: _arr(x[field])))
+def raw_texts(xml: Column, names: tuple[str, ...]) -> Column:
+    """Normalised texts of all elements with one of the names, in document order."""
+    tag = rf"{_NAME}(?:{'|'.join(names)})"
+    found = F.regexp_extract_all(protect_escaped_lt(xml), F.lit(rf"<{tag}(?:\s[^>]*?)?(?:/>|>([\s\S]*?)</{tag}\s*>)"), 1)
+    # The parser decodes the entities.
+    plain = F.transform(found, lambda t: F.concat(F.lit("<t>"), F.regexp_replace(t, r"<[^>]*>", ""), F.lit("</t>")))
+    decoded = F.from_xml(F.concat(F.lit("<w>"), F.array_join(plain, ""), F.lit("</w>")), "STRUCT<t: ARRAY<STRING>>", XML_OPTIONS_PLAIN)
+    return F.transform(_arr(decoded["t"]), lambda t: normalize_space(F.translate(_text(t), LT_PLACEHOLDER, "<")))
 
 
 def identifier(cb: Column, header_id: Column) -> Column:
@@ -168,7 +234,7 @@ def publication_year(cb: Column, datestamp: Column) -> Column:
     cit = cb["stdyDscr"]["citation"]
     dist = _arr(cit["distStmt"]["distDate"])
     prod = _arr(cit["prodStmt"]["prodDate"])
-    coll = _flat(cb["stdyDscr"]["stdyInfo"]["sumDscr"], "collDate")
+    coll = _arr(cb["stdyDscr"]["stdyInfo"]["sumDscr"]["collDate"])
     return (
         F.when(_first_attr(dist, "_date").isNotNull(), F.substring(_first_attr(dist, "_date"), 1, 4))
         .when(F.size(dist) > 0, _text(_first(dist)["_VALUE"]))
@@ -180,7 +246,7 @@ def publication_year(cb: Column, datestamp: Column) -> Column:
 
 
 def resource_type(cb: Column) -> Column:
-    kinds = _flat(cb["stdyDscr"]["stdyInfo"]["sumDscr"], "dataKind")
+    kinds = _arr(cb["stdyDscr"]["stdyInfo"]["sumDscr"]["dataKind"])
     text = F.when(F.size(kinds) > 0, _text(_first(kinds))).otherwise(F.lit("Survey Data"))
     return F.struct(text.alias("value"), F.lit("Dataset").alias("general"))
 
@@ -197,7 +263,7 @@ def subjects(cb: Column) -> Column:
 
 def contributors(cb: Column) -> Column:
     cit = cb["stdyDscr"]["citation"]
-    collectors = _flat(cb["stdyDscr"]["stdyInfo"]["sumDscr"], "dataCollector")
+    collectors = _arr(cb["stdyDscr"]["stdyInfo"]["sumDscr"]["dataCollector"])
     has_authors = _exists(cit["rspStmt"]["AuthEnty"])
     prod = _arr(cit["prodStmt"]["producer"])
     parts = [
@@ -255,9 +321,9 @@ def dates(cb: Column) -> Column:
     """Production, distribution, collection and version dates, then time periods covered."""
     cit = cb["stdyDscr"]["citation"]
     info = cb["stdyDscr"]["stdyInfo"]
-    coll = _flat(info["sumDscr"], "collDate")
-    periods = _flat(info["sumDscr"], "timePrd")
-    versions = F.filter(_flat(cit["verStmt"], "version"), lambda v: v["_date"].isNotNull())
+    coll = _arr(info["sumDscr"]["collDate"])
+    periods = _arr(info["sumDscr"]["timePrd"])
+    versions = F.filter(_arr(cit["verStmt"]["version"]), lambda v: v["_date"].isNotNull())
 
     def collected(d: Column, i: Column) -> Column:
         later_end = F.filter(F.slice(coll, i + 2, F.greatest(F.size(coll) - i - 1, F.lit(1))), lambda e: e["_event"] == "end")
@@ -316,11 +382,13 @@ def alternate_identifiers(cb: Column) -> Column:
     return model.nonempty(out)
 
 
+def _study(xml: Column) -> Column:
+    return F.regexp_extract(xml, rf"<{_NAME}stdyDscr[\s>][\s\S]*</{_NAME}stdyDscr\s*>", 0)
+
+
 def reference_texts(xml: Column) -> Column:
     """Normalised texts of every bibCit and othId below stdyDscr, in document order."""
-    region = F.regexp_extract(xml, rf"<{_NAME}stdyDscr[\s>][\s\S]*</{_NAME}stdyDscr>", 0)
-    found = F.regexp_extract_all(region, F.lit(rf"<{_NAME}(?:bibCit|othId)(?:\s[^>]*)?>([\s\S]*?)</{_NAME}(?:bibCit|othId)>"), 1)
-    return F.transform(found, lambda t: normalize_space(decode_entities(t)))
+    return raw_texts(_study(xml), ("bibCit", "othId"))
 
 
 def related_identifiers(cb: Column, xml: Column) -> Column:
@@ -335,36 +403,28 @@ def related_identifiers(cb: Column, xml: Column) -> Column:
     return F.when((F.size(uris) > 0) | (F.size(refs) > 0), out)
 
 
-def _file_texts(cb: Column) -> Column:
-    return F.flatten(F.transform(_arr(cb["fileDscr"]), lambda f: _arr(f["fileTxt"])))
-
-
-def sizes(cb: Column) -> Column:
-    txt = _file_texts(cb)
-    vals = F.flatten(F.transform(txt, lambda t: F.concat(_arr(t["fileSize"]), _arr(t["size"]), _arr(t["bytes"]))))
-    return model.nonempty(F.transform(vals, lambda v: normalize_space(_text(v))))
+def sizes(xml: Column) -> Column:
+    """Sizes of the described files, in document order."""
+    files = F.regexp_extract_all(xml, F.lit(rf"<{_NAME}fileTxt(?:\s[^>]*)?>([\s\S]*?)</{_NAME}fileTxt\s*>"), 1)
+    return model.nonempty(raw_texts(F.array_join(files, ""), ("fileSize", "size", "bytes")))
 
 
 def formats(cb: Column) -> Column:
-    txt = _file_texts(cb)
+    """Each format followed by its ``format`` attribute, then an empty one per file name with an extension."""
+    files = cb["fileDscr"]["fileTxt"]
     fmts = F.flatten(
         F.transform(
-            txt,
-            lambda t: F.flatten(
-                F.transform(
-                    _arr(t["fileFormat"]),
-                    lambda f: F.when(f["_format"].isNotNull(), F.array(_text(f["_VALUE"]), f["_format"])).otherwise(F.array(_text(f["_VALUE"]))),
-                )
-            ),
+            _arr(files["fileFormat"]),
+            lambda f: F.when(f["_format"].isNotNull(), F.array(f["_VALUE"], f["_format"])).otherwise(F.array(f["_VALUE"])),
         )
     )
-    names = F.flatten(F.transform(txt, lambda t: _arr(t["fileName"])))
-    derived = F.transform(F.filter(names, lambda n: normalize_space(_text(n)).contains(".")), lambda n: F.lit(""))
+    names = _arr(files["fileName"])
+    derived = F.transform(F.filter(names, lambda n: normalize_space(n).contains(".")), lambda n: F.lit(""))
     return F.when((F.size(fmts) > 0) | (F.size(names) > 0), F.concat(F.transform(fmts, normalize_space), derived))
 
 
 def versions(cb: Column) -> Column:
-    vs = _flat(cb["stdyDscr"]["citation"]["verStmt"], "version")
+    vs = _arr(cb["stdyDscr"]["citation"]["verStmt"]["version"])
     out = F.transform(
         vs,
         lambda v: F.when(v["_version"].isNotNull(), v["_version"])
@@ -375,56 +435,69 @@ def versions(cb: Column) -> Column:
 
 
 def rights(cb: Column) -> Column:
-    uses = F.flatten(F.transform(_arr(cb["stdyDscr"]["dataAccs"]), lambda a: _arr(a["useStmt"])))
-    restr = F.flatten(F.transform(uses, lambda u: _arr(u["restrctn"])))
+    restr = _arr(cb["stdyDscr"]["dataAccs"]["useStmt"]["restrctn"])
     return model.nonempty(
         F.transform(restr, lambda r: model.strings(("value", normalize_space(_text(r["_VALUE"]))), ("lang", r["_lang"]), ("uri", None), ("identifier", None)))
     )
 
 
 def descriptions(cb: Column) -> Column:
-    doc_abs = F.flatten(F.transform(F.flatten(F.transform(_arr(cb["docDscr"]), lambda d: _arr(d["citation"]))), lambda c: _arr(c["abstract"])))
+    doc_abs = _arr(cb["docDscr"]["citation"]["abstract"])
     info = cb["stdyDscr"]["stdyInfo"]
     study_abs = _arr(info["abstract"])
-    notes = _flat(info["sumDscr"], "notes")
+    notes = _arr(info["sumDscr"]["notes"])
 
     def desc(kind: str):
         return lambda d: model.strings(("value", normalize_space(_text(d["_VALUE"]))), ("lang", d["_lang"]), ("type", kind))
 
     out = F.concat(F.transform(F.concat(doc_abs, study_abs), desc("Abstract")), F.transform(notes, desc("Other")))
-    return F.when((F.size(doc_abs) + F.size(study_abs) > 0) | _exists(info["sumDscr"]), out)
+    return F.when((F.size(doc_abs) + F.size(study_abs) > 0) | F.coalesce(info["sumDscr"]["present"] > 0, F.lit(False)), out)
 
 
 def geo_locations(cb: Column) -> Column:
-    nations = _flat(cb["stdyDscr"]["stdyInfo"]["sumDscr"], "nation")
+    nations = _arr(cb["stdyDscr"]["stdyInfo"]["sumDscr"]["nation"])
     return model.nonempty(F.transform(nations, lambda n: F.struct(normalize_space(_text(n["_VALUE"])).alias("place"), n["_lang"].alias("lang"))))
 
 
 def funder_grant_order(xml: Column) -> Column:
-    """Tag names of the funders and grant numbers inside ``prodStmt``, in document order."""
-    region = F.regexp_extract(xml, rf"<{_NAME}prodStmt[\s>][\s\S]*?</{_NAME}prodStmt>", 0)
-    return F.regexp_extract_all(region, F.lit(rf"<{_NAME}(fundAg|grantNo)(?=[\s/>])"), 1)
+    """Tag names of the study's funders and grant numbers in document order, 'end' after each ``prodStmt``."""
+    parts = F.regexp_extract_all(_study(xml), F.lit(rf"<{_NAME}prodStmt(?:\s[^>]*)?>([\s\S]*?)</{_NAME}prodStmt\s*>"), 1)
+    return F.regexp_extract_all(F.array_join(parts, "<end/>"), F.lit(rf"<{_NAME}(fundAg|grantNo|end)(?=[\s/>])"), 1)
+
+
+def _grant_first(tags: Column) -> Column:
+    """True when a grant number comes before the end of the statement."""
+    grant, end = F.array_position(tags, "grantNo"), F.array_position(tags, "end")
+    return (grant > 0) & ((end == 0) | (grant < end))
 
 
 def funding(cb: Column, xml: Column) -> Column:
     """Each funder with its nearest preceding and following sibling grant numbers; lone grants."""
     prod = cb["stdyDscr"]["citation"]["prodStmt"]
     funders = _arr(prod["fundAg"])
-    grants = F.transform(_arr(prod["grantNo"]), lambda g: normalize_space(_text(g)))
+    grants = F.transform(_arr(prod["grantNo"]), normalize_space)
+
+    def place(order: Column):
+        """How many grant numbers precede a funder, and whether its neighbours are siblings."""
+
+        def build(tag: Column, i: Column) -> Column:
+            before, after = F.slice(order, 1, i), F.slice(order, i + 2, F.size(order))
+            return F.struct(
+                tag.alias("tag"),
+                F.size(F.filter(before, lambda t: t == "grantNo")).alias("n"),
+                _grant_first(F.reverse(before)).alias("has_previous"),
+                _grant_first(after).alias("has_next"),
+            )
+
+        return build
+
     order = funder_grant_order(xml)
-    # For each funder in order: how many grant numbers precede it.
-    before = F.transform(
-        F.filter(
-            F.transform(order, lambda tag, i: F.struct(tag.alias("tag"), F.size(F.filter(F.slice(order, 1, i), lambda t: t == "grantNo")).alias("n"))),
-            lambda e: e["tag"] == "fundAg",
-        ),
-        lambda e: e["n"],
-    )
+    places = F.filter(F.transform(order, place(order)), lambda e: e["tag"] == "fundAg")
 
     def funder(f: Column, i: Column) -> Column:
-        n = F.coalesce(F.get(before, i), F.lit(0))
-        prev = F.when(n > 0, F.get(grants, n - 1))
-        nxt = F.get(grants, n)
+        at = F.get(places, i)
+        prev = F.when(at["has_previous"], F.get(grants, at["n"] - 1))
+        nxt = F.when(at["has_next"], F.get(grants, at["n"]))
         awards = F.filter(F.array(prev, nxt), lambda a: a.isNotNull() & (a != ""))
         return F.struct(
             normalize_space(_text(f["_VALUE"])).alias("funder_name"),
@@ -441,18 +514,17 @@ def funding(cb: Column, xml: Column) -> Column:
 
 
 def with_codebook(df: DataFrame, xml_col: str = "xml") -> DataFrame:
-    """Add the parsed ``_cb`` struct (header and codeBook) of each record."""
+    """Add the parsed ``codeBook`` of each record as ``_cb``."""
     return df.withColumn("_cb", codebook(F.col(xml_col)))
 
 
-def resource_of(cb_record: Column, xml: Column, header_id: Column, datestamp: Column) -> Column:
+def resource_of(cb: Column, xml: Column, header_id: Column, datestamp: Column) -> Column:
     """The resource of a parsed record.
 
     The header identifier and datestamp serve only as fallbacks, and only
     when the envelope is in the OAI namespace; references and funders read
     from the raw text count only when the payload is in the DDI namespace.
     """
-    cb = cb_record["metadata"]["codeBook"]
     envelope = in_oai_envelope(xml)
     header_id = F.when(envelope, header_id).otherwise(F.lit(""))
     datestamp = F.when(envelope, datestamp)
@@ -469,7 +541,7 @@ def resource_of(cb_record: Column, xml: Column, header_id: Column, datestamp: Co
         dates=dates(cb),
         alternate_identifiers=alternate_identifiers(cb),
         related_identifiers=related_identifiers(cb, xml),
-        sizes=sizes(cb),
+        sizes=sizes(xml),
         formats=formats(cb),
         versions=versions(cb),
         rights=rights(cb),

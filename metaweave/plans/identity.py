@@ -58,7 +58,7 @@ def record_dois(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.col("_dc_text")[dcx.DC_MARK + "identifier"], F.array().cast("array<string>")),
         lambda x, i: F.struct(dc_primary_identifier(normalize_space(element_text(x))).alias("i"), (i == 0).alias("primary")),
     )
-    ddi_id = ddi.identifier(F.col("_cb")["metadata"]["codeBook"], F.when(ddi.in_oai_envelope(xml), F.col("oai_id")).otherwise(F.lit("")))
+    ddi_id = ddi.identifier(F.col("_cb"), F.when(ddi.in_oai_envelope(xml), F.col("oai_id")).otherwise(F.lit("")))
     native = F.col("_native")
     native_id = F.coalesce(native["resource"]["identifier"], native["oai_datacite"]["payload"]["resource"]["identifier"])
     candidates = (

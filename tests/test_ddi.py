@@ -74,3 +74,25 @@ def test_payload_outside_the_ddi_namespace_takes_fallbacks(spark):
     assert [c["name"] for c in r["creators"]] == ["Unknown"]
     assert r["titles"] == [] and r["publisher"] == "Unknown Publisher" and r["publication_year"] == "2020"
     assert r["dates"] is None and r["funding"] is None and r["related_identifiers"] is None
+
+
+def test_nothing_is_lost(spark):
+    """Single-quoted namespaces, repeated sections, markup and entities inside texts, the order of sizes."""
+    xml = (
+        "<record xmlns='http://www.openarchives.org/OAI/2.0/'><header/><metadata><codeBook xmlns='ddi:codebook:2_5'>"
+        "<docDscr><citation><prodStmt><grantNo>not of the study</grantNo></prodStmt></citation></docDscr>"
+        "<stdyDscr><citation><titlStmt><titl>p <i>q</i> r &lt; s</titl></titlStmt>"
+        "<prodStmt><fundAg>A</fundAg><grantNo>G1</grantNo></prodStmt><prodStmt><fundAg>B</fundAg></prodStmt></citation>"
+        "<stdyInfo><subject><keyword>k1</keyword></subject><abstract xml:lang='fi'>one</abstract></stdyInfo>"
+        "<stdyInfo><subject><keyword vocab='V'>k2</keyword></subject><abstract><![CDATA[x < 2 & y]]></abstract></stdyInfo>"
+        "<othrStdyMat><relPubl><citation><biblCit/></citation><bibCit>Caf&#233; &amp; <b>co</b></bibCit></relPubl></othrStdyMat></stdyDscr>"
+        "<fileDscr><fileTxt><size>1</size><fileSize>2</fileSize><size unit='B'/><size>3</size></fileTxt></fileDscr>"
+        "</codeBook></metadata></record>"
+    )
+    r = convert(spark, xml)
+    assert [t["value"] for t in r["titles"]] == ["p q r < s"]
+    assert [(s["value"], s["scheme"]) for s in r["subjects"]] == [("k1", None), ("k2", "V")]
+    assert [(d["value"], d["lang"]) for d in r["descriptions"]] == [("one", "fi"), ("x < 2 & y", None)]
+    assert [i["value"] for i in r["related_identifiers"]] == ["Café & co"]
+    assert r["sizes"] == ["1", "2", "", "3"]
+    assert [(f["funder_name"], f["award_numbers"]) for f in r["funding"]] == [("A", ["G1"]), ("B", [])]
