@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from metaweave.crosswalks import model
 from metaweave.functions.dates import before_t
 from metaweave.functions.text import normalize_space
-from metaweave.functions.xmltext import LT_PLACEHOLDER, XML_OPTIONS_PLAIN, element_text, protect_escaped_lt
+from metaweave.functions.xmltext import LT_PLACEHOLDER, XML_OPTIONS_PLAIN, protect_escaped_lt
 
 DDI_PREFIX = "oai_ddi25"
 DDI_NAMESPACE = "ddi:codebook:2_5"
@@ -100,55 +100,48 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def _inner(sections: Column, name: str) -> Column:
-    """The children of one name in all of the given sections, in document order."""
-    return F.flatten(F.transform(sections, lambda s: _arr(s[name])))
+# The string value of an element, from its text with markup.
+_PLAIN = f"coalesce(translate(regexp_replace(t, '<[^>]*>', ''), '{LT_PLACEHOLDER}', '<'), '')"
 
 
-def _merged(section: dict, texts: Column, attributes: Column) -> Column:
-    """One struct for all repeats of a section; ``present`` tells how many there are.
+def _merged(section: dict, texts: str, attributes: str) -> str:
+    """SQL of one struct for all repeats of a section, elements in document order.
 
-    An element becomes struct(_VALUE, _attribute...), or just its text if it has no attributes.
+    ``present`` tells how many repeats there are. An element becomes
+    struct(_VALUE, _attribute...), or just its text if it has no attributes.
     """
-    fields = [F.size(texts).alias("present")]
+    fields = [f"size({texts}) AS present"]
     for name, inner in section.items():
-        text, attrs = _inner(texts, name), _inner(attributes, name)
+        text, attrs = (f"flatten(transform({part}, s -> coalesce(s.{name}, array())))" for part in (texts, attributes))
         if isinstance(inner, dict):
             field = _merged(inner, text, attrs)
         elif inner:
-            field = F.transform(text, _element(inner, attrs))
+            read = ", ".join(f"get({attrs}, i)._{attribute} AS _{attribute}" for attribute in inner)
+            field = f"transform({text}, (t, i) -> struct({_PLAIN} AS _VALUE, {read}))"
         else:
-            field = F.transform(text, lambda t: _text(element_text(t)))
-        fields.append(field.alias(name))
-    return F.struct(*fields)
-
-
-def _element(names: tuple[str, ...], attributes: Column):
-    def build(text: Column, i: Column) -> Column:
-        read = [F.get(attributes, i)[f"_{name}"].alias(f"_{name}") for name in names]
-        return F.struct(_text(element_text(text)).alias("_VALUE"), *read)
-
-    return build
+            field = f"transform({text}, t -> {_PLAIN})"
+        fields.append(f"{field} AS {name}")
+    return f"struct({', '.join(fields)})"
 
 
 def _declares(xml: Column, namespace: str) -> Column:
     return xml.contains(f'"{namespace}"') | xml.contains(f"'{namespace}'")
 
 
-def codebook(xml: Column) -> Column:
-    """The parsed ``codeBook``, laid out as in ``CODEBOOK``.
+def with_codebook(df: DataFrame, when: Column | None = None) -> DataFrame:
+    """Add the parsed ``codeBook`` of ``xml`` as ``_cb``, laid out as in ``CODEBOOK``, where ``when`` holds.
 
     The mapping reads DDI elements of the DDI namespace only; a payload that
     does not declare it gives NULL, so every property takes its fallback.
+    The parses are columns of their own, so that each runs once per row.
     """
+    xml = F.col("xml")
+    read = _declares(xml, DDI_NAMESPACE) if when is None else when & _declares(xml, DDI_NAMESPACE)
     texts = F.from_xml(protect_escaped_lt(xml), _record_schema(False), XML_OPTIONS_PLAIN)["metadata"]["codeBook"]
     attributes = F.from_xml(xml, _record_schema(True), XML_OPTIONS_PLAIN)["metadata"]["codeBook"]
-    # An array of one: the lambda's argument names both parses, so that each runs once.
-    parses = F.array(F.struct(texts.alias("texts"), attributes.alias("attributes")))
-    merged = F.transform(
-        parses, lambda p: F.when(p["texts"].isNotNull(), _merged(CODEBOOK, F.array(p["texts"]), F.array(p["attributes"])))
-    )
-    return F.when(_declares(xml, DDI_NAMESPACE), F.get(merged, 0))
+    df = df.withColumn("_ddi_texts", F.when(read, texts)).withColumn("_ddi_attributes", F.when(read, attributes))
+    merged = F.expr(_merged(CODEBOOK, "array(_ddi_texts)", "array(_ddi_attributes)"))
+    return df.withColumn("_cb", F.when(F.col("_ddi_texts").isNotNull(), merged)).drop("_ddi_texts", "_ddi_attributes")
 
 
 def in_oai_envelope(xml: Column) -> Column:
@@ -513,11 +506,6 @@ def funding(cb: Column, xml: Column) -> Column:
     return F.when((F.size(funders) > 0) | (F.size(grants) > 0), out)
 
 
-def with_codebook(df: DataFrame, xml_col: str = "xml") -> DataFrame:
-    """Add the parsed ``codeBook`` of each record as ``_cb``."""
-    return df.withColumn("_cb", codebook(F.col(xml_col)))
-
-
 def resource_of(cb: Column, xml: Column, header_id: Column, datestamp: Column) -> Column:
     """The resource of a parsed record.
 

@@ -50,8 +50,8 @@ def record_dois(spark: SparkSession, base_dir: str) -> DataFrame:
     xml, prefix = F.col("xml"), F.col("metadata_prefix")
     is_dc = (prefix == dcx.DC_PREFIX) & metadata_root_name(xml).isin(*dcx.DC_ROOTS)
     parsed = (
-        parsed.withColumn("_dc_text", F.when(is_dc, dcx.text_parse(xml)))
-        .withColumn("_cb", F.when(prefix == ddi.DDI_PREFIX, ddi.codebook(xml)))
+        ddi.with_codebook(parsed, prefix == ddi.DDI_PREFIX)
+        .withColumn("_dc_text", F.when(is_dc, dcx.text_parse(xml)))
         .withColumn("_native", F.when(prefix.isin(*DATACITE_PREFIXES), F.from_xml(xml, DATACITE_ID_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]))
     )
     dc_ids = F.transform(

@@ -292,3 +292,31 @@ def repository_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("change") == "deleted").alias("deleted"),
         F.count_if(F.col("change") == "unchanged").alias("unchanged"),
     )
+
+
+def version_history(landed: DataFrame) -> DataFrame:
+    """Versions of each record, from its distinct, valid landings.
+
+    A version is one datestamp instant of a repository's record; of several landings with
+    the same instant the last fetched stands for it. It is valid until the next one.
+    """
+    dated = landed.where(F.col("datestamp_ts").isNotNull())
+    versions = dated.groupBy("endpoint_code", "oai_id", "datestamp_ts").agg(
+        F.max_by(F.struct("is_deleted", "landing_id"), F.struct("fetched_at", "landing_id")).alias("v")
+    )
+    in_time = Window.partitionBy("endpoint_code", "oai_id").orderBy("datestamp_ts")
+    return versions.select(
+        F.col("endpoint_code").alias("repo_code"),
+        "oai_id",
+        F.row_number().over(in_time).cast("bigint").alias("version"),
+        F.col("datestamp_ts").alias("valid_from"),
+        F.lead("datestamp_ts").over(in_time).alias("valid_to"),
+        "v.is_deleted",
+        "v.landing_id",
+    )
+
+
+def record_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every harvested record with the period in which it was valid, deletions included."""
+    landed = Landing(spark, base_dir).oai_records()
+    return version_history(valid_records(landed, columns=["landing_id", "endpoint_code", "fetched_at"]))
