@@ -17,6 +17,7 @@ from metaweave.crosswalks import ddi, render
 from metaweave.functions.identifiers import dc_primary_identifier
 from metaweave.functions.text import normalize_space
 from metaweave.functions.xmltext import XML_OPTIONS_PLAIN, element_text, metadata_root_name
+from metaweave.operators.components import connected_components
 from metaweave.operators.enrich import DATACITE_PREFIXES
 from metaweave.operators.envelope import distinct_landings, parse_envelope
 from metaweave.plans import ddi as ddi_plans
@@ -90,41 +91,26 @@ def cross_repository_doi_duplicates(spark: SparkSession, base_dir: str) -> DataF
     return grouped.where(F.col("n_repositories") > 1)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) of a bipartite node–key graph by min-label propagation.
-
-    Each round takes the smallest label per key, then the smallest label
-    over a node's keys. Both steps are aggregates with partial aggregation,
-    so a key shared by a large share of nodes does not gather its rows in
-    one task. Labels are checkpointed to the shared folder every round,
-    which bounds the lineage; rounds continue until no label changes.
-    """
-    edges = cut_lineage(edges)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    while True:
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        best = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("best"))
-        nxt = labels.join(best, "node", "left").select("node", F.least("label", F.coalesce("best", "label")).alias("label"), (F.col("best") < F.col("label")).alias("changed"))
-        nxt = cut_lineage(nxt)
-        if nxt.where("changed").limit(1).count() == 0:
-            return nxt.select("node", F.col("label").alias("component"))
-        labels = nxt.select("node", "label")
-
-
 def duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records linked by shared DOIs, directly or through chains, grouped into clusters.
 
     One row per record of a cluster with two or more records: cluster_id
     (the smallest member key), repo_code, oai_id, the cluster's size and
-    its number of repositories.
+    its number of repositories. Records and DOIs are the nodes of one graph,
+    known by 64-bit hashes.
     """
-    dois = record_dois(spark, base_dir)
-    edges = dois.select(F.concat_ws("\u0000", "repo_code", "oai_id").alias("node"), F.col("doi").alias("key")).distinct()
-    comp = connected_components(edges)
-    members = comp.select(
-        F.col("component").alias("cluster_id"),
-        F.split_part("node", F.lit("\u0000"), F.lit(1)).alias("repo_code"),
-        F.split_part("node", F.lit("\u0000"), F.lit(2)).alias("oai_id"),
+    records = cut_lineage(
+        record_dois(spark, base_dir).select(
+            F.concat_ws("\u0000", "repo_code", "oai_id").alias("key"), F.xxhash64(F.lit("doi"), "doi").alias("doi_node")
+        )
+    ).withColumn("node", F.xxhash64(F.lit("record"), "key"))
+    component = connected_components(records, "node", "doi_node")
+    nodes = records.select("key", "node").distinct().join(component, "node")
+    smallest = nodes.groupBy("component").agg(F.min("key").alias("cluster_id"))
+    members = nodes.join(smallest, "component").select(
+        "cluster_id",
+        F.split_part("key", F.lit("\u0000"), F.lit(1)).alias("repo_code"),
+        F.split_part("key", F.lit("\u0000"), F.lit(2)).alias("oai_id"),
     )
     sizes = members.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("cluster_size"), F.count_distinct("repo_code").alias("n_repositories")

@@ -8,6 +8,8 @@ checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied to every session the library builds or is handed.
@@ -76,3 +78,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def landed_copy(df: DataFrame) -> DataFrame:
+    """``df`` as a new table below the shared checkpoint folder.
+
+    Like a checkpoint it survives the loss of executors. Unlike one, readers
+    take only the columns they use, and the planner knows its true size, so it
+    can broadcast a small table and leave the other side of a join in place.
+    """
+    path = f"{checkpoint_folder(df.sparkSession)}/landed/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

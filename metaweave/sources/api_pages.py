@@ -22,7 +22,8 @@ REGISTRY_DATASET = (
     "contacts: ARRAY<STRUCT<type: STRING, firstName: STRING, lastName: STRING>>, "
     "endpoints: ARRAY<STRUCT<type: STRING, url: STRING>>, type: STRING>"
 )
-REGISTRY_PAGE = f"STRUCT<offset: BIGINT, limit: BIGINT, endOfRecords: BOOLEAN, count: BIGINT, results: ARRAY<{REGISTRY_DATASET}>>"
+# Elements read as text keep all their fields, known or not.
+REGISTRY_PAGE = "STRUCT<results: ARRAY<STRING>>"
 
 _PERSON = "STRUCT<first_name: STRING, last_name: STRING, author_orcid: STRING, organization: STRING>"
 IMAGESET = "STRUCT<name: STRING, details: STRING, header_format: STRING, data_format: STRING>"
@@ -66,12 +67,18 @@ def _first_copy(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def registry_datasets(pages: DataFrame) -> DataFrame:
-    """(run_id, endpoint_code, dataset_key, ds) per run and dataset of registry result pages."""
-    page = F.from_json(without_control_characters(F.col("body")), REGISTRY_PAGE, JSON_OPTIONS)
+    """(run_id, endpoint_code, dataset_key, ds, document) per run and dataset of registry result pages.
+
+    ``ds`` holds the fields that are converted, ``document`` the whole dataset as
+    fetched. Callers that do not use the document do not shuffle it.
+    """
     ex = ok_pages(pages, REGISTRY).select(
-        "run_id", "endpoint_code", "page_id", F.explode(page["results"]).alias("ds")
-    ).withColumn("dataset_key", F.col("ds.key"))
-    return _first_copy(ex, ["run_id", "endpoint_code", "dataset_key"], "ds")
+        "run_id", "endpoint_code", "page_id", F.explode(F.from_json("body", REGISTRY_PAGE, JSON_OPTIONS)["results"]).alias("document")
+    )
+    ex = ex.withColumn("ds", F.from_json(without_control_characters(F.col("document")), REGISTRY_DATASET, JSON_OPTIONS))
+    return ex.groupBy("run_id", "endpoint_code", F.col("ds.key").alias("dataset_key")).agg(
+        F.min_by("ds", "page_id").alias("ds"), F.min_by("document", "page_id").alias("document")
+    )
 
 
 def archive_urls(endpoints: Column) -> Column:

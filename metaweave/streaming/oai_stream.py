@@ -23,6 +23,10 @@ BatchFn = Callable[[DataFrame], DataFrame]
 STREAM_LAYOUT = "v5"
 
 
+# Landed files read in one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
 def stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
     """Shared folder of one stream job: its checkpoint and its sink."""
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -35,12 +39,10 @@ def stream_pattern(path: str) -> str:
     return os.path.join(head, f"[{name[0]}]{name[1:]}")
 
 
-def landed_records(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def landed_records(spark: SparkSession, base_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``oai_records`` as a stream, in landing (file) order."""
     path = table_path(base_dir, "oai_records")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(stream_pattern(path))
 
 
@@ -51,26 +53,30 @@ def run_to_sink(
     empty: DataFrame,
     output_mode: str = "append",
     side: dict[str, BatchFn] | None = None,
+    prepare: BatchFn = lambda batch: batch,
 ) -> DataFrame:
     """Run ``stream`` until its available input is processed; return the sink as a table.
 
     ``process`` turns one micro-batch into sink rows. ``side`` names further
     sinks, each fed by its own function of the same micro-batch and written
-    beside the main one (``<folder>/<name>``). ``empty`` is the stream's
+    beside the main one (``<folder>/<name>``). All of them get what ``prepare``
+    makes of the micro-batch. ``empty`` is the stream's
     input with no rows, used to lay out the sinks' schemas before the first
     batch. Every sink is partitioned by ``batch_id`` and a batch overwrites
-    only its own partition. With side sinks the micro-batch is persisted
-    while it is written and released afterwards.
+    only its own partition. With side sinks the prepared micro-batch is
+    persisted while it is written, so it is prepared once; should an executor
+    be lost, its part is prepared again.
     """
     spark = stream.sparkSession
     outputs = {"sink": process, **(side or {})}
     schemas = {}
     for name, fn in outputs.items():
-        rows = fn(empty).withColumn("batch_id", F.lit(0).cast("bigint"))
+        rows = fn(prepare(empty)).withColumn("batch_id", F.lit(0).cast("bigint"))
         rows.write.mode("append").partitionBy("batch_id").parquet(os.path.join(folder, name))
         schemas[name] = rows.schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch)
         if len(outputs) > 1:
             batch = batch.persist()
         try:
@@ -106,10 +112,9 @@ def _outcomes(batch: DataFrame, land: Landing, keep_xml: bool) -> DataFrame:
     return routing.landing_outcomes(batch, land.endpoints(), land.lookup_responses(), keep_xml=keep_xml)
 
 
-def stream_events(batch: DataFrame, land: Landing) -> DataFrame:
-    """Events of one micro-batch: well-formed, identified, not skipped; tombstones carried."""
-    out = _outcomes(batch, land, keep_xml=True)
-    kept = out.where(F.col("well_formed") & F.col("oai_id").isNotNull() & ~F.col("skipped"))
+def stream_events(outcomes: DataFrame) -> DataFrame:
+    """Events of one routed micro-batch: well-formed, identified, not skipped; tombstones carried."""
+    kept = outcomes.where(F.col("well_formed") & F.col("oai_id").isNotNull() & ~F.col("skipped"))
     return ev.oai_events(kept).select(*ev.HARVEST_COLUMNS, "landing_id")
 
 
@@ -121,9 +126,13 @@ def incremental_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     land = Landing(spark, base_dir)
     folder = stream_folder(spark, base_dir, "events")
-    rejects = {"rejects": lambda b: routing.quarantine(_outcomes(b, land, False))}
     sink = run_to_sink(
-        _distinct_stream(spark, base_dir), folder, lambda b: stream_events(b, land), _empty(spark, base_dir), side=rejects
+        _distinct_stream(spark, base_dir),
+        folder,
+        stream_events,
+        _empty(spark, base_dir),
+        side={"rejects": routing.quarantine},
+        prepare=lambda batch: _outcomes(batch, land, keep_xml=True),
     )
     return sink.select(*ev.HARVEST_COLUMNS)
 

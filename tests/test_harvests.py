@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import shutil
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
-from metaweave.plans import harvest, identity, oai_records, runs
+from metaweave.plans import harvest, identity, lookups, oai_records, runs
 
 
 def test_full_harvest_drops_tombstones_and_rejects(spark, small_dir):
@@ -96,3 +99,153 @@ def test_doi_resolution_on_made_up_rows(spark):
     }
     distinct_ids = res.where("oai_id is not null").select("run_id", "oai_id").distinct().count()
     assert distinct_ids == 1
+
+
+def test_side_documents_keep_every_field(spark, odd_dir):
+    def table(name, columns, where="true"):
+        return spark.read.parquet(f"{odd_dir}/{name}.parquet").where(where).select(*columns).distinct().collect()
+
+    answers = {}
+    for r in sorted(table("lookup_responses", ["kind", "lookup_key", "key_extra", "body", "fetched_at", "lookup_id"], "http_status = 200"), key=lambda r: (r["fetched_at"], r["lookup_id"])):
+        answers[r["kind"], r["lookup_key"], r["key_extra"] if r["kind"] == "empiar_listing" else None] = r["body"]
+    datasets = {}
+    for page in sorted(table("api_pages", ["run_id", "page_id", "body"], "http_status = 200 and endpoint_code = 'TAXA'"), key=lambda r: -r["page_id"]):
+        for ds in json.loads(page["body"])["results"]:
+            datasets[page["run_id"], ds.get("doi")] = ds
+    got = harvest.source_side_documents(spark, odd_dir).collect()
+    assert {r["repo_code"] for r in got} == {"FINBIF", "EMPX"}
+    for r in got:
+        document = json.loads(r["additional_metadata"] or "null")
+        if r["repo_code"] == "FINBIF":
+            assert document["dataset"] == datasets[r["harvest_run_id"], r["record_identifier"]]
+            assert document["additional"] == json.loads(answers["finbif_collection", document["id"], None])
+            continue
+        key = r["record_identifier"]
+        body = answers.get(("empiar_imagesets", key, None))
+        expected = json.loads(body).get(key, {}).get("imagesets") if body else None
+        for pos, one in enumerate(expected or []):
+            listing = json.loads(answers.get(("empiar_listing", key, str(pos))) or "[]")
+            if listing and listing[0].get("size") is not None:
+                one["byte_size"] = int(listing[0]["size"])
+        assert document == expected
+
+
+@pytest.fixture(scope="module")
+def due_runs(spark, small_dir, tmp_path_factory):
+    """Landing tables with made-up open runs for every source, and made-up landings for the id run."""
+    folder = tmp_path_factory.mktemp("landing")
+    for name in ("endpoints", "media_types", "api_pages", "taxon_occurrences"):
+        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+
+    def extend(name, rows, change=lambda df: df):
+        table = change(spark.read.parquet(f"{small_dir}/{name}.parquet"))
+        whole = [{c: r.get(c) for c in table.columns} for r in rows]
+        extra = spark.createDataFrame([tuple(r.values()) for r in whole], table.schema)
+        table.unionByName(extra).write.parquet(f"{folder}/{name}.parquet")
+
+    stamp = spark.sql("select timestamp '2040-01-01 00:00:00' t").first()["t"]
+    new_run = {"harvest_url": "https://repo.example.org/oai", "status": "open", "started_at": stamp, "until_date": stamp}
+    newest = F.col("run_id").isin(
+        [r[0] for r in spark.read.parquet(f"{small_dir}/harvest_runs.parquet").where("endpoint_code in ('TAXA', 'EMPX', 'SIMDB')").groupBy("endpoint_code").agg(F.max("run_id")).select("max(run_id)").collect()]
+    )
+    extend(
+        "harvest_runs",
+        [
+            new_run | {"run_id": 9001, "endpoint_code": "GAIA", "id_list": ["10.1/a", "10.1/a", "10.1/b", "10.1/c"]},
+            new_run | {"run_id": 9002, "endpoint_code": "NOWHERE"},
+        ],
+        lambda df: df.withColumn("status", F.when(newest, "open").otherwise(F.col("status"))),
+    )
+    redirect = {"kind": "doi_redirect", "lookup_endpoint": "https://doi.org", "http_status": 200, "fetched_at": stamp}
+    extend(
+        "lookup_responses",
+        [
+            redirect | {"lookup_id": 9001, "lookup_key": "10.1/a", "final_url": "https://repo.example.org/records/7/"},
+            redirect | {"lookup_id": 9002, "lookup_key": "10.1/b", "final_url": "https://repo.example.org/records/8"},
+        ],
+    )
+
+    def record(datestamp, end="</record>"):
+        head = f"<header><identifier>oai:repo.example.org:7</identifier><datestamp>{datestamp}</datestamp><setSpec>a</setSpec></header>"
+        return f'<record xmlns="http://www.openarchives.org/OAI/2.0/">{head}<metadata><x/></metadata>{end}'
+
+    landing = {"endpoint_code": "GAIA", "run_id": 1, "metadata_prefix": "oai_datacite", "page_no": 1, "fetched_at": stamp}
+    extend(
+        "oai_records",
+        [
+            landing | {"landing_id": 900001, "xml": record("2030-01-01")},
+            landing | {"landing_id": 900002, "xml": record("2030-01-02")},
+            landing | {"landing_id": 900003, "xml": record("2030-01-03", end="")},
+        ],
+    )
+    return str(folder)
+
+
+def test_id_run_takes_the_newest_readable_landing(spark, due_runs):
+    (event,) = harvest.oai_id_harvest(spark, due_runs).collect()
+    assert (event["record_identifier"], event["harvest_run_id"], event["datestamp"]) == ("7", 9001, "2030-01-02")
+    scan = {r["doi"]: (r["oai_id"], r["found"], r["landing_id"]) for r in lookups.oai_scan_ids(spark, due_runs).where("run_id = 9001").collect()}
+    assert scan == {
+        "10.1/a": ("oai:repo.example.org:7", True, 900002),
+        "10.1/b": ("oai:repo.example.org:8", False, None),
+        "10.1/c": (None, False, None),
+    }
+
+
+def test_execution_harvests_what_is_due(spark, due_runs):
+    events, closed = harvest.execute(spark, due_runs)
+    per_source = {
+        "records": harvest.oai_incremental_harvest(spark, due_runs),
+        "ids": harvest.oai_id_harvest(spark, due_runs),
+        "registry": harvest.finbif_harvest(spark, due_runs),
+        "microscopy": harvest.empiar_harvest(spark, due_runs),
+        "simulations": harvest.mdposit_harvest(spark, due_runs),
+    }
+    land = harvest.Landing(spark, due_runs)
+    due = harvest.open_runs(land).where("due").select("run_id", "kind").collect()
+    assert {r["kind"] for r in due} == {*per_source, None}
+    columns = ["harvest_run_id", "record_identifier", "datestamp", "is_deleted"]
+    expected = []
+    for kind, found in per_source.items():
+        ids = [r["run_id"] for r in due if r["kind"] == kind]
+        expected += [tuple(r) for r in found.where(F.col("harvest_run_id").isin(ids)).select(*columns).collect()]
+    assert sorted(tuple(r) for r in events.select(*columns).collect()) == sorted(expected)
+    assert {r["harvest_run_id"] for r in events.select("harvest_run_id").distinct().collect()} >= {9001}
+
+    success = {r["run_id"]: r["success"] for r in closed.collect()}
+    assert len(success) == land.harvest_runs().where("status = 'open'").count()
+    assert success[9001] is True and success[9002] is False
+    failed = {r["harvest_run_id"] for r in oai_records.run_summary(spark, due_runs).where("failed > 0").collect()}
+    for r in due:
+        if r["kind"] == "records":
+            assert success[r["run_id"]] is (r["run_id"] not in failed)
+    stale = set(success) - {r["run_id"] for r in due}
+    assert stale and not any(success[i] for i in stale)
+
+
+def test_a_crashing_run_fails_alone(spark, due_runs, monkeypatch):
+    def crash(land, runs):
+        return harvest.oai_result(land, runs.where(F.when(F.col("endpoint_code") == "ARCA", F.raise_error(F.lit("broken"))).otherwise(True)))
+
+    monkeypatch.setitem(harvest.HARVESTS, "records", crash)
+    closed = {r["endpoint_code"]: r["success"] for r in harvest.execute(spark, due_runs)[1].where("run_id != 9001").orderBy("started_at").collect()}
+    assert closed["ARCA"] is False
+    assert any(closed[e] for e in closed if e != "ARCA")
+
+
+def test_unreadable_dates_and_wrong_counts_are_reported(spark, due_runs, tmp_path):
+    # Made-up pages: one dataset without a date of modification, and one project fewer than announced.
+    for name in ("endpoints", "media_types", "taxon_occurrences"):
+        shutil.copy(f"{due_runs}/{name}.parquet", tmp_path)
+    for name in ("lookup_responses", "harvest_runs"):
+        shutil.copytree(f"{due_runs}/{name}.parquet", tmp_path / f"{name}.parquet")
+    pages = spark.read.parquet(f"{due_runs}/api_pages.parquet").where("http_status = 200 and endpoint_code in ('TAXA', 'SIMDB')")
+    pages = pages.withColumn("body", F.regexp_replace("body", r'"modified": ?"[^"]*"', '"modified": null'))
+    pages = pages.withColumn("body", F.regexp_replace("body", r'"(projectsCount|filteredCount)": ?\d+', '"$1": 1000000'))
+    pages.write.parquet(str(tmp_path / "api_pages.parquet"))
+    land = harvest.Landing(spark, str(tmp_path))
+    registry = harvest.registry_result(land)
+    assert registry.events.count() == 0
+    assert registry.rejects.where("reason = 'missing modified'").count() > 0
+    simulations = harvest.simulation_result(land).summary.join(pages.select(F.col("run_id").alias("harvest_run_id")).distinct(), "harvest_run_id")
+    assert simulations.count() > 0 and simulations.where("success").count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from metaweave.operators.components import connected_components
 from metaweave.plans import identity
 
 
@@ -30,11 +31,11 @@ def union_find(edges):
 
 
 def test_components_of_a_made_up_chain(spark):
-    # Made-up graph: a-b-c are chained through two keys, d stands alone, e and f share one key.
-    edges = [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("d", "k3"), ("e", "k4"), ("f", "k4")]
-    df = spark.createDataFrame(edges, "node string, key string")
-    got = {r["node"]: r["component"] for r in identity.connected_components(df).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "e"}
+    # Made-up graph: a long chain, a pair joined twice, and a node joined to itself.
+    edges = [(i, i + 1) for i in range(100, 400)] + [(7, 5), (5, 7), (9, 9)]
+    df = spark.createDataFrame(edges, "a long, b long")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == {i: 100 for i in range(100, 401)} | {5: 5, 7: 5}
 
 
 def test_duplicate_clusters_match_union_find(spark, odd_dir):
