@@ -3,13 +3,17 @@
 The model reads a text word by word. Its state, a gated recurrent unit, is carried
 over the whole document. The output is factored: first a class is drawn, then a
 word of that class. The most frequent words are dealt to classes; all other words form one
-more class, within which words have their smoothed share in the corpus. Word counts
-cover all training documents; the network itself is trained on a bounded sample by
-truncated backpropagation.
+more class, within which words have their smoothed share in the corpus. How many words
+count as frequent grows with the corpus.
+
+The network is trained by truncated backpropagation. A sample gives it a start on the
+driver; then it reads all training documents in a few rounds. In a round each task
+goes on from the same weights with its own documents, and the changes are averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,14 +25,20 @@ from pyspark.sql import functions as F
 from metaweave.llm import textbytes
 from metaweave.session import cut_lineage
 
-#: Classes of frequent words, and words in each.
-CLASSES = 64
-CLASS_WORDS = 64
+#: Fewest classes of frequent words, and fewest words in each. Both are ``GROWTH`` times the sixth root of the corpus's
+#: tokens if that is more: tasks send each other changes of all weights, which would outgrow the texts if words grew faster.
+LEAST_SIDE = 64
+GROWTH = 4
 HIDDEN = 24
 #: Steps in a window: as far as gradients reach, and as many states as are kept at once when scoring.
 WINDOW = 16
 #: Documents scored side by side.
 SIDE_BY_SIDE = 2048
+#: Rounds in which the training documents are read; each is read in one of them.
+ROUNDS = 3
+#: Stretches of text that a training task reads side by side, and tokens it reads at once.
+STREAMS = 512
+READ_TOKENS = 1 << 19
 #: Added to each count, so that words outside the training documents have a probability.
 SMOOTHING = 0.1
 #: Stands for the end of a document, which counts as a word.
@@ -37,10 +47,17 @@ END = np.uint64(1)
 
 @dataclass
 class RecurrentModel:
-    #: Sorted hashes of the frequent words, and the output (class * CLASS_WORDS + place) of each.
+    #: Sorted hashes of the frequent words, and the output (class * words of a class + place) of each.
     known: np.ndarray
     output: np.ndarray
     weights: dict[str, np.ndarray]
+    #: Sums of squared slopes, by which steps get smaller.
+    squares: dict[str, np.ndarray]
+
+    @property
+    def others(self) -> int:
+        """The output of words that are not frequent, one past the last."""
+        return len(self.weights["input"]) - 2
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -70,18 +87,20 @@ def score_documents(documents: DataFrame, training: DataFrame, sample_texts: int
     occur in training), ``train_tokens``, ``base_score`` (log10 probability by
     smoothed word counts alone) and ``score`` (that of the model). Rows that share an
     id, null included, are scored as texts of one document. Null and empty texts are an
-    end alone. All words of ``training`` are counted; about ``sample_texts`` of its
-    texts, of at most ``max_chars`` characters, train the network on the driver.
+    end alone. The network learns from all of ``training``; about ``sample_texts`` of its
+    texts, of at most ``max_chars`` characters, give it a start on the driver.
     """
     counts = cut_lineage(word_counts(training))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(CLASSES * CLASS_WORDS).collect()
+    side = max(LEAST_SIDE, math.ceil(GROWTH * total ** (1 / 6)))
+    top = most_frequent(counts, side * side)
     words = np.array([r["word"] for r in top], np.int64).view(np.uint64)
     often = np.array([r["count"] for r in top], np.float64)
     rest = (total - int(often.sum()), distinct - len(top))
     share = min(1.0, 1.25 * sample_texts / max(training.count(), 1))
     drawn = training.where((F.length("text") <= max_chars) & (F.pmod(F.xxhash64("doc_id", F.lit("lm")), F.lit(1 << 24)) < share * (1 << 24)))
-    model = train([r[0] for r in sorted(drawn.select("text").collect())], words, often, rest[0])
+    texts = [r[0] for r in drawn.where("text is not null").select("text").collect()]
+    model = read_all(start(sorted(texts), words, often, rest[0], side), training)
     log_all = np.log10(total + SMOOTHING * (distinct + 1))
     log_rest = np.log10(rest[0] + SMOOTHING * (rest[1] + 1))
     order = np.argsort(words)
@@ -94,8 +113,8 @@ def score_documents(documents: DataFrame, training: DataFrame, sample_texts: int
             outputs = [_outputs(model, t) for t, _ in found]
             outputs = np.concatenate([*outputs, np.zeros(0, int)])
             text = np.repeat(np.arange(len(size)), size)
-            frequent = outputs < CLASSES * CLASS_WORDS
-            place = np.zeros(CLASSES * CLASS_WORDS + 1)
+            frequent = outputs < model.others
+            place = np.zeros(model.others + 1)
             place[model.output] = base
             sums = np.bincount(text, place[outputs], len(size)) if len(size) else np.zeros(0)
             known = np.bincount(text[frequent], minlength=len(size)) if len(size) else size
@@ -109,7 +128,7 @@ def score_documents(documents: DataFrame, training: DataFrame, sample_texts: int
             at = 0
             for found, size in tokens(batch.column(1)):
                 text = np.repeat(np.arange(len(size)), size) + at
-                other = _outputs(model, found) == CLASSES * CLASS_WORDS
+                other = _outputs(model, found) == model.others
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[other])), pa.array(found[other].view(np.int64))], ["doc_id", "word"])
                 at += len(size)
 
@@ -134,15 +153,29 @@ def score_documents(documents: DataFrame, training: DataFrame, sample_texts: int
     )
 
 
-def train(texts: list[str], words: np.ndarray, often: np.ndarray, rest: int, streams: int = 64, epochs: int = 2, rate: float = 0.01) -> RecurrentModel:
-    """A model of the given frequent words, with their counts and that of all other words together."""
+def most_frequent(counts: DataFrame, most: int) -> list:
+    """Up to ``most`` rows with the highest counts, in that order; of equal counts at the end, a part chosen by hash."""
+    sizes = sorted(counts.groupBy("count").agg(F.count("*").alias("words")).collect(), reverse=True)
+    above, least, share = 0, 0, 1.0
+    for count, found in sizes:
+        if above + found > most:
+            least, share = count, (most - above) / found
+            break
+        above += found
+    drawn = F.pmod("word", F.lit(1 << 24)) < share * (1 << 24)
+    rows = counts.where((F.col("count") > least) | ((F.col("count") == least) & drawn)).select("word", "count").collect()
+    return sorted(rows, key=lambda r: (-r["count"], r["word"]))[:most]
+
+
+def start(texts: list[str], words: np.ndarray, often: np.ndarray, rest: int, side: int = LEAST_SIDE, epochs: int = 2) -> RecurrentModel:
+    """A model of the given frequent words, with their counts and that of all other words together, that has read some texts."""
     random = np.random.default_rng(7)
-    n, width = CLASSES * CLASS_WORDS, 3 * HIDDEN
+    n, width = side * side, 3 * HIDDEN
     order = np.argsort(words)
     output = np.arange(len(words))[order]
     counts = np.zeros(n)
     counts[: len(often)] = often
-    counts = counts.reshape(CLASSES, CLASS_WORDS) + 1e-3
+    counts = counts.reshape(side, side) + 1e-3
 
     def small(*shape: int) -> np.ndarray:
         return random.normal(0, 0.1, shape).astype(np.float32)
@@ -150,42 +183,111 @@ def train(texts: list[str], words: np.ndarray, often: np.ndarray, rest: int, str
     weights = {
         "input": small(n + 2, width),
         "gates": small(HIDDEN, width),
-        "class": small(HIDDEN, CLASSES + 1) * 0,
+        "class": small(HIDDEN, side + 1) * 0,
         "class_bias": np.log(np.append(counts.sum(1), rest + 1.0) / (counts.sum() + rest + 1)).astype(np.float32),
-        "word": small(CLASSES, HIDDEN, CLASS_WORDS) * 0,
+        "word": small(side, HIDDEN, side) * 0,
         "word_bias": np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32),
     }
-    model = RecurrentModel(words[order], output, weights)
+    model = RecurrentModel(words[order], output, weights, {k: np.zeros_like(v) for k, v in weights.items()})
     found = [_outputs(model, t) for t, _ in tokens(pa.array(texts, pa.string()))]
-    stream = np.concatenate([*found, np.zeros(0, int)])
-    streams = min(streams, len(stream) // (WINDOW + 1))
-    if streams == 0:
-        return model
-    stream = stream[: len(stream) // streams * streams].reshape(streams, -1).T
-    end = _outputs(model, np.array([END]))[0]
-    before = np.vstack([np.full((1, streams), n + 1), np.where(stream == end, n + 1, stream)[:-1]])
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
-    steps, done = epochs * (len(stream) // WINDOW), 0
-    for _ in range(epochs):
-        state = np.zeros((streams, HIDDEN), np.float32)
-        for at in range(0, len(stream) - WINDOW + 1, WINDOW):
-            state, slopes = _gradients(weights, before[at : at + WINDOW], stream[at : at + WINDOW], state)
-            done += 1
-            step = rate * (1 - done / (steps + 1)) * np.sqrt(1 - 0.999**done) / (1 - 0.9**done)
-            for name, slope in slopes.items():
-                first, second = moments[name]
-                first += 0.1 * (slope - first)
-                second += 0.001 * (slope**2 - second)
-                weights[name] -= step * first / (np.sqrt(second) + 1e-8)
+    for _ in range(epochs if found else 0):
+        _read(model, np.concatenate(found), 64)
     return model
 
 
+def read_all(model: RecurrentModel, training: DataFrame) -> RecurrentModel:
+    """The model after reading every text of ``training`` once, in Spark tasks.
+
+    A weight's change is the mean of its changes in all tasks, by how often each task
+    used it. So a word that few tasks saw learns as much as others.
+    """
+    # Tasks merge changes before the driver gets them.
+    merging = math.isqrt(int(training.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    for number in range(ROUNDS):
+        part = training.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(ROUNDS)) == number).select("text")
+        changes = part.mapInArrow(_changes(model), _CHANGES).repartition(merging).mapInArrow(_merged, _CHANGES)
+        weights = dict(model.weights)
+        for name, (_, change) in _means(changes.toArrow().to_batches()).items():
+            weights[name] = weights[name] + change.reshape(weights[name].shape)
+        model = RecurrentModel(model.known, model.output, weights, model.squares)
+    return model
+
+
+#: Of each kind of weights: how often each row was used (32-bit floats), and its change (16-bit floats).
+_CHANGES = "name string, used binary, change binary"
+
+
+def _changes(model: RecurrentModel):
+    """A function that reads the texts of a task and gives the changes they make."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = RecurrentModel(model.known, model.output, *({k: v.copy() for k, v in x.items()} for x in (model.weights, model.squares)))
+        used = {k: np.zeros(len(v), np.float32) for k, v in own.weights.items()}
+        waiting, size = [], 0
+        for batch in batches:
+            for found, _ in tokens(batch.column(0)):
+                waiting.append(_outputs(own, found))
+                size += len(found)
+                if size >= READ_TOKENS:
+                    _read(own, np.concatenate(waiting), STREAMS, used)
+                    waiting, size = [], 0
+        if waiting:
+            _read(own, np.concatenate(waiting), STREAMS, used)
+        if used["gates"].any():
+            yield _packed({k: (n, own.weights[k] - model.weights[k]) for k, n in used.items()})
+
+    return read
+
+
+def _packed(changes: dict[str, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    used = [n.astype(np.float32).tobytes() for n, _ in changes.values()]
+    change = [x.astype(np.float16).tobytes() for _, x in changes.values()]
+    return pa.RecordBatch.from_arrays([pa.array(list(changes)), pa.array(used, pa.binary()), pa.array(change, pa.binary())], ["name", "used", "change"])
+
+
+def _means(batches: Iterator[pa.RecordBatch]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Uses of each row in all batches, and its mean change by uses."""
+    sums = {}
+    for batch in batches:
+        for name, used, change in zip(*batch.columns, strict=True):
+            used = np.frombuffer(used.as_buffer(), np.float32)
+            change = np.frombuffer(change.as_buffer(), np.float16).reshape(len(used), -1) * used[:, None]
+            before = sums.get(name.as_py(), (0, 0))
+            sums[name.as_py()] = before[0] + used, before[1] + change
+    return {name: (used, change / np.maximum(used, 1)[:, None]) for name, (used, change) in sums.items()}
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if means := _means(batches):
+        yield _packed(means)
+
+
+def _read(model: RecurrentModel, stream: np.ndarray, streams: int, used: dict[str, np.ndarray] | None = None, rate: float = 0.1) -> None:
+    """Learn from a run of outputs, cut into stretches that are read side by side; ``used`` counts how often each row of weights was."""
+    streams = max(1, min(streams, len(stream) // (16 * WINDOW)))
+    length = -(-len(stream) // (streams * WINDOW)) * WINDOW
+    # The last stretch is filled up from the beginning, so that no token is left out.
+    end = _outputs(model, np.array([END]))[0]
+    before = np.where(stream == end, model.others + 1, stream)
+    before = np.resize(np.append(model.others + 1, before[:-1]), streams * length).reshape(streams, length).T
+    after = np.resize(stream, streams * length).reshape(streams, length).T
+    state = np.zeros((streams, HIDDEN), np.float32)
+    for at in range(0, length, WINDOW):
+        state, slopes = _gradients(model.weights, before[at : at + WINDOW], after[at : at + WINDOW], state)
+        for name, (rows, times, slope) in slopes.items():
+            squares = model.squares[name][rows] + slope**2
+            model.squares[name][rows] = squares
+            model.weights[name][rows] -= rate * slope / (np.sqrt(squares) + 1e-8)
+            if used is not None:
+                used[name][rows] += times
+
+
 def _outputs(model: RecurrentModel, hashes: np.ndarray) -> np.ndarray:
-    """The output of each word; one past the last for words that are not frequent."""
+    """The output of each word."""
     if len(model.known) == 0:
-        return np.full(len(hashes), CLASSES * CLASS_WORDS)
+        return np.full(len(hashes), model.others)
     at = np.minimum(np.searchsorted(model.known, hashes), len(model.known) - 1)
-    return np.where(model.known[at] == hashes, model.output[at], CLASSES * CLASS_WORDS)
+    return np.where(model.known[at] == hashes, model.output[at], model.others)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -205,18 +307,28 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
-def _by_class(outputs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
+
+
+def _by_class(outputs: np.ndarray, side: int) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of the words of each class of frequent words."""
-    group = outputs // CLASS_WORDS
+    group = outputs // side
     order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+    edges = np.searchsorted(group[order], np.arange(side + 1))
     for c in np.flatnonzero(np.diff(edges)):
         yield c, order[edges[c] : edges[c + 1]]
 
 
 def _gradients(weights: dict, before: np.ndarray, after: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
-    """The state after a window of several streams, and the slopes of the mean loss; before a document it is zero."""
-    start = len(weights["input"]) - 1
+    """The state after a window of several streams, and the slopes of the mean loss; before a document it is zero.
+
+    Slopes are given for the rows of weights that the window used, after those rows and how often each was.
+    """
+    start, side = len(weights["input"]) - 1, len(weights["word"])
     kept, states = [], []
     for word in before:
         state = state * (word != start)[:, None]
@@ -224,30 +336,40 @@ def _gradients(weights: dict, before: np.ndarray, after: np.ndarray, state: np.n
         kept.append((old, *gates))
         states.append(state)
     flat, target = np.concatenate(states), after.ravel()
-    slopes = {name: np.zeros_like(value) for name, value in weights.items()}
-    error = np.exp(_log_softmax(flat @ weights["class"] + weights["class_bias"]))
-    error[np.arange(len(target)), target // CLASS_WORDS] -= 1
+    error = _softmax(flat @ weights["class"] + weights["class_bias"])
+    error[np.arange(len(target)), target // side] -= 1
     error /= len(target)
-    slopes["class"], slopes["class_bias"] = flat.T @ error, error.sum(0)
+    everything = slice(None), len(target)
+    slopes = {"class": (*everything, flat.T @ error), "class_bias": (*everything, error.sum(0))}
     back = error @ weights["class"].T
-    for c, rows in _by_class(target):
-        error = np.exp(_log_softmax(flat[rows] @ weights["word"][c] + weights["word_bias"][c]))
-        error[np.arange(len(rows)), target[rows] % CLASS_WORDS] -= 1
+    classes, times, on_word, on_bias = [], [], [], []
+    for c, rows in _by_class(target, side):
+        error = _softmax(flat[rows] @ weights["word"][c] + weights["word_bias"][c])
+        error[np.arange(len(rows)), target[rows] % side] -= 1
         error /= len(target)
-        slopes["word"][c], slopes["word_bias"][c] = flat[rows].T @ error, error.sum(0)
+        classes.append(c)
+        times.append(len(rows))
+        on_word.append(flat[rows].T @ error)
+        on_bias.append(error.sum(0))
         back[rows] += error @ weights["word"][c].T
+    if classes:
+        slopes |= {"word": (classes, times, np.stack(on_word)), "word_bias": (classes, times, np.stack(on_bias))}
     back = back.reshape(len(before), -1, HIDDEN)
-    later = np.zeros_like(state)
+    later, on_gates, on_input = np.zeros_like(state), np.zeros_like(weights["gates"]), []
     for i in range(len(before) - 1, -1, -1):
         old, update, reset, new, own = kept[i]
         later = later + back[i]
         on_new = later * update * (1 - new**2)
         on_update = later * (new - old) * update * (1 - update)
         on_reset = on_new * own * reset * (1 - reset)
-        np.add.at(slopes["input"], before[i], np.hstack([on_update, on_reset, on_new]))
+        on_input.append(np.hstack([on_update, on_reset, on_new]))
         given = np.hstack([on_update, on_reset, on_new * reset])
-        slopes["gates"] += old.T @ given
+        on_gates += old.T @ given
         later = (later * (1 - update) + given @ weights["gates"].T) * (before[i] != start)[:, None]
+    read = before[::-1].ravel()
+    order = np.argsort(read, kind="stable")
+    words, first, times = np.unique(read[order], return_index=True, return_counts=True)
+    slopes |= {"gates": (*everything, on_gates), "input": (words, times, np.add.reduceat(np.concatenate(on_input)[order], first))}
     return state, slopes
 
 
@@ -275,10 +397,11 @@ def _log10(model: RecurrentModel, outputs: np.ndarray, size: np.ndarray) -> np.n
 
 
 def _add_window(weights: dict, states: np.ndarray, targets: np.ndarray, texts: np.ndarray, total: np.ndarray) -> None:
-    chance = _log_softmax(states @ weights["class"] + weights["class_bias"])[np.arange(len(targets)), targets // CLASS_WORDS]
-    frequent = np.flatnonzero(targets < CLASSES * CLASS_WORDS)
-    for c, rows in _by_class(targets[frequent]):
+    side = len(weights["word"])
+    chance = _log_softmax(states @ weights["class"] + weights["class_bias"])[np.arange(len(targets)), targets // side]
+    frequent = np.flatnonzero(targets < side * side)
+    for c, rows in _by_class(targets[frequent], side):
         rows = frequent[rows]
         within = _log_softmax(states[rows] @ weights["word"][c] + weights["word_bias"][c])
-        chance[rows] += within[np.arange(len(rows)), targets[rows] % CLASS_WORDS]
+        chance[rows] += within[np.arange(len(rows)), targets[rows] % side]
     total += np.bincount(texts, chance, len(total))
