@@ -36,7 +36,8 @@ def find_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_
     """``doc_id``, ``licenses`` (sorted, each once), ``whole`` (the document is nothing but a licence) and ``n_notices``.
 
     There is one row for each id. Rows that share an id, null included, are reported
-    as one document. Null and empty texts have no licence.
+    as one document. Null and empty texts have no licence. Of a text that is nothing but
+    a licence, the notices it gives as examples do not count.
     """
     text = F.coalesce("text", F.lit(""))
     # Every licence speaks of licensing, permission or redistribution, so the parts of other texts need no digest.
@@ -45,14 +46,16 @@ def find_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_
     lines = F.transform(F.split(text, r"\n"), lambda x: F.struct(F.lit(2).alias("unit"), x.alias("part")))
     whole = F.array(F.struct(F.lit(0).alias("unit"), text.alias("part")))
     nothing = F.array(F.struct(F.lit(0).alias("unit"), F.lit("").alias("part")))
-    parts = documents.select(F.col(id_column).alias("doc_id"), F.explode(F.when(speaks, F.concat(whole, paragraphs, lines)).otherwise(nothing)).alias("x"))
-    digests = parts.select("doc_id", "x.unit", F.when(F.col("x.part") != "", F.sha2(canonical(F.col("x.part")), 256)).alias("digest"))
+    parts = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64("text").alias("of"), F.explode(F.when(speaks, F.concat(whole, paragraphs, lines)).otherwise(nothing)).alias("x"))
+    digests = parts.select("doc_id", "of", "x.unit", F.when(F.col("x.part") != "", F.sha2(canonical(F.col("x.part")), 256)).alias("digest"))
+    found = F.collect_set(F.when(F.col("license").isNotNull(), F.struct("of", (F.col("unit") == 0).alias("whole"), "license")))
+    own = F.filter("found", lambda x: x["whole"] | ~F.exists("found", lambda y: y["whole"] & (y["of"] == x["of"])))
     return (
         digests.join(known, "digest", "left")
         .groupBy("doc_id")
         .agg(
-            F.array_sort(F.collect_set("license")).alias("licenses"),
-            F.max(F.coalesce((F.col("unit") == 0) & F.col("license").isNotNull(), F.lit(False))).alias("whole"),
+            found.alias("found"),
             F.count(F.when(F.col("unit") == 2, F.col("license"))).alias("n_notices"),
         )
+        .select("doc_id", F.array_sort(F.array_distinct(F.transform(own, lambda x: x["license"]))).alias("licenses"), F.exists("found", lambda x: x["whole"]).alias("whole"), "n_notices")
     )
