@@ -9,6 +9,8 @@ sorted, and a larger budget takes all that a smaller one takes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,6 +97,7 @@ def thresholds(documents: DataFrame, budgets: DataFrame) -> DataFrame:
     """
     prefix, shift_before = F.lit(0).cast("long"), 63
     open_ones = budgets.select("source", "budget", prefix.alias("prefix"), F.lit(0).cast("long").alias("before"))
+    whole = []
     for shift in SHIFTS:
         own = F.lit(True) if shift_before == 63 else F.shiftrightunsigned("number", shift_before) == F.col("prefix")
         buckets = (
@@ -112,12 +115,15 @@ def thresholds(documents: DataFrame, budgets: DataFrame) -> DataFrame:
             .agg(at.alias("at"))
             .select("source", "budget", F.col("at.bucket").alias("prefix"), (F.col("at.after") - F.col("at.words")).alias("before"), "at.words", "at.low", "at.high")
         )
+        # A source whose documents all fit has no bucket in which its budget runs out. It needs no further pass.
+        whole.append(open_ones.where("prefix is null").select("source", F.lit((1 << 63) - 1).alias("cut")))
+        open_ones = open_ones.where("prefix is not null")
         shift_before = shift
         if open_ones.where("low < high").isEmpty():
             break
     nearer = F.col("budget") - F.col("before") > F.col("words") / 2
-    # A source whose documents all fit has no bucket in which its budget runs out.
-    return open_ones.select("source", F.coalesce(F.col("low") + nearer.cast("long"), F.lit((1 << 63) - 1)).alias("cut"))
+    cuts = open_ones.select("source", (F.col("low") + nearer.cast("long")).alias("cut"))
+    return reduce(DataFrame.unionByName, whole, cuts)
 
 
 def _draw_large(documents: DataFrame) -> DataFrame:
