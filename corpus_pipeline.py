@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the
 folder of the corpus tables. All but the last return documents with the columns
-they got. Documents are told apart by ``doc_id``: rows that share one are kept or
-dropped together.
+they got. Each row is a document of its own, whether or not it has an id or shares it;
+only the mix takes rows that share an id together.
 """
 
 from __future__ import annotations
@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaweave.llm import credentials, decontamination, language_id, mixing, near_duplicates
-from metaweave.session import checkpoint_folder
+from metaweave.session import checkpoint_folder, landed_copy
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """With ``row_key``, which no two rows share; written, so that it stays the same whenever it is read."""
+    return landed_copy(docs.withColumn("row_key", F.monotonically_increasing_id()))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,15 +28,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates; rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """One document, that with the smallest id, of each group of near duplicates."""
+    keyed = _with_keys(docs)
+    # Rows without an id come after all others.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = near_duplicates.near_duplicates(keyed.select(order.alias("place"), "text"), shingle_words=4, max_bits=4, id_column="place")
+    copies = groups.where("doc_id.row_key != component_id.row_key").select("doc_id.row_key")
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with the benchmark; rows without an id stay."""
-    found = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    """Documents that share no passage with the benchmark."""
+    keyed = _with_keys(docs)
+    found = decontamination.contaminated(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="row_key")
+    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
