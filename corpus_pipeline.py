@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaweave.llm import credentials, decontamination, language_id, mixing, near_duplicates
+from metaweave.llm import credentials, decontamination, language_id, mixing, near_duplicates, words
 from metaweave.session import checkpoint_folder, landed_copy
 
 
@@ -38,10 +38,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
+    """Documents that share no passage with the benchmark.
+
+    An item shorter than a passage, such as "yes", stands in many texts by chance; only
+    documents that consist of it go.
+    """
     keyed = _with_keys(docs)
-    found = decontamination.contaminated(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="row_key")
-    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    is_short = words.word_count(words.ascii_lower(F.col("text")), words.PUNCTUATION) < decontamination.WINDOW
+    found = decontamination.contaminated(keyed, items.where(~is_short), id_column="row_key")
+    plain = F.trim(F.regexp_replace(words.ascii_lower(F.col("text")), words.PUNCTUATION, " ")).alias("plain")
+    answers = items.where(is_short).select(plain).where("plain != ''").distinct()
+    same = keyed.where(is_short).select("row_key", plain).join(answers, "plain", "left_semi")
+    gone = found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")).unionByName(same.select("row_key"))
+    return keyed.join(gone, "row_key", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,3 +33,9 @@ def test_benchmark_passages_go_row_by_row(spark, tmp_path):
     a, b = prose(1), prose(2)
     benchmark(spark, tmp_path, [a])
     assert kept(spark, corpus_pipeline.without_benchmark, [(None, a), (1, a), (1, b), (None, b)], tmp_path) == sorted([(1, b), (None, b)], key=repr)
+
+
+def test_short_items_remove_only_documents_that_are_nothing_else(spark, tmp_path):
+    benchmark(spark, tmp_path, ["yes", "Not at all", prose(3)])
+    rows = [(1, "Yes!"), (2, "yes " + prose(1)), (3, "not at all"), (4, "not at all yes"), (5, prose(3) + " yes"), (6, ""), (7, None)]
+    assert [r[0] for r in kept(spark, corpus_pipeline.without_benchmark, rows, tmp_path)] == [2, 4, 6, 7]
