@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -55,10 +56,10 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 def find(text: str, reach: int = 200) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a text by start, then kind as listed; ends are exclusive."""
     strong = _matches(text, STRONG)
-    taken = sorted((start, end) for _, _, start, end in strong)
+    taken = _joined((start, end) for _, _, start, end in strong)
     weak = [m for m in _matches(text, WEAK) if not _overlaps(taken, m[2], m[3])]
     if weak:
-        places = {role: sorted((a, b) for _, r, a, b in strong + weak if r == role) for role in COMPLEMENTS}
+        places = {role: _joined((a, b) for _, r, a, b in strong + weak if r == role) for role in COMPLEMENTS}
         weak = [m for m in weak if any(_overlaps(places[role], m[2] - reach, m[3] + reach) for role in COMPLEMENTS[m[1]])]
     order = {p.kind: i for i, p in enumerate(STRONG + WEAK)}
     return sorted(((kind, start, end) for kind, _, start, end in strong + weak), key=lambda x: (x[1], order[x[0]], x[2]))
@@ -74,6 +75,17 @@ def _matches(text: str, patterns: tuple[Pattern, ...]) -> list[tuple[str, str, i
     ]
 
 
+def _joined(places: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places in order, with those that overlap joined into one."""
+    apart = []
+    for start, end in sorted(places):
+        if apart and start < apart[-1][1]:
+            apart[-1] = apart[-1][0], max(end, apart[-1][1])
+        else:
+            apart.append((start, end))
+    return apart
+
+
 def _overlaps(places: list[tuple[int, int]], start: int, end: int) -> bool:
     """Whether one of the places, sorted and apart from each other, has a character from start to end."""
     at = bisect_left(places, (end, 0))
