@@ -40,18 +40,15 @@ def find_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_
     a licence, the notices it gives as examples do not count.
     """
     text = F.coalesce("text", F.lit(""))
-    # Every licence speaks of licensing, permission or redistribution, so the parts of other texts need no digest.
-    speaks = text.rlike("(?i)licen[cs]|permission|redistribution")
     paragraphs = F.transform(F.split(text, r"\n[ \t]*\n"), lambda x: F.struct(F.lit(1).alias("unit"), x.alias("part")))
     lines = F.transform(F.split(text, r"\n"), lambda x: F.struct(F.lit(2).alias("unit"), x.alias("part")))
     whole = F.array(F.struct(F.lit(0).alias("unit"), text.alias("part")))
-    nothing = F.array(F.struct(F.lit(0).alias("unit"), F.lit("").alias("part")))
-    parts = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64("text").alias("of"), F.explode(F.when(speaks, F.concat(whole, paragraphs, lines)).otherwise(nothing)).alias("x"))
+    parts = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64("text").alias("of"), F.explode(F.concat(whole, paragraphs, lines)).alias("x"))
     digests = parts.select("doc_id", "of", "x.unit", F.when(F.col("x.part") != "", F.sha2(canonical(F.col("x.part")), 256)).alias("digest"))
     found = F.collect_set(F.when(F.col("license").isNotNull(), F.struct("of", (F.col("unit") == 0).alias("whole"), "license")))
     own = F.filter("found", lambda x: x["whole"] | ~F.exists("found", lambda y: y["whole"] & (y["of"] == x["of"])))
     return (
-        digests.join(known, "digest", "left")
+        digests.join(F.broadcast(known), "digest", "left")
         .groupBy("doc_id")
         .agg(
             found.alias("found"),

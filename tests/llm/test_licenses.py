@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from importlib.resources import files
 
+from pyspark.sql import functions as F
+
 from metaweave.llm import license_texts, licenses
 
 
@@ -42,3 +44,9 @@ More text."""
     ]
     names = [*["Apache-2.0"] * 3, "GPL-3.0-only", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-or-later"]
     assert found(spark, texts) == [[n] for n in names]
+
+
+def test_known_texts_need_no_particular_words(spark):
+    notice = spark.createDataFrame([("This work is in the public domain.", "public-domain")], "text string, license string")
+    known = notice.select(F.sha2(licenses.canonical(F.col("text")), 256).alias("digest"), "license")
+    assert found(spark, ["Some text.\nThis work is in the Public Domain!", "Other text.", None], known) == [["public-domain"], [], []]
