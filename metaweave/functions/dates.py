@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metaweave.functions.text import trim_space
+
 DATE_LABELS = ("Created", "Submitted", "Updated")
 
 
@@ -57,7 +59,7 @@ def truncate_date(text: Column, rule: str) -> Column:
 
 def utc_instant(text: Column) -> Column:
     """Timestamp of an ISO text; a bare ``yyyy-MM-dd`` is midnight UTC. NULL if unparseable."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = trim_space(text)
     full = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(t, F.lit("T00:00:00Z"))).otherwise(t)
     return full.try_cast("timestamp")
 

@@ -17,9 +17,15 @@ def normalize_space(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"[ \t\r\n]+", " "), r"^ | $", "")
 
 
+def trim_space(c: Column) -> Column:
+    """Remove leading and trailing ASCII white space."""
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
+
+
 def strip_unicode_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, rf"^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$", "")
+    # A run is tried from its first character only, so long runs inside a text cost no more than others.
+    return F.regexp_replace(c, rf"^{_UNICODE_SPACE}++|(?<!{_UNICODE_SPACE}){_UNICODE_SPACE}++$", "")
 
 
 def strip_html(c: Column) -> Column:

@@ -14,6 +14,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metaweave.functions.text import trim_space
+
 # Stand-in for an escaped '<' while element markup is stripped.
 LT_PLACEHOLDER = "\ue000"
 
@@ -81,13 +83,8 @@ def element_text(inner: Column) -> Column:
     return F.translate(F.regexp_replace(inner, r"<[^>]*>", ""), LT_PLACEHOLDER, "<")
 
 
-def trim_xml_space(c: Column) -> Column:
-    """Remove leading and trailing white space (space, tab, CR, LF and the like)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
-# What may stand before the root element.
-PROLOG = r"^(?:\s|<\?(?:(?!\?>)[\s\S])*\?>|<!--(?:(?!-->)[\s\S])*-->)*"
+# Parts of a document that may hold "<" without opening an element.
+_NO_ELEMENTS = r"<!\[CDATA\[[\s\S]*?\]\]>|<!--[\s\S]*?-->|<\?[\s\S]*?\?>"
 
 
 def wrapped(xml: Column) -> Column:
@@ -96,31 +93,27 @@ def wrapped(xml: Column) -> Column:
     ``from_xml`` stops reading at the root's closing tag. Inside a wrapper that is not the
     end yet, so a stray closing tag or a second record shows.
     """
-    return F.concat(F.lit("<w>"), F.regexp_replace(xml, r"^\s*<\?xml[^>]*\?>", ""), F.lit("</w>"))
+    return F.concat(F.lit("<w>"), F.regexp_replace(xml, r"^\s*+<\?xml[^>]*\?>", ""), F.lit("</w>"))
 
 
 def well_formed(xml: Column, corrupt: Column) -> Column:
     """True when the text is a single well-formed XML document.
 
-    ``corrupt`` is what parsing the ``wrapped`` text reported. The last tag must also be
-    the root's, comments and white space aside, so no other element follows it.
+    ``corrupt`` is what parsing the ``wrapped`` text reported. The first tag must also be
+    the root's and the last one close it, so nothing stands beside the root but comments,
+    processing instructions and white space.
     """
-    body = F.regexp_replace(xml, r"(?:\s|<!--(?:(?!-->)[\s\S])*-->)+$", "")
-    root = F.regexp_extract(xml, PROLOG + r"<([A-Za-z_][\w.:-]*)", 1)
-    closes_root = (root != "") & (F.regexp_extract(body, r"</([A-Za-z_][\w.:-]*)\s*>$", 1) == root)
-    return (
-        xml.isNotNull()
-        & (F.length(trim_xml_space(xml)) > 0)
-        & corrupt.isNull()
-        & (closes_root | body.rlike(PROLOG + r"<[^<>]*/>$"))
-    )
+    bare = trim_space(F.regexp_replace(xml, _NO_ELEMENTS, ""))
+    root = F.regexp_extract(bare, r"^<([A-Za-z_][\w.:-]*)", 1)
+    closes_root = (root != "") & (F.regexp_extract(bare, r"</([A-Za-z_][\w.:-]*)\s*>$", 1) == root)
+    return xml.isNotNull() & F.when(corrupt.isNull(), closes_root | bare.rlike(r"^<[^<>]*/>$")).otherwise(F.lit(False))
 
 
 def metadata_root_name(xml: Column) -> Column:
     """Qualified name of the first element inside ``metadata`` ('' if none)."""
     return F.regexp_extract(
         xml,
-        r"<(?:[A-Za-z_][\w.-]*:)?metadata(?:\s[^>]*)?>\s*(?:<!--(?:(?!-->)[\s\S])*-->\s*)*<([A-Za-z_][\w.:-]*)",
+        r"<(?:[A-Za-z_][\w.-]*:)?metadata(?:\s[^>]*)?>(?:\s++|<!--[\s\S]*?-->)*+<([A-Za-z_][\w.:-]*)",
         1,
     )
 

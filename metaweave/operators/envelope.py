@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaweave.functions.dates import utc_instant
+from metaweave.functions.text import trim_space
 from metaweave.functions.xmltext import (
     XML_OPTIONS,
     has_element,
     protect_escaped_lt,
-    trim_xml_space,
     well_formed,
     wrapped,
 )
@@ -71,11 +71,11 @@ def parse_envelope(
     df = df.withColumn(parsed_col, F.get(envelope["record"], F.lit(0)))
     rec = F.col(parsed_col)
     ok = well_formed(xml, envelope["_corrupt_record"]) & (F.coalesce(F.size(envelope["record"]), F.lit(0)) <= 1)
-    ident = trim_xml_space(rec["header"]["identifier"])
+    ident = trim_space(rec["header"]["identifier"])
     ident = F.when(ok & (ident != ""), ident)
-    stamp = F.when(ok, trim_xml_space(rec["header"]["datestamp"]))
+    stamp = F.when(ok, trim_space(rec["header"]["datestamp"]))
     sets = F.when(
-        ok, F.coalesce(F.transform(rec["header"]["setSpec"], trim_xml_space), F.array().cast("array<string>"))
+        ok, F.coalesce(F.transform(rec["header"]["setSpec"], trim_space), F.array().cast("array<string>"))
     )
     df = (
         df.withColumn("well_formed", ok)
@@ -83,7 +83,7 @@ def parse_envelope(
         .withColumn("local_id", local_id(F.col("oai_id")))
         .withColumn("datestamp", stamp)
         .withColumn("set_specs", sets)
-        .withColumn("is_deleted", ok & F.coalesce(trim_xml_space(rec["header"]["_status"]) == "deleted", F.lit(False)))
+        .withColumn("is_deleted", ok & F.coalesce(trim_space(rec["header"]["_status"]) == "deleted", F.lit(False)))
         .withColumn("has_metadata", ok & has_element(xml, "metadata"))
         .withColumn("datestamp_ts", utc_instant(F.col("datestamp")))
     )

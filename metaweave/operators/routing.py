@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaweave.functions.dates import utc_instant
+from metaweave.functions.text import trim_space
 from metaweave.operators.envelope import distinct_landings, parse_envelope
 from metaweave.sources.lookups import is_json, latest_per_key
 
@@ -50,7 +51,7 @@ def hal_key(local: Column) -> Column:
 
 
 def _lenient(xml: Column, pattern: str) -> Column:
-    v = F.regexp_replace(F.regexp_extract(xml, pattern, 1), r"^\s+|\s+$", "")
+    v = trim_space(F.regexp_extract(xml, pattern, 1))
     return F.when(v != "", v)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metaweave.crosswalks import dc as dcx
 from metaweave.crosswalks import ddi, render
 from metaweave.functions.identifiers import dc_primary_identifier
-from metaweave.functions.text import normalize_space
+from metaweave.functions.text import normalize_space, trim_space
 from metaweave.functions.xmltext import XML_OPTIONS_PLAIN, element_text, metadata_root_name
 from metaweave.operators.components import connected_components
 from metaweave.operators.enrich import DATACITE_PREFIXES
@@ -34,7 +34,7 @@ DATACITE_ID_SCHEMA = (
 
 def normalize_doi(value: Column) -> Column:
     """Lower-cased DOI without surrounding white space; NULL when empty."""
-    v = F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
+    v = F.lower(trim_space(value))
     return F.when(v != "", v)
 
 
