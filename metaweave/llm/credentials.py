@@ -43,7 +43,7 @@ STRONG = (
 WEAK = (
     Pattern("user", "id", re.compile(r"""\b(?:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["']?([\w.@-]+)""", _ANY_CASE), 3, ("=", ":")),
     Pattern("short", "secret", re.compile(r"""\b(?:password|passwd|pwd|secret|pin)["']?\x20*[:=]\x20*["']?([^\s"',;]{4,})""", _ANY_CASE), 4, ("=", ":")),
-    Pattern("opaque", "secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])(?=[^\s]*[A-Z])(?=[^\s]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}"), 20),
+    Pattern("opaque", "secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}"), 20),
     Pattern("endpoint", "endpoint", re.compile(r"\b(?:https?|ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+"), 10, ("://",)),
 )
 
