@@ -7,12 +7,15 @@ whole tables and whole texts.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metaweave.llm import (
     credentials,
     decontamination,
+    filter_audit,
     language_id,
     language_model,
     licenses,
@@ -22,6 +25,7 @@ from metaweave.llm import (
     sampling,
     toxicity,
     weighted_minhash,
+    words,
 )
 from metaweave.session import cut_lineage
 
@@ -176,3 +180,43 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = sampling.in_fold("doc_id", 10, 0)
     scored = language_model.score_documents(documents, documents.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove of each language's documents in each of their 120 orders.
+
+    The filters, by letter, drop documents that (A) have under 200 words, (B) repeat more
+    than half of their words, (C) are in capitals for more than 3 % of their characters,
+    (D) hold a symbol of markup or code, or (E) repeat the text of a document with a
+    smaller id. Documents without a language form a part of their own, with an empty name.
+    """
+    text = F.coalesce("text", F.lit(""))
+    cut = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"), words.pieces(text, words.SPACES).alias("pieces")
+    )
+    n_words = F.greatest(words.last_word(F.col("pieces")) - words.first_word(F.col("pieces")) + 1, F.lit(0))
+    distinct = F.size(F.array_distinct("pieces")) - F.array_contains("pieces", "").cast("int")
+    capitals = F.length("text") - F.length(F.translate("text", string.ascii_uppercase, ""))
+    # Only short rows go on, so texts are read once and never shuffled.
+    documents = cut_lineage(
+        cut.select(
+            "doc_id",
+            "part",
+            (n_words < 200).alias("short"),
+            (100 * distinct < 50 * n_words).alias("repetitive"),
+            (100 * capitals > 3 * F.length("text")).alias("capitals"),
+            F.col("text").rlike("[#$%&*|]").alias("symbols"),
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+        )
+    )
+    ratings = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("is_toxic")
+    )
+    rated = filter_audit.with_repeats(documents, "digest").join(ratings, "doc_id", "left")
+    filters = {"A": "short", "B": "repetitive", "C": "capitals", "D": "symbols", "E": "repeated"}
+    return filter_audit.filter_steps(
+        rated,
+        {letter: F.col(column) for letter, column in filters.items()},
+        F.col("part"),
+        {"good_lost": F.col("good"), "toxic_lost": F.col("is_toxic")},
+    )
