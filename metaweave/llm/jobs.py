@@ -21,6 +21,7 @@ from metaweave.llm import (
     licenses,
     mixing,
     near_duplicates,
+    phrases,
     quality,
     sampling,
     toxicity,
@@ -220,3 +221,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
         F.col("part"),
         {"good_lost": F.col("good"), "toxic_lost": F.col("is_toxic")},
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"), most_words=3, least=10, top=2000)
