@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from metaweave.llm import (
     credentials,
     decontamination,
+    embeddings,
     filter_audit,
     language_id,
     language_model,
@@ -226,3 +227,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of two or three words of each language whose words belong together most."""
     return phrases.collocations(table(spark, folder, "documents"), most_words=3, least=10, top=2000)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings, with a cosine of 0.98 or more, among those of each label."""
+    return embeddings.near_duplicates(table(spark, folder, "embeddings"), least=0.98)
