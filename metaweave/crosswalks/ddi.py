@@ -1,25 +1,24 @@
 """DDI Codebook 2.5 records to DataCite (19 properties).
 
-The payload is read with two ``from_xml`` calls, one for the text of the
-elements (markup inside them included, so mixed content keeps all of its
-text) and one for their attributes. Sections may repeat; their elements are
-put together in document order. Prefixes are ignored, but a payload that
-does not declare the DDI namespace is not read as DDI, and the header serves
-as a fallback only when the envelope declares the OAI namespace. Orders that
-``from_xml`` loses are recovered from the raw text: that of funders and grant
-numbers inside ``prodStmt`` (for sibling pairing), of ``bibCit`` and ``othId``
-references, and of the three size elements.
+The elements of a record come from one pass over its XML (``functions.xmlnodes``), by path and
+in document order. Sections may repeat; their elements are put together. Only elements of the
+DDI namespace count, whatever their prefix, and the header serves as a fallback only when the
+envelope declares the OAI namespace. Where the order of elements with different names matters,
+they are sorted by their place in the record: funders and grant numbers inside ``prodStmt``,
+``bibCit`` and ``othId`` references, and the three size elements.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaweave.crosswalks import model
 from metaweave.functions.dates import before_t
 from metaweave.functions.text import normalize_space
-from metaweave.functions.xmltext import LT_PLACEHOLDER, XML_OPTIONS_PLAIN, protect_escaped_lt
+from metaweave.functions.xmlnodes import XML_LANG, nodes, path
 
 DDI_PREFIX = "oai_ddi25"
 DDI_NAMESPACE = "ddi:codebook:2_5"
@@ -64,26 +63,6 @@ CODEBOOK = {
 }
 
 
-def _schema(section: dict, attributes: bool) -> str:
-    """DDL of a section for the parse of texts or that of attributes."""
-    fields = []
-    for name, inner in section.items():
-        if isinstance(inner, dict):
-            fields.append(f"{name}: ARRAY<{_schema(inner, attributes)}>")
-        elif attributes:
-            fields.append(f"{name}: ARRAY<STRUCT<{', '.join(f'_{a}: STRING' for a in inner or ('lang',))}>>")
-        else:
-            fields.append(f"{name}: ARRAY<STRING>")
-    return f"STRUCT<{', '.join(fields)}>"
-
-
-def _record_schema(attributes: bool) -> str:
-    return f"STRUCT<metadata: STRUCT<codeBook: {_schema(CODEBOOK, attributes)}>>"
-
-
-_NAME = r"(?:[A-Za-z_][\w.-]*:)?"
-
-
 def _arr(c: Column) -> Column:
     return F.coalesce(c, F.array())
 
@@ -100,48 +79,85 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-# The string value of an element, from its text with markup.
-_PLAIN = f"coalesce(translate(regexp_replace(t, '<[^>]*>', ''), '{LT_PLACEHOLDER}', '<'), '')"
+#: Elements that refer to other works, at any depth of a study.
+REFERENCES = ("bibCit", "othId")
+#: Elements that tell the size of a file.
+SIZES = ("fileSize", "size", "bytes")
+
+
+def _element_names(section: dict) -> set[str]:
+    """Names of the elements that are read, and of sections whose mere presence counts."""
+    below = [_element_names(inner) if isinstance(inner, dict) else {name} for name, inner in section.items()]
+    return set().union(*below)
+
+
+NAMES = frozenset(_element_names(CODEBOOK) | {*REFERENCES, *SIZES, "sumDscr"})
 
 
-def _merged(section: dict, texts: str, attributes: str) -> str:
-    """SQL of one struct for all repeats of a section, elements in document order.
+def _at(nodes: Column, *names: str) -> Column:
+    """The elements below ``codeBook`` with this path."""
+    return _arr(F.try_element_at(nodes, F.lit(path("codeBook", *names, namespace=DDI_NAMESPACE))))
 
-    ``present`` tells how many repeats there are. An element becomes
-    struct(_VALUE, _attribute...), or just its text if it has no attributes.
+
+def _section(section: dict, above: tuple[str, ...] = ()) -> str:
+    """SQL of a struct laid out as a section of ``CODEBOOK``, read from the map ``_nodes``.
+
+    An element becomes struct(_VALUE, _attribute...), or just its text if it has no attributes.
     """
-    fields = [f"size({texts}) AS present"]
+    fields = []
     for name, inner in section.items():
-        text, attrs = (f"flatten(transform({part}, s -> coalesce(s.{name}, array())))" for part in (texts, attributes))
         if isinstance(inner, dict):
-            field = _merged(inner, text, attrs)
-        elif inner:
-            read = ", ".join(f"get({attrs}, i)._{attribute} AS _{attribute}" for attribute in inner)
-            field = f"transform({text}, (t, i) -> struct({_PLAIN} AS _VALUE, {read}))"
+            field = _section(inner, (*above, name))
         else:
-            field = f"transform({text}, t -> {_PLAIN})"
+            names = {a: XML_LANG if a == "lang" else f"{{}}{a}" for a in inner}
+            kept = "".join(f", try_element_at(n.attributes, '{full}') AS _{a}" for a, full in names.items())
+            where = path("codeBook", *above, name, namespace=DDI_NAMESPACE)
+            value = f"struct(n.text AS _VALUE{kept})" if inner else "n.text"
+            field = f"transform(coalesce(try_element_at(_nodes, '{where}'), array()), n -> {value})"
         fields.append(f"{field} AS {name}")
     return f"struct({', '.join(fields)})"
 
 
+def _below(nodes: Column, section: tuple[str, ...], names: tuple[str, ...]) -> Column:
+    """Normalised texts of the elements with one of the names at any depth of a section, in document order."""
+    *above, last = section
+    inside = f"{path('codeBook', *above, namespace=DDI_NAMESPACE)}/"
+    step = f"/{path(last, namespace=DDI_NAMESPACE)}/"
+
+    def wanted(where: Column, _: Column) -> Column:
+        is_named = F.substring_index(where, "/{", -1).isin(*(f"{DDI_NAMESPACE}}}{name}" for name in names))
+        return where.startswith(inside) & F.concat(F.lit("/"), where).contains(step) & is_named
+
+    found = F.flatten(F.map_values(F.map_filter(nodes, wanted)))
+    placed = F.array_sort(F.transform(found, lambda n: F.struct(n["place"].alias("place"), n["text"].alias("text"))))
+    return F.transform(placed, lambda n: normalize_space(n["text"]))
+
+
 def _declares(xml: Column, namespace: str) -> Column:
     return xml.contains(f'"{namespace}"') | xml.contains(f"'{namespace}'")
 
 
-def with_codebook(df: DataFrame, when: Column | None = None) -> DataFrame:
-    """Add the parsed ``codeBook`` of ``xml`` as ``_cb``, laid out as in ``CODEBOOK``, where ``when`` holds.
+def with_codebook(df: DataFrame, when: Column | None = None, names: Iterable[str] = NAMES) -> DataFrame:
+    """Add the ``codeBook`` of ``xml`` as ``_cb``, laid out as in ``CODEBOOK``, where ``when`` holds.
 
-    The mapping reads DDI elements of the DDI namespace only; a payload that
-    does not declare it gives NULL, so every property takes its fallback.
-    The parses are columns of their own, so that each runs once per row.
+    Further fields are ``references`` and ``sizes`` (texts in document order), ``funders`` and
+    ``grants`` (with their places), and ``has_summary``. A payload outside the DDI namespace has
+    no elements here, so every property takes its fallback. A caller that needs few elements
+    gives their ``names``.
     """
     xml = F.col("xml")
-    read = _declares(xml, DDI_NAMESPACE) if when is None else when & _declares(xml, DDI_NAMESPACE)
-    texts = F.from_xml(protect_escaped_lt(xml), _record_schema(False), XML_OPTIONS_PLAIN)["metadata"]["codeBook"]
-    attributes = F.from_xml(xml, _record_schema(True), XML_OPTIONS_PLAIN)["metadata"]["codeBook"]
-    df = df.withColumn("_ddi_texts", F.when(read, texts)).withColumn("_ddi_attributes", F.when(read, attributes))
-    merged = F.expr(_merged(CODEBOOK, "array(_ddi_texts)", "array(_ddi_attributes)"))
-    return df.withColumn("_cb", F.when(F.col("_ddi_texts").isNotNull(), merged)).drop("_ddi_texts", "_ddi_attributes")
+    df = df.withColumn("_nodes", nodes(xml if when is None else F.when(when, xml), names))
+    found = F.col("_nodes")
+    statement = ("stdyDscr", "citation", "prodStmt")
+    codebook = F.struct(
+        *(F.expr(_section(inner, (name,))).alias(name) for name, inner in CODEBOOK.items()),
+        _below(found, ("stdyDscr",), REFERENCES).alias("references"),
+        _below(found, ("fileDscr", "fileTxt"), SIZES).alias("sizes"),
+        _at(found, *statement, "fundAg").alias("funders"),
+        _at(found, *statement, "grantNo").alias("grants"),
+        (F.size(_at(found, "stdyDscr", "stdyInfo", "sumDscr")) > 0).alias("has_summary"),
+    )
+    return df.withColumn("_cb", F.when(found.isNotNull(), codebook)).drop("_nodes")
 
 
 def in_oai_envelope(xml: Column) -> Column:
@@ -149,16 +165,6 @@ def in_oai_envelope(xml: Column) -> Column:
     return _declares(xml, OAI_NAMESPACE)
 
 
-def raw_texts(xml: Column, names: tuple[str, ...]) -> Column:
-    """Normalised texts of all elements with one of the names, in document order."""
-    tag = rf"{_NAME}(?:{'|'.join(names)})"
-    found = F.regexp_extract_all(protect_escaped_lt(xml), F.lit(rf"<{tag}(?:\s[^>]*?)?(?:/>|>([\s\S]*?)</{tag}\s*>)"), 1)
-    # The parser decodes the entities.
-    plain = F.transform(found, lambda t: F.concat(F.lit("<t>"), F.regexp_replace(t, r"<[^>]*>", ""), F.lit("</t>")))
-    decoded = F.from_xml(F.concat(F.lit("<w>"), F.array_join(plain, ""), F.lit("</w>")), "STRUCT<t: ARRAY<STRING>>", XML_OPTIONS_PLAIN)
-    return F.transform(_arr(decoded["t"]), lambda t: normalize_space(F.translate(_text(t), LT_PLACEHOLDER, "<")))
-
-
 def identifier(cb: Column, header_id: Column) -> Column:
     cit = cb["stdyDscr"]["citation"]
     idnos = _arr(cit["titlStmt"]["IDNo"])
@@ -375,20 +381,11 @@ def alternate_identifiers(cb: Column) -> Column:
     return model.nonempty(out)
 
 
-def _study(xml: Column) -> Column:
-    return F.regexp_extract(xml, rf"<{_NAME}stdyDscr[\s>][\s\S]*</{_NAME}stdyDscr\s*>", 0)
-
-
-def reference_texts(xml: Column) -> Column:
-    """Normalised texts of every bibCit and othId below stdyDscr, in document order."""
-    return raw_texts(_study(xml), ("bibCit", "othId"))
-
-
-def related_identifiers(cb: Column, xml: Column) -> Column:
+def related_identifiers(cb: Column) -> Column:
     uris = F.filter(
         F.transform(_arr(cb["stdyDscr"]["citation"]["holdings"]), lambda h: h["_URI"]), lambda u: u.isNotNull()
     )
-    refs = reference_texts(xml)
+    refs = _arr(cb["references"])
     out = F.concat(
         F.transform(F.filter(uris, lambda u: ~u.contains("doi.org")), lambda u: model.strings(("value", u), ("type", "URL"), ("relation", "References"))),
         F.transform(F.filter(refs, lambda t: t != ""), lambda t: model.strings(("value", t), ("type", "Text"), ("relation", "References"))),
@@ -396,10 +393,9 @@ def related_identifiers(cb: Column, xml: Column) -> Column:
     return F.when((F.size(uris) > 0) | (F.size(refs) > 0), out)
 
 
-def sizes(xml: Column) -> Column:
+def sizes(cb: Column) -> Column:
     """Sizes of the described files, in document order."""
-    files = F.regexp_extract_all(xml, F.lit(rf"<{_NAME}fileTxt(?:\s[^>]*)?>([\s\S]*?)</{_NAME}fileTxt\s*>"), 1)
-    return model.nonempty(raw_texts(F.array_join(files, ""), ("fileSize", "size", "bytes")))
+    return model.nonempty(cb["sizes"])
 
 
 def formats(cb: Column) -> Column:
@@ -444,7 +440,7 @@ def descriptions(cb: Column) -> Column:
         return lambda d: model.strings(("value", normalize_space(_text(d["_VALUE"]))), ("lang", d["_lang"]), ("type", kind))
 
     out = F.concat(F.transform(F.concat(doc_abs, study_abs), desc("Abstract")), F.transform(notes, desc("Other")))
-    return F.when((F.size(doc_abs) + F.size(study_abs) > 0) | F.coalesce(info["sumDscr"]["present"] > 0, F.lit(False)), out)
+    return F.when((F.size(doc_abs) + F.size(study_abs) > 0) | F.coalesce(cb["has_summary"], F.lit(False)), out)
 
 
 def geo_locations(cb: Column) -> Column:
@@ -452,71 +448,40 @@ def geo_locations(cb: Column) -> Column:
     return model.nonempty(F.transform(nations, lambda n: F.struct(normalize_space(_text(n["_VALUE"])).alias("place"), n["_lang"].alias("lang"))))
 
 
-def funder_grant_order(xml: Column) -> Column:
-    """Tag names of the study's funders and grant numbers in document order, 'end' after each ``prodStmt``."""
-    parts = F.regexp_extract_all(_study(xml), F.lit(rf"<{_NAME}prodStmt(?:\s[^>]*)?>([\s\S]*?)</{_NAME}prodStmt\s*>"), 1)
-    return F.regexp_extract_all(F.array_join(parts, "<end/>"), F.lit(rf"<{_NAME}(fundAg|grantNo|end)(?=[\s/>])"), 1)
-
-
-def _grant_first(tags: Column) -> Column:
-    """True when a grant number comes before the end of the statement."""
-    grant, end = F.array_position(tags, "grantNo"), F.array_position(tags, "end")
-    return (grant > 0) & ((end == 0) | (grant < end))
-
-
-def funding(cb: Column, xml: Column) -> Column:
+def funding(cb: Column) -> Column:
     """Each funder with its nearest preceding and following sibling grant numbers; lone grants."""
-    prod = cb["stdyDscr"]["citation"]["prodStmt"]
-    funders = _arr(prod["fundAg"])
-    grants = F.transform(_arr(prod["grantNo"]), normalize_space)
-
-    def place(order: Column):
-        """How many grant numbers precede a funder, and whether its neighbours are siblings."""
-
-        def build(tag: Column, i: Column) -> Column:
-            before, after = F.slice(order, 1, i), F.slice(order, i + 2, F.size(order))
-            return F.struct(
-                tag.alias("tag"),
-                F.size(F.filter(before, lambda t: t == "grantNo")).alias("n"),
-                _grant_first(F.reverse(before)).alias("has_previous"),
-                _grant_first(after).alias("has_next"),
-            )
-
-        return build
-
-    order = funder_grant_order(xml)
-    places = F.filter(F.transform(order, place(order)), lambda e: e["tag"] == "fundAg")
-
-    def funder(f: Column, i: Column) -> Column:
-        at = F.get(places, i)
-        prev = F.when(at["has_previous"], F.get(grants, at["n"] - 1))
-        nxt = F.when(at["has_next"], F.get(grants, at["n"]))
-        awards = F.filter(F.array(prev, nxt), lambda a: a.isNotNull() & (a != ""))
+    funders, grants = _arr(cb["funders"]), _arr(cb["grants"])
+
+    def funder(f: Column) -> Column:
+        siblings = F.filter(grants, lambda g: g["parent"] == f["parent"])
+        before = F.filter(siblings, lambda g: g["place"] < f["place"])
+        after = F.filter(siblings, lambda g: g["place"] > f["place"])
+        nearest = F.array(F.try_element_at(before, F.lit(-1))["text"], F.get(after, 0)["text"])
+        awards = F.filter(F.transform(nearest, normalize_space), lambda a: a.isNotNull() & (a != ""))
         return F.struct(
-            normalize_space(_text(f["_VALUE"])).alias("funder_name"),
-            f["_abbr"].alias("funder_id"),
+            normalize_space(f["text"]).alias("funder_name"),
+            F.try_element_at(f["attributes"], F.lit("{}abbr")).alias("funder_id"),
             awards.alias("award_numbers"),
         )
 
-    lone = F.when(
-        F.size(funders) == 0,
-        F.transform(grants, lambda g: F.struct(F.lit(None).cast("string").alias("funder_name"), F.lit(None).cast("string").alias("funder_id"), F.array(g).alias("award_numbers"))),
-    ).otherwise(F.array().cast(model.RESOURCE["funding"].dataType))
-    out = F.concat(F.transform(funders, funder).cast(model.RESOURCE["funding"].dataType), lone.cast(model.RESOURCE["funding"].dataType))
-    return F.when((F.size(funders) > 0) | (F.size(grants) > 0), out)
+    def lone(g: Column) -> Column:
+        nobody = F.lit(None).cast("string")
+        return F.struct(nobody.alias("funder_name"), nobody.alias("funder_id"), F.array(normalize_space(g["text"])).alias("award_numbers"))
+
+    kind = model.RESOURCE["funding"].dataType
+    out = F.when(F.size(funders) > 0, F.transform(funders, funder).cast(kind)).otherwise(F.transform(grants, lone).cast(kind))
+    return model.nonempty(out)
 
 
 def resource_of(cb: Column, xml: Column, header_id: Column, datestamp: Column) -> Column:
     """The resource of a parsed record.
 
     The header identifier and datestamp serve only as fallbacks, and only
-    when the envelope is in the OAI namespace; references and funders read
-    from the raw text count only when the payload is in the DDI namespace.
+    when the envelope is in the OAI namespace.
     """
     envelope = in_oai_envelope(xml)
     header_id = F.when(envelope, header_id).otherwise(F.lit(""))
     datestamp = F.when(envelope, datestamp)
-    xml = F.when(cb.isNotNull(), xml)
     return model.resource(
         identifier=identifier(cb, header_id),
         creators=creators(cb),
@@ -528,14 +493,14 @@ def resource_of(cb: Column, xml: Column, header_id: Column, datestamp: Column) -
         contributors=contributors(cb),
         dates=dates(cb),
         alternate_identifiers=alternate_identifiers(cb),
-        related_identifiers=related_identifiers(cb, xml),
-        sizes=sizes(xml),
+        related_identifiers=related_identifiers(cb),
+        sizes=sizes(cb),
         formats=formats(cb),
         versions=versions(cb),
         rights=rights(cb),
         descriptions=descriptions(cb),
         geo_locations=geo_locations(cb),
-        funding=funding(cb, xml),
+        funding=funding(cb),
     )
 
 

@@ -51,7 +51,7 @@ def record_dois(spark: SparkSession, base_dir: str) -> DataFrame:
     xml, prefix = F.col("xml"), F.col("metadata_prefix")
     is_dc = (prefix == dcx.DC_PREFIX) & metadata_root_name(xml).isin(*dcx.DC_ROOTS)
     parsed = (
-        ddi.with_codebook(parsed, prefix == ddi.DDI_PREFIX)
+        ddi.with_codebook(parsed, prefix == ddi.DDI_PREFIX, names=("IDNo", "holdings"))
         .withColumn("_dc_text", F.when(is_dc, dcx.text_parse(xml)))
         .withColumn("_native", F.when(prefix.isin(*DATACITE_PREFIXES), F.from_xml(xml, DATACITE_ID_SCHEMA, XML_OPTIONS_PLAIN)["metadata"]))
     )
