@@ -103,10 +103,10 @@ def well_formed(xml: Column, corrupt: Column) -> Column:
     the root's and the last one close it, so nothing stands beside the root but comments,
     processing instructions and white space.
     """
-    bare = trim_space(F.regexp_replace(xml, _NO_ELEMENTS, ""))
-    root = F.regexp_extract(bare, r"^<([A-Za-z_][\w.:-]*)", 1)
-    closes_root = (root != "") & (F.regexp_extract(bare, r"</([A-Za-z_][\w.:-]*)\s*>$", 1) == root)
-    return xml.isNotNull() & F.when(corrupt.isNull(), closes_root | bare.rlike(r"^<[^<>]*/>$")).otherwise(F.lit(False))
+    other_markup = xml.contains("<!") | xml.contains("<?")
+    bare = F.when(other_markup, F.regexp_replace(xml, _NO_ELEMENTS, "")).otherwise(xml)
+    closes_root = trim_space(bare).rlike(r"^<([A-Za-z_][\w.:-]*+)[\s\S]*</\1\s*+>$|^<[^<>]*/>$")
+    return xml.isNotNull() & F.when(corrupt.isNull(), closes_root).otherwise(F.lit(False))
 
 
 def metadata_root_name(xml: Column) -> Column:

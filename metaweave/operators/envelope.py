@@ -70,7 +70,11 @@ def parse_envelope(
     envelope = F.col("_envelope")
     df = df.withColumn(parsed_col, F.get(envelope["record"], F.lit(0)))
     rec = F.col(parsed_col)
-    ok = well_formed(xml, envelope["_corrupt_record"]) & (F.coalesce(F.size(envelope["record"]), F.lit(0)) <= 1)
+    is_record = well_formed(xml, envelope["_corrupt_record"]) & (F.coalesce(F.size(envelope["record"]), F.lit(0)) <= 1)
+    # A value that is not fixed by the row, though always true, keeps Spark from copying the
+    # parse into every filter on a parsed column.
+    df = df.withColumn("well_formed", is_record & (F.spark_partition_id() >= 0))
+    ok = F.col("well_formed")
     ident = trim_space(rec["header"]["identifier"])
     ident = F.when(ok & (ident != ""), ident)
     stamp = F.when(ok, trim_space(rec["header"]["datestamp"]))
@@ -78,8 +82,7 @@ def parse_envelope(
         ok, F.coalesce(F.transform(rec["header"]["setSpec"], trim_space), F.array().cast("array<string>"))
     )
     df = (
-        df.withColumn("well_formed", ok)
-        .withColumn("oai_id", ident)
+        df.withColumn("oai_id", ident)
         .withColumn("local_id", local_id(F.col("oai_id")))
         .withColumn("datestamp", stamp)
         .withColumn("set_specs", sets)
@@ -101,14 +104,16 @@ def valid_records(
 ) -> DataFrame:
     """Distinct, well-formed landed records that carry a header identifier.
 
-    The record is parsed before repeats are removed, so the shuffle that
-    removes them moves the narrow parsed columns rather than the raw XML
-    unless the caller keeps it in ``columns``. The validity filter runs
-    after the de-duplicating aggregate: a filter on parsed columns placed
-    directly above the parse would be pushed below it with the parse
-    inlined, and the XML would be parsed once more per reference.
+    Repeats are removed where it moves least: after parsing, so that only the narrow parsed
+    columns are shuffled, or before it if the caller keeps the XML in ``columns``. The shuffle
+    then also spreads the parsing, however few files the records were read from.
     """
+    if "xml" in (columns or ()):
+        records = distinct_landings(records)
     parsed = parse_envelope(records, *payload_fields, source=source)
     keep = columns or [c for c in records.columns if c != "xml"]
     keep = list(dict.fromkeys([*keep, *ENVELOPE_COLUMNS, *(["_rec"] if payload_fields else [])]))
-    return distinct_landings(parsed.select(*keep)).where(F.col("well_formed") & F.col("oai_id").isNotNull())
+    parsed = parsed.select(*keep)
+    if "xml" not in keep:
+        parsed = distinct_landings(parsed)
+    return parsed.where(F.col("well_formed") & F.col("oai_id").isNotNull())

@@ -103,6 +103,8 @@ def landing_outcomes(
     """
     base_cols = ["landing_id", "endpoint_code", "run_id", "requested_set", "metadata_prefix", "page_no", "fetched_at"]
     xml = F.col("xml")
+    # Repeats are removed before parsing where the XML is moved anyway, else after it.
+    records = distinct_landings(records) if keep_xml else records
     parsed = parse_envelope(records).select(
         *base_cols,
         "xml",
@@ -134,11 +136,9 @@ def landing_outcomes(
         .withColumn("datestamp_ts", utc_instant(F.col("datestamp")))
         .withColumn("is_deleted", F.when(bad, F.coalesce(lenient_deleted, F.lit(False))).otherwise(F.col("is_deleted")))
     )
-    if not keep_xml:
-        parsed = parsed.withColumn("no_xml", xml.isNull() | (F.length(xml) == 0)).drop("xml")
-    else:
-        parsed = parsed.withColumn("no_xml", xml.isNull() | (F.length(xml) == 0))
-    df = distinct_landings(parsed).join(endpoint_config(endpoints), "endpoint_code", "left")
+    parsed = parsed.withColumn("no_xml", xml.isNull() | (F.length(xml) == 0))
+    parsed = parsed if keep_xml else distinct_landings(parsed.drop("xml"))
+    df = parsed.join(endpoint_config(endpoints), "endpoint_code", "left")
 
     route = route_of(F.col("metadata_prefix"))
     live_datacite = F.col("well_formed") & ~F.col("is_deleted") & (route == "datacite") & F.col("oai_id").isNotNull()
