@@ -50,10 +50,21 @@ def collections(lookups: DataFrame) -> DataFrame:
     )
 
 
+def _with_own(datasets: DataFrame, found: DataFrame) -> DataFrame:
+    """Datasets with what was found for their archive.
+
+    Those without an archive get a key that matches nothing and differs between datasets,
+    so that they do not meet in one task.
+    """
+    nothing = F.concat(F.lit("\u0000"), F.coalesce("ds.key", "ds.doi", F.lit("")))
+    df = datasets.withColumn("_archive", F.coalesce("archive_id", nothing))
+    return df.join(found.withColumnRenamed("archive_id", "_archive"), "_archive", "left").drop("_archive")
+
+
 def join_collections(datasets: DataFrame, lookups: DataFrame) -> DataFrame:
     """Datasets with their collection (NULL when unmatched) and a ``matched`` flag."""
     coll = collections(lookups)
-    df = with_archive_id(datasets).join(coll, "archive_id", "left")
+    df = _with_own(with_archive_id(datasets), coll)
     return df.withColumn("matched", F.col("archive_id").isNotNull() & F.col("collection").isNotNull())
 
 
@@ -88,7 +99,7 @@ def taxa_lists(occurrences: DataFrame, k: int = TOP_TAXA) -> DataFrame:
 def join_taxa(datasets: DataFrame, occurrences: DataFrame, k: int = TOP_TAXA) -> DataFrame:
     """Datasets with ``taxa``: the collection's top names, empty when it has none."""
     df = datasets if "archive_id" in datasets.columns else with_archive_id(datasets)
-    joined = df.join(taxa_lists(occurrences, k), "archive_id", "left")
+    joined = _with_own(df, taxa_lists(occurrences, k))
     return joined.withColumn("taxa", F.coalesce("taxa", F.array().cast("array<string>")))
 
 

@@ -86,10 +86,31 @@ def lookup_answers(lookups: DataFrame) -> DataFrame:
     )
 
 
+def _with_answers(df: DataFrame, answers: DataFrame) -> DataFrame:
+    """With the recorded answer to each record's lookup, if there is one."""
+    # One left join for all records. Records that ask for no lookup get a
+    # key that cannot match (kind '' and their own landing id), so they
+    # spread over partitions like the others instead of gathering on a NULL
+    # key, and the landed records are read and parsed once.
+    no_lookup = F.col("lookup_kind").isNull()
+    df = (
+        df.withColumn("_j_kind", F.coalesce(F.col("lookup_kind"), F.lit("")))
+        .withColumn("_j_endpoint", F.when(no_lookup, F.lit("")).otherwise(F.col("lookup_endpoint")))
+        .withColumn("_j_key", F.when(no_lookup, F.col("landing_id").cast("string")).otherwise(F.col("lookup_key")))
+    )
+    cond = (
+        (df["_j_kind"] == answers["_l_kind"])
+        & (df["_j_endpoint"] == answers["_l_endpoint"])
+        & (df["_j_key"] == answers["_l_key"])
+        & df["lookup_extra"].eqNullSafe(answers["_l_extra"])
+    )
+    return df.join(answers, cond, "left").drop("_l_kind", "_l_endpoint", "_l_key", "_l_extra", "_j_kind", "_j_endpoint", "_j_key")
+
+
 def landing_outcomes(
     records: DataFrame,
     endpoints: DataFrame,
-    lookups: DataFrame,
+    lookups: DataFrame | None,
     keep_xml: bool = False,
 ) -> DataFrame:
     """One row per distinct landing with its header, route, skip flag and outcome.
@@ -99,7 +120,7 @@ def landing_outcomes(
     or NULL), ``outcome`` ('failed', 'skipped' or 'sent'), ``lookup_kind``,
     ``lookup_key``, ``lookup_body`` (the 200 answer attached to DataCite
     records) and ``lookup_ok`` (false when that answer had to be JSON and
-    is not).
+    is not). Reports on routes alone pass no ``lookups``; no answer is attached then.
     """
     base_cols = ["landing_id", "endpoint_code", "run_id", "requested_set", "metadata_prefix", "page_no", "fetched_at"]
     xml = F.col("xml")
@@ -160,24 +181,10 @@ def landing_outcomes(
         .withColumn("lookup_extra", F.when(wants_lookup, extra))
     )
 
-    # One left join for all records. Records that ask for no lookup get a
-    # key that cannot match (kind '' and their own landing id), so they
-    # spread over partitions like the others instead of gathering on a NULL
-    # key, and the landed records are read and parsed once.
-    answers = lookup_answers(lookups)
-    no_lookup = F.col("lookup_kind").isNull()
-    df = (
-        df.withColumn("_j_kind", F.coalesce(F.col("lookup_kind"), F.lit("")))
-        .withColumn("_j_endpoint", F.when(no_lookup, F.lit("")).otherwise(F.col("lookup_endpoint")))
-        .withColumn("_j_key", F.when(no_lookup, F.col("landing_id").cast("string")).otherwise(F.col("lookup_key")))
-    )
-    cond = (
-        (df["_j_kind"] == answers["_l_kind"])
-        & (df["_j_endpoint"] == answers["_l_endpoint"])
-        & (df["_j_key"] == answers["_l_key"])
-        & df["lookup_extra"].eqNullSafe(answers["_l_extra"])
-    )
-    df = df.join(answers, cond, "left").drop("_l_kind", "_l_endpoint", "_l_key", "_l_extra", "_j_kind", "_j_endpoint", "_j_key")
+    if lookups is None:
+        df = df.withColumn("_l_body", F.lit(None).cast("string")).withColumn("_l_json", F.lit(None).cast("boolean"))
+    else:
+        df = _with_answers(df, lookup_answers(lookups))
 
     protocol = F.col("lookup_protocol")
     answered = F.col("_l_body").isNotNull()

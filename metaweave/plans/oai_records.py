@@ -67,19 +67,25 @@ def oai_scan_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scan_columns(recs)
 
 
+def _routes(spark: SparkSession, base_dir: str, keep_xml: bool = False) -> DataFrame:
+    """Outcomes without the answers of side lookups, which do not change a record's route."""
+    land = Landing(spark, base_dir)
+    return routing.landing_outcomes(land.oai_records(), land.endpoints(), None, keep_xml=keep_xml)
+
+
 def skip_setless(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records marked skipped because their endpoint requires a set and they list none."""
-    return routing.skip_setless(_outcomes(spark, base_dir))
+    return routing.skip_setless(_routes(spark, base_dir))
 
 
 def route_tombstones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deleted records with their original XML, bypassing conversion and lookups."""
-    return routing.route_tombstones(_outcomes(spark, base_dir, keep_xml=True))
+    return routing.route_tombstones(_routes(spark, base_dir, keep_xml=True))
 
 
 def route_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route of each live record by metadata prefix."""
-    return routing.route_by_format(_outcomes(spark, base_dir))
+    return routing.route_by_format(_routes(spark, base_dir))
 
 
 def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,6 +41,24 @@ def test_write_events_twice_leaves_no_duplicates(spark, small_dir):
     assert keyed.agg(F.sum("count")).first()[0] == first
 
 
+def test_a_run_without_rows_replaces_what_it_wrote_before(spark, tmp_path):
+    def result(rows, runs):
+        events = spark.createDataFrame([(f"r{i}", run) for i, run in enumerate(rows)], "record_identifier string, harvest_run_id bigint")
+        events = events.withColumn("repo_code", F.lit("A B"))
+        summary = spark.createDataFrame([(r, "A B", 0, 0, 0, 0, True) for r in runs], "harvest_run_id bigint, repo_code string, processed int, sent int, skipped int, failed int, success boolean")
+        return harvest.HarvestResult(events, events, summary)
+
+    def stored(table):
+        spark.catalog.clearCache()
+        return sorted(r[0] for r in spark.read.parquet(f"{tmp_path}/{table}").select("harvest_run_id").collect())
+
+    harvest.write_harvest(result([1, 1, 2, 3], [1, 2, 3]), str(tmp_path))
+    harvest.write_harvest(result([2, 2], [1, 2]), str(tmp_path))
+    assert stored("events") == stored("rejects") == [2, 2, 3]
+    harvest.write_harvest(result([], [2]), str(tmp_path))
+    assert stored("events") == [3]
+
+
 def test_rendered_xml_parses_back(spark, small_dir):
     xml_rows = identity.render_datacite(spark, small_dir).limit(50).collect()
     assert xml_rows
