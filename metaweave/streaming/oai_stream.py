@@ -20,9 +20,13 @@ BatchFn = Callable[[DataFrame], DataFrame]
 # Version of the streams' state and sink layout. A change to a stream's
 # stateful operators or sink columns bumps it, so the changed query starts
 # from a fresh checkpoint instead of resuming state it cannot read.
-STREAM_LAYOUT = "v5"
+STREAM_LAYOUT = "v6"
 
 
+# How long a landing is remembered to drop its repeats. A page that is delivered twice is
+# landed twice within hours.
+REPEATS_WITHIN = "30 days"
+
 # Landed files read in one micro-batch, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 1000
 
@@ -100,8 +104,19 @@ def run_to_sink(
     return spark.read.schema(schemas["sink"]).parquet(os.path.join(folder, "sink"))
 
 
+def without_repeats(stream: DataFrame, within: str = REPEATS_WITHIN) -> DataFrame:
+    """Each landing once, as long as its repeats arrive ``within`` some time after it.
+
+    The time that counts is that of arrival in the stream, not of fetching, so a landing is
+    never taken for late and dropped, however old it is. Landings are forgotten once the time
+    is over, so the state grows with what arrives in that time and not with the stream's age.
+    """
+    arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", within)
+    return arrived.dropDuplicatesWithinWatermark(["landing_id"]).drop("_arrived")
+
+
 def _distinct_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return landed_records(spark, base_dir).dropDuplicates(["landing_id"])
+    return without_repeats(landed_records(spark, base_dir))
 
 
 def _empty(spark: SparkSession, base_dir: str) -> DataFrame:
