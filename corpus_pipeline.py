@@ -18,8 +18,11 @@ from metaweave.session import checkpoint_folder, landed_copy
 
 
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """With ``row_key``, which no two rows share; written, so that it stays the same whenever it is read."""
-    return landed_copy(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    """``row_key``, which no two rows share, and the documents in ``doc``, where no name clashes.
+
+    Written, so that a row keeps its key whenever it is read.
+    """
+    return landed_copy(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("doc")))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +34,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """One document, that with the smallest id, of each group of near duplicates."""
     keyed = _with_keys(docs)
     # Rows without an id come after all others.
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    groups = near_duplicates.near_duplicates(keyed.select(order.alias("place"), "text"), shingle_words=4, max_bits=4, id_column="place")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row_key")
+    groups = near_duplicates.near_duplicates(keyed.select(order.alias("place"), "doc.text"), shingle_words=4, max_bits=4, id_column="place")
     copies = groups.where("doc_id.row_key != component_id.row_key").select("doc_id.row_key")
-    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(copies, "row_key", "left_anti").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,14 +47,15 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     documents that consist of it go.
     """
     keyed = _with_keys(docs)
+    texts = keyed.select("row_key", "doc.text")
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     is_short = words.word_count(words.ascii_lower(F.col("text")), words.PUNCTUATION) < decontamination.WINDOW
-    found = decontamination.contaminated(keyed, items.where(~is_short), id_column="row_key")
+    found = decontamination.contaminated(texts, items.where(~is_short), id_column="row_key")
     plain = F.trim(F.regexp_replace(words.ascii_lower(F.col("text")), words.PUNCTUATION, " ")).alias("plain")
     answers = items.where(is_short).select(plain).where("plain != ''").distinct()
-    same = keyed.where(is_short).select("row_key", plain).join(answers, "plain", "left_semi")
+    same = texts.where(is_short).select("row_key", plain).join(answers, "plain", "left_semi")
     gone = found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")).unionByName(same.select("row_key"))
-    return keyed.join(gone, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(gone, "row_key", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +65,17 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix of sources takes, with ``copies``, how often a training run is to read each."""
+    """Documents that the mix of sources takes, with ``copies``, how often a training run is to read each.
+
+    Where documents have a column of that name, the new one is called ``mix_copies``.
+    """
     mix = mixing.mix(docs, mixing.rotating_weights(docs, (3, 1, 2)), share=1.5, most=2.0)
-    taken = mix.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.drop("copies").join(taken, docs.doc_id.eqNullSafe(taken.mixed_id)).drop("mixed_id")
+    taken = mix.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("times")).where("times > 0")
+    name = "copies"
+    while name in docs.columns:
+        name = f"mix_{name}"
+    kept = docs.select("doc_id", F.struct("*").alias("doc")).join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    return kept.select("doc.*", F.col("times").alias(name))
 
 
 STAGES = [
