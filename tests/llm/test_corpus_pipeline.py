@@ -39,3 +39,15 @@ def test_short_items_remove_only_documents_that_are_nothing_else(spark, tmp_path
     benchmark(spark, tmp_path, ["yes", "Not at all", prose(3)])
     rows = [(1, "Yes!"), (2, "yes " + prose(1)), (3, "not at all"), (4, "not at all yes"), (5, prose(3) + " yes"), (6, ""), (7, None)]
     assert [r[0] for r in kept(spark, corpus_pipeline.without_benchmark, rows, tmp_path)] == [2, 4, 6, 7]
+
+
+def test_columns_of_documents_stay_whatever_their_names(spark, tmp_path):
+    benchmark(spark, tmp_path, [prose(9)])
+    rows = [(i, prose(i), "s", 777 + i, 5, 6) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, row_key bigint, copies bigint, mixed_id int")
+    for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.without_benchmark):
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns and sorted(tuple(r) for r in found.collect()) == rows
+    mixed = corpus_pipeline.mixed_sources(spark, docs, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "mix_copies"]
+    assert {tuple(r)[:-1] for r in mixed.collect()} <= set(rows)
