@@ -60,16 +60,16 @@ def train(
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0), 0.0)
     random = np.random.default_rng(7)
-    shares = np.concatenate([_bucket_shares(*block) for block in textbytes.blocks(pa.array(texts, pa.string()))])
+    shares = [row for block in textbytes.blocks(pa.array(texts, pa.string())) for row in _bucket_shares(*block)]
     truth = np.searchsorted(languages, names)
     order = random.permutation(len(texts))
     check, learn = np.split(order, [len(order) // 5]) if len(order) >= 20 * len(languages) else (order, order)
-    table = random.uniform(-1, 1, (shares.shape[1], width)).astype(np.float32)
+    table = random.uniform(-1, 1, (1 << BUCKET_BITS, width)).astype(np.float32)
     weights, bias = np.zeros((width, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(random.permutation(learn), max(len(learn) // 32, 1)):
-            x = shares[batch]
+            x = _table(shares, batch)
             mean = x @ table
             error = _softmax(mean @ weights + bias)
             error[np.arange(len(batch)), truth[batch]] -= 1
@@ -79,7 +79,7 @@ def train(
             bias -= 0.1 * error.sum(0)
             table -= step * x.T @ change
     scores = table @ weights
-    raw = shares[check] @ scores + bias
+    raw = np.concatenate([_table(shares, part) @ scores for part in np.array_split(check, len(check) // 256 + 1)]) + bias
     scales = np.geomspace(0.25, 4, 17)
     losses = [-np.log(_softmax(raw * s)[np.arange(len(check)), truth[check]] + 1e-12).mean() for s in scales]
     scale = scales[int(np.argmin(losses))]
@@ -116,8 +116,11 @@ def _predict(model: LanguageModel, offsets: np.ndarray, body: np.ndarray) -> tup
     rows = np.flatnonzero(_has_letter(offsets, body)) if model.languages else np.zeros(0, int)
     if len(rows):
         filled = np.flatnonzero(size)
-        two, three = _buckets(offsets, body)
-        total = np.add.reduceat(model.scores[two] + model.scores[three], offsets[:-1][filled], axis=0, dtype=np.float64)
+        if n == 1:  # a text of any length
+            total = (_bucket_counts(body) @ model.scores.astype(np.float64))[None]
+        else:
+            two, three = _buckets(offsets, body)
+            total = np.add.reduceat(model.scores[two] + model.scores[three], offsets[:-1][filled], axis=0, dtype=np.float64)
         chance = np.zeros((n, len(model.languages)))
         chance[filled] = _softmax(total / (2 * size[filled, None]) + model.bias)
         best[rows], sure[rows] = chance[rows].argmax(1), chance[rows].max(1)
@@ -136,12 +139,34 @@ def _buckets(offsets: np.ndarray, body: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tuple(((x * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int32) for x in (pair, triple))
 
 
-def _bucket_shares(offsets: np.ndarray, body: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(offsets) - 1, 1 << BUCKET_BITS), np.float32)
-    found = _buckets(offsets, body)
-    for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-        if b > a:
-            out[i] = sum(np.bincount(x[a:b], minlength=out.shape[1]) for x in found) / (2 * (b - a))
+def _bucket_counts(body: np.ndarray) -> np.ndarray:
+    """How often one text selects each bucket; the text is read in pieces."""
+    padded = np.append(body, np.full(2, 32, np.uint8))
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for start in range(0, len(body), textbytes.BLOCK_BYTES):
+        piece = padded[start : start + textbytes.BLOCK_BYTES + 2]
+        # The last two bytes of a piece only complete the runs before them.
+        for found in _buckets(np.array([0, len(piece)]), piece):
+            counts += np.bincount(found[:-2], minlength=len(counts))
+    return counts
+
+
+def _bucket_shares(offsets: np.ndarray, body: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text the buckets it selects and the share of its runs in each."""
+    out = []
+    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+        counts = _bucket_counts(body[a:b])
+        found = np.flatnonzero(counts)
+        out.append((found.astype(np.uint16), (counts[found] / max(2 * (b - a), 1)).astype(np.float32)))
+    return out
+
+
+def _table(shares: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    """The shares of some texts, with a column for each bucket."""
+    out = np.zeros((len(rows), 1 << BUCKET_BITS), np.float32)
+    for line, row in zip(out, rows, strict=True):
+        found, share = shares[row]
+        line[found] = share
     return out
 
 
