@@ -19,6 +19,7 @@ from metaweave.crosswalks import model
 from metaweave.functions.dates import before_t
 from metaweave.functions.text import normalize_space
 from metaweave.functions.xmlnodes import XML_LANG, nodes, path
+from metaweave.functions.xmltext import metadata_root_name
 
 DDI_PREFIX = "oai_ddi25"
 DDI_NAMESPACE = "ddi:codebook:2_5"
@@ -160,6 +161,11 @@ def with_codebook(df: DataFrame, when: Column | None = None, names: Iterable[str
     return df.withColumn("_cb", F.when(found.isNotNull(), codebook)).drop("_nodes")
 
 
+def has_codebook(xml: Column) -> Column:
+    """True when the payload is a ``codeBook`` and the record declares the DDI namespace."""
+    return metadata_root_name(xml).rlike("^(.*:)?codeBook$") & _declares(xml, DDI_NAMESPACE)
+
+
 def in_oai_envelope(xml: Column) -> Column:
     """True when the record envelope declares the OAI namespace, so its header can be read."""
     return _declares(xml, OAI_NAMESPACE)

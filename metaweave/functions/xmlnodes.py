@@ -9,8 +9,10 @@ prefixes that a repository uses do not matter.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from xml.parsers import expat
+from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -149,3 +151,72 @@ def fields(xml: Column) -> Column:
         return pa.array(out, pa.list_(pa.struct([("path", pa.string()), ("occurrences", pa.int32()), ("filled", pa.int32())])))
 
     return read(xml)
+
+
+class _Copies:
+    """The elements of one name directly below the root, as XML that can stand in another document."""
+
+    def __init__(self, xml: str, name: str, default_namespace: str):
+        self.found: list[str] = []
+        self._source, self._name, self._default = xml.encode(), name, default_namespace
+        self._end_tag = re.compile(rb"</(?:[^\s<>:]+:)?" + re.escape(name.encode()) + rb"\s*>")
+        self._depth = self._start_at = 0
+        self._declared: dict[str | None, str] = {}
+        self._around: dict[str | None, str] = {}
+        self._own: set[str | None] = set()
+        self._root_namespace = ""
+        self._inside = False
+        self._parser = parser = expat.ParserCreate("utf-8", namespace_separator=" ")
+        parser.StartNamespaceDeclHandler = self._declare
+        parser.StartElementHandler, parser.EndElementHandler = self._start, self._end
+        parser.Parse(self._source, True)
+
+    def _declare(self, prefix: str | None, namespace: str | None) -> None:
+        self._declared[prefix] = namespace or ""
+
+    def _start(self, tag: str, _: dict[str, str]) -> None:
+        self._depth += 1
+        namespace, _, local = tag.rpartition(" ")
+        if self._depth == 1:
+            self._around, self._root_namespace = self._declared, namespace
+        elif self._depth == 2 and local == self._name and namespace == self._root_namespace:
+            self._inside, self._start_at, self._own = True, self._parser.CurrentByteIndex, set(self._declared)
+        self._declared = {}
+
+    def _end(self, _: str) -> None:
+        if self._depth == 2 and self._inside:
+            at = self._parser.CurrentByteIndex
+            # An element without an end tag ends where the parser stands.
+            closing = self._end_tag.match(self._source, at)
+            self.found.append(self._standing_alone(self._source[self._start_at : closing.end() if closing else at].decode()))
+            self._inside = False
+        self._depth -= 1
+
+    def _standing_alone(self, element: str) -> str:
+        """The element with the declarations that it takes from the root."""
+        needed = {p: uri for p, uri in self._around.items() if p is not None and f"{p}:" in element}
+        if self._around.get(None, "") != self._default:
+            needed[None] = self._around.get(None, "")
+        tag = re.match(r"<[^\s/>]+", element).group()
+        added = (f" xmlns{':' + p if p else ''}={quoteattr(uri)}" for p, uri in needed.items() if p not in self._own)
+        return f"{tag}{''.join(added)}{element[len(tag):]}"
+
+
+def copied_elements(xml: Column, name: str, default_namespace: str) -> Column:
+    """The elements called ``name`` directly below the root and in its namespace, one after the other, as they stand.
+
+    Namespaces that they take from the root are declared on them, so they keep their meaning in a
+    document with the given default namespace. NULL if there are none or the text is not well-formed.
+    """
+
+    @F.arrow_udf("string")
+    def read(batch: pa.Array) -> pa.Array:
+        out = []
+        for xml in batch.to_pylist():
+            try:
+                out.append("".join(_Copies(xml, name, default_namespace).found) or None if xml else None)
+            except expat.ExpatError:
+                out.append(None)
+        return pa.array(out, pa.string())
+
+    return read(xml)

@@ -120,8 +120,14 @@ def duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def render_datacite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dublin Core and DDI records rendered as OAI record XML with their DataCite resource."""
-    dc = dublin_core.dc_to_datacite(spark, base_dir)
-    dd = ddi_plans.ddi_to_datacite(spark, base_dir)
-    both = dc.unionByName(dd)
-    return both.select("landing_id", "repo_code", "run_id", render.record_xml(F.col("header"), F.col("resource")).alias("xml"))
+    """Dublin Core and DDI records rendered as OAI record XML with their DataCite resource.
+
+    ``about`` elements of a record are copied. A DDI payload that is no codebook gives empty ``metadata``.
+    """
+    columns = ["landing_id", "endpoint_code", "run_id", "xml", "header", "resource"]
+    dc = dcx.to_datacite(dublin_core.dc_landings(spark, base_dir)).select(columns)
+    dd = ddi.to_datacite(ddi_plans.ddi_records(spark, base_dir)).select(columns)
+    dd = dd.withColumn("resource", F.when(ddi.has_codebook(F.col("xml")), F.col("resource")))
+    both = dc.unionByName(dd).withColumn("about", render.about_elements(F.col("xml")))
+    xml = render.record_xml(F.col("header"), F.col("resource"), F.col("about"))
+    return both.select("landing_id", F.col("endpoint_code").alias("repo_code"), "run_id", xml.alias("xml"))
