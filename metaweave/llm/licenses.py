@@ -3,11 +3,13 @@
 A text and a known licence are the same if they agree after normalising: letter
 case, punctuation, layout, copyright lines and equivalent spellings do not count.
 Both are reduced to a SHA-256 digest of what is left and joined on it. A licence may be a
-whole document, one of its paragraphs, or a line of it (a notice).
+whole document, a paragraph or several that follow each other, or a line (a notice).
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from metaweave.llm import license_texts
 _COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)[^\n]*$|^[ \t#*/;-]*all rights reserved\.?[ \t]*$"
 
 
+#: A line without letters and digits, such as an empty comment line, parts paragraphs.
+_BETWEEN_PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*\n"
+
+
 def canonical(text: Column) -> Column:
     """The words of a text by which licences are compared."""
     plain = F.regexp_replace(F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
@@ -26,10 +32,37 @@ def canonical(text: Column) -> Column:
     return F.trim(words)
 
 
+def _opening(words: Column) -> Column:
+    return F.substring_index(words, " ", 2)
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``digest`` and ``license`` of the texts in ``license_texts``."""
-    texts = spark.createDataFrame(license_texts.KNOWN, "license string, text string")
-    return texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").distinct()
+    """``digest`` and ``license`` of the texts in ``license_texts``, with their first two words (``opening``) and ``length``."""
+    texts = spark.createDataFrame(license_texts.KNOWN, "license string, text string").withColumn("words", canonical(F.col("text")))
+    return texts.select(F.sha2("words", 256).alias("digest"), "license", _opening(F.col("words")).alias("opening"), F.length("words").alias("length")).distinct()
+
+
+def _passages(paragraphs: Column, known: DataFrame) -> Column:
+    """Digests of several neighbouring paragraphs that open like a known licence and together are as long as one."""
+    lengths = {r["opening"]: sorted(r["lengths"]) for r in known.groupBy("opening").agg(F.collect_set("length").alias("lengths")).collect()}
+    if not lengths:
+        return F.array().cast("array<string>")
+    by_opening = F.from_json(F.lit(json.dumps(lengths)), "map<string, array<int>>")
+    longest = max(n[-1] for n in lengths.values())
+
+    def digests(first: Column, i: Column) -> Column:
+        fitting = F.try_element_at(by_opening, _opening(first))
+        # Each paragraph has a character at least, so the longest licence has no more paragraphs than characters.
+        following = F.substring(F.array_join(F.slice(paragraphs, i + 1, F.lit(longest)), "\n"), 1, longest + 1)
+
+        def of_lengths(text: Column) -> Column:
+            # A licence ends where a paragraph does.
+            ends = F.filter(fitting, lambda n: (n > F.length(first)) & (n <= F.length(text)) & F.substring(text, n + 1, F.lit(1)).isin("", "\n"))
+            return F.transform(ends, lambda n: F.sha2(F.translate(F.substring(text, F.lit(1), n), "\n", " "), 256))
+
+        return F.when(fitting.isNotNull(), F.flatten(F.transform(F.array(following), of_lengths))).otherwise(F.array().cast("array<string>"))
+
+    return F.flatten(F.transform(paragraphs, digests))
 
 
 def find_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -37,18 +70,34 @@ def find_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_
 
     There is one row for each id. Rows that share an id, null included, are reported
     as one document. Null and empty texts have no licence. Of a text that is nothing but
-    a licence, the notices it gives as examples do not count.
+    a licence, the notices it gives as examples do not count; inside other text they do.
+
+    ``known`` is a table of licences, small enough for every task, with the columns of
+    ``known_licenses``. Without ``opening`` and ``length``, licences of several paragraphs
+    are found only where they are the whole text.
     """
     text = F.coalesce("text", F.lit(""))
-    paragraphs = F.transform(F.split(text, r"\n[ \t]*\n"), lambda x: F.struct(F.lit(1).alias("unit"), x.alias("part")))
-    lines = F.transform(F.split(text, r"\n"), lambda x: F.struct(F.lit(2).alias("unit"), x.alias("part")))
-    whole = F.array(F.struct(F.lit(0).alias("unit"), text.alias("part")))
-    parts = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64("text").alias("of"), F.explode(F.concat(whole, paragraphs, lines)).alias("x"))
-    digests = parts.select("doc_id", "of", "x.unit", F.when(F.col("x.part") != "", F.sha2(canonical(F.col("x.part")), 256)).alias("digest"))
+    paragraphs = F.filter(F.transform(F.split(text, _BETWEEN_PARAGRAPHS), canonical), lambda x: x != "")
+    read = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64("text").alias("of"), text.alias("text"), paragraphs.alias("paragraphs"))
+
+    def unit(number: int, digests: Column) -> Column:
+        return F.transform(digests, lambda x: F.struct(F.lit(number).alias("unit"), x.alias("digest")))
+
+    def digest(words: Column) -> Column:
+        return F.when(words != "", F.sha2(words, 256))
+
+    units = [
+        unit(0, F.array(digest(canonical(F.col("text"))))),
+        unit(1, F.transform("paragraphs", digest)),
+        unit(2, F.transform(F.split("text", r"\n"), lambda x: digest(canonical(x)))),
+    ]
+    if {"opening", "length"} <= set(known.columns):
+        units.append(unit(3, _passages(F.col("paragraphs"), known)))
+    digests = read.select("doc_id", "of", F.inline(F.concat(*units)))
     found = F.collect_set(F.when(F.col("license").isNotNull(), F.struct("of", (F.col("unit") == 0).alias("whole"), "license")))
     own = F.filter("found", lambda x: x["whole"] | ~F.exists("found", lambda y: y["whole"] & (y["of"] == x["of"])))
     return (
-        digests.join(F.broadcast(known), "digest", "left")
+        digests.join(F.broadcast(known.select("digest", "license").distinct()), "digest", "left")
         .groupBy("doc_id")
         .agg(
             found.alias("found"),

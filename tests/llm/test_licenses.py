@@ -50,3 +50,48 @@ def test_known_texts_need_no_particular_words(spark):
     notice = spark.createDataFrame([("This work is in the public domain.", "public-domain")], "text string, license string")
     known = notice.select(F.sha2(licenses.canonical(F.col("text")), 256).alias("digest"), "license")
     assert found(spark, ["Some text.\nThis work is in the Public Domain!", "Other text.", None], known) == [["public-domain"], [], []]
+
+
+MIT = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+
+
+def test_licences_of_several_paragraphs_are_found_inside_other_text(spark):
+    readme = f"# A tool\n\nIt does things.\n\n## License\n\n{MIT}\n\n## Authors\n\nA. Person\n"
+    source = "".join(f" * {line}".rstrip() + "\n" for line in MIT.splitlines())
+    mozilla = license_texts.MPL_HEADER.replace(". ", ".\r\n")
+    texts = [
+        readme,
+        readme.replace("\n", "\r\n"),
+        f"/*\n{source} */\nint main() {{}}\n",
+        f"{mozilla}\r\n\r\nimport x\r\n",
+        # The last paragraph goes on, so this is another licence.
+        readme.replace("\nSOFTWARE.\n", "\nSOFTWARE. Commercial use is forbidden.\n"),
+        # Two licences, one after the other, and repeats.
+        f"Text.\n\n{MIT}\n\n{MIT}\n\nReleased under the Apache terms.\n\nLicensed under CC BY 4.0.\n",
+        readme.replace("free of charge, ", ""),
+        "\n" * 50_000 + "a\n\n" * 50_000 + MIT,
+        None,
+        "",
+    ]
+    assert found(spark, texts) == [["MIT"], ["MIT"], ["MIT"], ["MPL-2.0"], [], ["CC-BY-4.0", "MIT"], [], ["MIT"], [], []]
