@@ -16,20 +16,35 @@ from pyspark.sql import functions as F
 from metaweave.llm import license_texts
 
 #: A line that names a holder: "Copyright (c) 2020 A. Person".
-_COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)[^\n]*$|^[ \t#*/;-]*all rights reserved\.?[ \t]*$"
+_COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*(?:(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)[^\n]*|all rights reserved\.?[ \t\r]*)$\n?"
 
 
 #: A line without letters and digits, such as an empty comment line, parts paragraphs.
-_BETWEEN_PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*\n"
+_BETWEEN_PARAGRAPHS = r"\n \n"
+
+
+def _respelled(words: Column, spellings: dict[str, str]) -> Column:
+    for other, usual in sorted(spellings.items(), key=lambda x: -len(x[0])):
+        words = F.replace(words, F.lit(f" {other} "), F.lit(f" {usual} "))
+    return words
+
+
+def _lines(text: Column) -> Column:
+    """The words by which licences are compared, with a space before and after each word and line end."""
+    plain = F.regexp_replace(F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}\n]+", " ")
+    spaced = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
+    return _respelled(F.regexp_replace(spaced, "  +", " "), license_texts.SPELLINGS)
+
+
+def _joined(lines: Column) -> Column:
+    """The words of some lines; spellings of several words may have been parted by a line end."""
+    several = {other: usual for other, usual in license_texts.SPELLINGS.items() if " " in other}
+    return F.trim(_respelled(F.replace(lines, F.lit("\n "), F.lit("")), several))
 
 
 def canonical(text: Column) -> Column:
     """The words of a text by which licences are compared."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
-    words = F.concat(F.lit(" "), F.trim(plain), F.lit(" "))
-    for other, usual in sorted(license_texts.SPELLINGS.items(), key=lambda x: -len(x[0])):
-        words = F.replace(words, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(words)
+    return _joined(_lines(text))
 
 
 def _opening(words: Column) -> Column:
@@ -76,9 +91,10 @@ def find_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_
     ``known_licenses``. Without ``opening`` and ``length``, licences of several paragraphs
     are found only where they are the whole text.
     """
-    text = F.coalesce("text", F.lit(""))
-    paragraphs = F.filter(F.transform(F.split(text, _BETWEEN_PARAGRAPHS), canonical), lambda x: x != "")
-    read = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64("text").alias("of"), text.alias("text"), paragraphs.alias("paragraphs"))
+    lines = _lines(F.coalesce("text", F.lit("")))
+    read = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64("text").alias("of"), lines.alias("lines"))
+    paragraphs = F.filter(F.transform(F.split("lines", _BETWEEN_PARAGRAPHS), _joined), lambda x: x != "")
+    read = read.withColumn("paragraphs", paragraphs)
 
     def unit(number: int, digests: Column) -> Column:
         return F.transform(digests, lambda x: F.struct(F.lit(number).alias("unit"), x.alias("digest")))
@@ -87,9 +103,9 @@ def find_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_
         return F.when(words != "", F.sha2(words, 256))
 
     units = [
-        unit(0, F.array(digest(canonical(F.col("text"))))),
+        unit(0, F.array(digest(_joined(F.col("lines"))))),
         unit(1, F.transform("paragraphs", digest)),
-        unit(2, F.transform(F.split("text", r"\n"), lambda x: digest(canonical(x)))),
+        unit(2, F.transform(F.split("lines", r"\n"), lambda x: digest(F.trim(x)))),
     ]
     if {"opening", "length"} <= set(known.columns):
         units.append(unit(3, _passages(F.col("paragraphs"), known)))
