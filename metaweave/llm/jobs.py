@@ -163,7 +163,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     held_out = sampling.in_fold("doc_id", 5, 0)
     languages = language_id.fit(documents.where(~held_out))
-    rated = sampling.with_labels(documents, table(spark, folder, "labels").where(~held_out), "toxic")
+    labels = table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    # The texts are moved once; sorting them as well would need as much room again.
+    rated = documents.where(~held_out).select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id")
     language = language_id.identify(F.col("text"), languages)["lang"]
     model = toxicity.fit(rated, language)
     return documents.select(

@@ -5,18 +5,21 @@ embedding table. The average of those rows feeds a linear softmax over the
 languages. Both are trained together by stochastic gradient descent. Because
 everything behind the average is linear, embeddings and softmax weights are
 multiplied once after training, and a prediction only averages language scores.
+
+A sample gives the model a start on the driver; then tasks read all documents.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metaweave.llm import sampling, textbytes
+from metaweave.llm import averaging, sampling, textbytes
 
 BUCKET_BITS = 13
 
@@ -42,14 +45,90 @@ def fit(
     rejected_share: float = 0.001,
     id_column: str = "doc_id",
 ) -> LanguageModel:
-    """Train on a sample of about ``per_language`` documents of each language.
+    """Train on all documents with a text and a language.
 
-    A fifth of the sample is kept out of training; on it the confidence is
-    calibrated and the rejection threshold is set, so that at most
+    About ``per_language`` documents of each language, of at most ``max_chars`` characters,
+    give the model a start. A fifth of all documents is kept out of training; on it the
+    confidence is calibrated and the rejection threshold is set, so that about
     ``rejected_share`` of documents like these are rejected.
     """
-    sample = sampling.labelled_sample(documents, label, per_language, max_chars, id_column)
-    return train([text for _, text in sample], [name for name, _ in sample], rejected_share)
+    known = documents.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+    languages = sorted(r[0] for r in known.select(label).distinct().collect())
+    sample = sampling.labelled_sample(known, label, per_language, max_chars, id_column)
+    start = train([text for _, text in sample], [name for name, _ in sample], rejected_share)
+    if not languages:
+        return start
+    # Languages that the sample lacks start without any preference.
+    place = np.searchsorted(languages, start.languages)
+    scores, bias = np.zeros((1 << BUCKET_BITS, len(languages)), np.float32), np.zeros(len(languages))
+    scores[:, place], bias[place] = start.scores, start.bias
+    start = LanguageModel(languages, scores, bias, start.threshold)
+    is_check = F.pmod(F.xxhash64(id_column, F.lit("check")), F.lit(5)) == 0
+    rows = known.select("text", F.col(label).alias("name"), is_check.alias("is_check"))
+    weights = averaging.changed({"scores": start.scores, "bias": start.bias}, rows.where("NOT is_check"), _changes(start))
+    model = replace(start, scores=weights["scores"], bias=weights["bias"])
+    losses = rows.where("is_check").mapInArrow(_losses(model), "scale int, loss double").groupBy("scale").agg(F.sum("loss")).collect()
+    if not losses:  # too few documents to keep some out
+        return model
+    scale = SCALES[min(losses, key=lambda r: (r[1], r[0]))[0]]
+    model = replace(model, scores=(model.scores * scale).astype(np.float32), bias=model.bias * scale)
+    sure = rows.where("is_check").select(identify(F.col("text"), model)["score"].alias("sure")).where("sure > 0")
+    least = sure.agg(F.percentile_approx("sure", rejected_share, 100_000)).first()[0]
+    return replace(model, threshold=(least or 0.0) * 0.99)
+
+
+#: Factors that the confidence is tried with.
+SCALES = np.geomspace(0.25, 4, 17)
+
+
+def _examples(model: LanguageModel, batches: Iterator[pa.RecordBatch], size: int = 32) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bucket shares of up to ``size`` texts at a time, and the places of their languages."""
+    for batch in batches:
+        truth = np.searchsorted(model.languages, batch.column("name").to_pylist())
+        shares, at = [], 0
+        for block in textbytes.blocks(batch.column("text")):
+            shares += _bucket_shares(*block)
+            while len(shares) >= size or (shares and at + len(shares) == len(truth)):
+                some, shares = shares[:size], shares[size:]
+                yield _table(some, range(len(some))), truth[at : at + len(some)]
+                at += len(some)
+
+
+def _changes(model: LanguageModel, rate: float = 200.0):
+    """A function that learns from the texts of a task and gives the changes this makes."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, bias = model.scores.copy(), model.bias.copy()
+        used, texts = np.zeros(len(scores), np.float32), 0
+        for x, truth in _examples(model, batches):
+            found = np.flatnonzero(x.any(0))
+            x = x[:, found]
+            error = _softmax(x @ scores[found] + bias)
+            error[np.arange(len(truth)), truth] -= 1
+            error /= len(truth)
+            scores[found] -= rate * x.T @ error
+            bias -= 0.01 * error.sum(0)
+            used[found] += 1
+            texts += len(truth)
+        if texts:
+            changes = {"scores": (used, scores - model.scores), "bias": (np.full(len(bias), texts), bias - model.bias)}
+            yield averaging.packed(changes)
+
+    return read
+
+
+def _losses(model: LanguageModel):
+    """A function that gives the loss of a task's texts with each factor."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses = np.zeros(len(SCALES))
+        for x, truth in _examples(model, batches, 256):
+            raw = x @ model.scores + model.bias
+            losses += [-np.log(_softmax(raw * s)[np.arange(len(truth)), truth] + 1e-12).sum() for s in SCALES]
+        if losses.any():
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(SCALES)), pa.int32()), pa.array(losses)], ["scale", "loss"])
+
+    return read
 
 
 def train(
@@ -80,9 +159,8 @@ def train(
             table -= step * x.T @ change
     scores = table @ weights
     raw = np.concatenate([_table(shares, part) @ scores for part in np.array_split(check, len(check) // 256 + 1)]) + bias
-    scales = np.geomspace(0.25, 4, 17)
-    losses = [-np.log(_softmax(raw * s)[np.arange(len(check)), truth[check]] + 1e-12).mean() for s in scales]
-    scale = scales[int(np.argmin(losses))]
+    losses = [-np.log(_softmax(raw * s)[np.arange(len(check)), truth[check]] + 1e-12).mean() for s in SCALES]
+    scale = SCALES[int(np.argmin(losses))]
     sure = _softmax(raw * scale).max(1)
     return LanguageModel(languages, (scores * scale).astype(np.float32), bias * scale, float(np.quantile(sure, rejected_share)) * 0.99)
 

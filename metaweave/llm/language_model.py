@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaweave.llm import textbytes
+from metaweave.llm import averaging, textbytes
 from metaweave.session import cut_lineage
 
 #: Fewest classes of frequent words, and fewest words in each. Both are ``GROWTH`` times the sixth root of the corpus's
@@ -201,22 +201,12 @@ def read_all(model: RecurrentModel, training: DataFrame) -> RecurrentModel:
     A weight's change is the mean of its changes in all tasks, by how often each task
     used it. So a word that few tasks saw learns as much as others.
     """
-    # Tasks merge changes before the driver gets them.
-    merging = math.isqrt(int(training.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for number in range(ROUNDS):
         part = training.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(ROUNDS)) == number).select("text")
-        changes = part.mapInArrow(_changes(model), _CHANGES).repartition(merging).mapInArrow(_merged, _CHANGES)
-        weights = dict(model.weights)
-        for name, (_, change) in _means(changes.toArrow().to_batches()).items():
-            weights[name] = weights[name] + change.reshape(weights[name].shape)
-        model = RecurrentModel(model.known, model.output, weights, model.squares)
+        model = RecurrentModel(model.known, model.output, averaging.changed(model.weights, part, _changes(model)), model.squares)
     return model
 
 
-#: Of each kind of weights: how often each row was used (32-bit floats), and its change (16-bit floats).
-_CHANGES = "name string, used binary, change binary"
-
-
 def _changes(model: RecurrentModel):
     """A function that reads the texts of a task and gives the changes they make."""
 
@@ -234,34 +224,11 @@ def _changes(model: RecurrentModel):
         if waiting:
             _read(own, np.concatenate(waiting), STREAMS, used)
         if used["gates"].any():
-            yield _packed({k: (n, own.weights[k] - model.weights[k]) for k, n in used.items()})
+            yield averaging.packed({k: (n, own.weights[k] - model.weights[k]) for k, n in used.items()})
 
     return read
 
 
-def _packed(changes: dict[str, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    used = [n.astype(np.float32).tobytes() for n, _ in changes.values()]
-    change = [x.astype(np.float16).tobytes() for _, x in changes.values()]
-    return pa.RecordBatch.from_arrays([pa.array(list(changes)), pa.array(used, pa.binary()), pa.array(change, pa.binary())], ["name", "used", "change"])
-
-
-def _means(batches: Iterator[pa.RecordBatch]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Uses of each row in all batches, and its mean change by uses."""
-    sums = {}
-    for batch in batches:
-        for name, used, change in zip(*batch.columns, strict=True):
-            used = np.frombuffer(used.as_buffer(), np.float32)
-            change = np.frombuffer(change.as_buffer(), np.float16).reshape(len(used), -1) * used[:, None]
-            before = sums.get(name.as_py(), (0, 0))
-            sums[name.as_py()] = before[0] + used, before[1] + change
-    return {name: (used, change / np.maximum(used, 1)[:, None]) for name, (used, change) in sums.items()}
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if means := _means(batches):
-        yield _packed(means)
-
-
 def _read(model: RecurrentModel, stream: np.ndarray, streams: int, used: dict[str, np.ndarray] | None = None, rate: float = 0.1) -> None:
     """Learn from a run of outputs, cut into stretches that are read side by side; ``used`` counts how often each row of weights was."""
     streams = max(1, min(streams, len(stream) // (16 * WINDOW)))

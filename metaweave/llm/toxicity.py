@@ -4,22 +4,33 @@ Words are looked up by hash in an embedding table. Filters of several widths sli
 over the embeddings, the best match of each filter in the text is kept, and a
 logistic layer combines them, so one insult in a long text counts as much as in a
 short one. Each language has its own threshold, moved to a score of 0.5.
+
+Words are counted in all rated texts. A sample of them gives the model a start on the
+driver; then tasks read all of them, but for a quarter that sets the thresholds.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metaweave.llm import sampling, textbytes
+from metaweave.llm import averaging, sampling, textbytes
+from metaweave.session import landed_copy
 
 WIDTHS = (1, 2, 3)
 FILTERS = 4
 DIMENSIONS = 8
+#: Most words that get an embedding of their own: those that tell the labels apart best.
+MOST_WORDS = 1 << 17
+#: Rounds in which the rated texts are read; each is read in one of them.
+ROUNDS = 2
+#: Values are told apart to a hundredth when thresholds are set.
+STEPS = 100
 
 
 @dataclass
@@ -36,14 +47,118 @@ class ToxicityModel:
 
 
 def fit(rated: DataFrame, language: Column, per_label: int = 2000, max_chars: int = 20_000, id_column: str = "doc_id") -> ToxicityModel:
-    """Train on about ``per_label`` texts with each value (0, 1) of ``toxic``; ``language`` gives a text's language."""
-    rows = rated.select(id_column, "text", F.concat_ws(" ", F.col("toxic").cast("string"), language).alias("kind"), "toxic")
-    sample = sampling.labelled_sample(rows.where("toxic in (0, 1)"), "toxic", per_label, max_chars, id_column, extra="kind")
-    return train([t for _, t, _ in sample], np.array([y for y, _, _ in sample], int), [k.partition(" ")[2] for _, _, k in sample])
+    """Train on all texts with a value (0, 1) of ``toxic``; ``language`` gives a text's language.
+
+    About ``per_label`` texts with each value, of at most ``max_chars`` characters, give the model a start.
+    """
+    part = F.pmod(F.xxhash64(id_column, F.lit("part")), F.lit(4 * ROUNDS)).alias("part")
+    known = rated.where("toxic in (0, 1) AND text IS NOT NULL")
+    rows = landed_copy(known.select(F.col(id_column).alias("id"), "text", F.col("toxic").cast("int").alias("toxic"), language.alias("language"), part))
+    counts = {(r["is_check"], r["toxic"]): r["count"] for r in rows.groupBy((F.col("part") % 4 == 0).alias("is_check"), "toxic").count().collect()}
+    # A quarter of the texts is kept for the thresholds, unless there are few.
+    enough = min(counts.get((True, label), 0) for label in (0, 1)) >= 50
+    learn, check = (rows.where("part % 4 != 0"), rows.where("part % 4 = 0")) if enough else (rows, rows)
+    clean, toxic = (sum(n for (is_check, y), n in counts.items() if y == label and not (enough and is_check)) for label in (0, 1))
+    sample = sampling.labelled_sample(learn, "toxic", per_label, max_chars, "id", extra="language")
+    words = _telling_words(learn, clean, toxic) if sample else None
+    model = train([t for _, t, _ in sample], np.array([y for y, _, _ in sample], int), [x for _, _, x in sample], words=words)
+    if not (clean and toxic):
+        return model
+    for number in range(ROUNDS):
+        part = learn.where(F.floor(F.col("part") / 4) == number).select("text", "toxic")
+        weights = averaging.changed(_weights(model), part, _changes(model, min(1.0, clean / toxic), min(1.0, toxic / clean)))
+        model = _with_weights(model, weights)
+    return replace(model, thresholds=_thresholds(check, model))
+
+
+def _telling_words(rows: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of words that stand in five texts or more, and how much likelier each is in toxic ones (log odds)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, at = batch.column("toxic").to_numpy(), 0
+            for offsets, body in textbytes.blocks(batch.column("text")):
+                hashes, counts = textbytes.words(offsets, body, textbytes.PUNCTUATION)
+                seen = [np.unique(x) for x in np.split(hashes, np.cumsum(counts)[:-1])]
+                words, place, total = np.unique(np.concatenate(seen), return_inverse=True, return_counts=True)
+                bad = np.bincount(place, np.repeat(labels[at : at + len(seen)], [len(x) for x in seen]), len(words)).astype(np.int64)
+                at += len(seen)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(total), pa.array(bad)], ["word", "total", "bad"])
+
+    counted = rows.select("text", "toxic").mapInArrow(count, "word bigint, total bigint, bad bigint")
+    counted = counted.groupBy("word").agg(F.sum("total").alias("total"), F.sum("bad").alias("bad")).where("total >= 5")
+    odds = F.log((F.col("bad") + 3) / max(toxic, 1)) - F.log((F.col("total") - F.col("bad") + 3) / max(clean, 1))
+    best = counted.select("word", odds.alias("odds"), (F.abs(odds) * F.sqrt("total")).alias("weight"))
+    found = best.orderBy(F.desc("weight"), "word").limit(MOST_WORDS).select("word", "odds").toArrow()
+    words = found.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], found.column("odds").to_numpy()[order]
+
+
+def _weights(model: ToxicityModel) -> dict[str, np.ndarray]:
+    kernels = {f"kernel {i}": kernel for i, kernel in enumerate(model.kernels)}
+    return {"table": model.table, **kernels, "offsets": model.offsets, "output": model.output, "bias": np.array([model.bias])}
+
+
+def _with_weights(model: ToxicityModel, weights: dict[str, np.ndarray]) -> ToxicityModel:
+    kernels = [weights[f"kernel {i}"].copy() for i in range(len(WIDTHS))]
+    return ToxicityModel(
+        model.known, weights["table"].copy(), kernels, weights["offsets"].copy(), weights["output"].copy(), float(weights["bias"][0]), model.thresholds
+    )
 
 
-def train(texts: list[str], labels: np.ndarray, languages: list[str], epochs: int = 6, rate: float = 0.05) -> ToxicityModel:
-    """The model learnt from labelled texts; without both labels every text scores low."""
+def _changes(model: ToxicityModel, clean_share: float, toxic_share: float, rate: float = 0.02):
+    """A function that learns from a task's texts and gives the changes this makes; the rarer label counts more, so that both weigh the same."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, used, texts = _with_weights(model, _weights(model)), np.zeros(len(model.table), np.float32), 0
+        for batch in batches:
+            labels, at = batch.column("toxic").to_numpy(), 0
+            for offsets, body in textbytes.blocks(batch.column("text")):
+                hashes, counts = textbytes.words(offsets, body, textbytes.PUNCTUATION)
+                for rows in np.split(_rows(own, hashes), np.cumsum(counts)[:-1]):
+                    _learn(own, rows, labels[at], rate * (clean_share if labels[at] else toxic_share))
+                    used[rows] += 1
+                    at += 1
+            texts += at
+        if texts:
+            before = _weights(model)
+            uses = {name: used if name == "table" else np.full(len(x), texts, np.float32) for name, x in before.items()}
+            yield averaging.packed({name: (uses[name], (x - before[name]).reshape(len(x), -1)) for name, x in _weights(own).items()})
+
+    return read
+
+
+def _thresholds(rows: DataFrame, model: ToxicityModel) -> dict[str, float]:
+    """The threshold of each language whose texts have both labels, and that of all texts."""
+
+    @F.arrow_udf("double")
+    def value(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(_values(model, *textbytes.words(*x, textbytes.PUNCTUATION)) for x in textbytes.blocks(texts))]))
+
+    step = F.round(value(F.col("text")) * STEPS).cast("long").alias("step")
+    valued = rows.select(F.coalesce("language", F.lit("")).alias("language"), step, "toxic")
+    found = valued.groupBy("language", "step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas()
+    thresholds = {}
+    for name, part in [("", found), *found[found["language"] != ""].groupby("language")]:
+        toxic, clean = part["toxic"].to_numpy(), (part["n"] - part["toxic"]).to_numpy()
+        if name == "" or (toxic.any() and clean.any()):
+            thresholds[name] = _threshold(part["step"].to_numpy() / STEPS, toxic, clean)
+    return thresholds
+
+
+def train(
+    texts: list[str],
+    labels: np.ndarray,
+    languages: list[str],
+    epochs: int = 6,
+    rate: float = 0.05,
+    words: tuple[np.ndarray, np.ndarray] | None = None,
+) -> ToxicityModel:
+    """The model learnt from labelled texts; without both labels every text scores low.
+
+    ``words`` gives the hashes of the known words and their log odds, where these come from more texts.
+    """
     random = np.random.default_rng(7)
     documents, check = [], np.arange(len(texts)) % 4 == 0
     for offsets, body in textbytes.blocks(pa.array(texts, pa.string())):
@@ -58,7 +173,7 @@ def train(texts: list[str], labels: np.ndarray, languages: list[str], epochs: in
     bad = np.bincount(place, np.repeat(labels[learn], [len(s) for s in seen]), len(known)) if len(known) else total
     odds = np.log((bad + 3) / toxic) - np.log((total - bad + 3) / max(len(learn) - toxic, 1))
     keep = total >= 5
-    known, odds = known[keep], odds[keep]
+    known, odds = words or (known[keep], odds[keep])
     # The first dimension starts from how much more often a word stands in toxic texts.
     table = random.normal(0, 0.1, (len(known) + 1, DIMENSIONS)).astype(np.float32)
     table[:-1, 0], table[-1] = odds, 0
@@ -75,8 +190,10 @@ def train(texts: list[str], labels: np.ndarray, languages: list[str], epochs: in
             _learn(model, rows[i], labels[i], rate * (1 - epoch / epochs))
     values = _values(model, np.concatenate(documents), np.array([len(d) for d in documents]))[check]
     names, labels = np.array([x or "" for x in languages])[check], labels[check]
-    model.thresholds = {"": _threshold(values, labels)} | {
-        name: _threshold(values[names == name], labels[names == name]) for name in set(names) if name and len(set(labels[names == name])) == 2
+    model.thresholds = {"": _threshold(values, labels, 1 - labels)} | {
+        name: _threshold(values[names == name], labels[names == name], 1 - labels[names == name])
+        for name in set(names)
+        if name and len(set(labels[names == name])) == 2
     }
     return model
 
@@ -140,12 +257,15 @@ def _learn(model: ToxicityModel, rows: np.ndarray, label: int, rate: float) -> N
             np.subtract.at(model.table, at[real], change[real])
 
 
-def _threshold(values: np.ndarray, labels: np.ndarray) -> float:
-    """The value that separates the labels with the least cost, a false alarm counting three times; the middle of the gap."""
+def _threshold(values: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The value that separates the labels with the least cost, a false alarm counting three times; the middle of the gap.
+
+    ``toxic`` and ``clean`` are the numbers of texts with each value.
+    """
     order = np.argsort(values)
-    values, labels = values[order], labels[order]
-    missed = np.append(0, np.cumsum(labels)) / max(labels.sum(), 1)
-    alarms = 1 - np.append(0, np.cumsum(1 - labels)) / max((1 - labels).sum(), 1)
+    values, toxic, clean = values[order], toxic[order], clean[order]
+    missed = np.append(0, np.cumsum(toxic)) / max(toxic.sum(), 1)
+    alarms = 1 - np.append(0, np.cumsum(clean)) / max(clean.sum(), 1)
     cost = missed + 3 * alarms
     best = np.flatnonzero(cost <= cost.min() + 1e-12)
     at = best[len(best) // 2]
