@@ -5,6 +5,7 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from metaweave.functions import xmlnodes
@@ -110,3 +111,10 @@ def test_gaps_count_records_without_a_value_of_their_own(spark, odd_dir):
     found = metadata_quality.mandatory_property_gaps(spark, odd_dir).collect()
     assert {tuple(r[:2]): list(r[2:]) for r in found} == dict(counts)
     assert sum(n for _, n in counts.values()) > 0
+
+
+def test_elements_are_held_for_a_few_records_at_a_time(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(xmlnodes, "_nodes", lambda batch, wanted: sizes.append(len(batch)) or batch)
+    assert sum(map(len, xmlnodes._in_pieces(iter([pa.array(["x"] * 1000), pa.array([], pa.string())]), frozenset()))) == 1000
+    assert max(sizes) == xmlnodes.AT_ONCE
