@@ -20,6 +20,7 @@ from datetime import UTC, datetime, timedelta
 from functools import lru_cache
 from xml.parsers import expat
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,16 @@ class Listing(InputPartition):
 #: Spark needs a partition even where nothing is to be read.
 NOTHING = InputPartition(None)
 
+#: Most tasks that listings are dealt to; neighbours share a task where there are more.
+MOST_TASKS = 1000
+
+
+@dataclass(frozen=True)
+class Listings(InputPartition):
+    """Listings that one task asks for, one after the other."""
+
+    listings: tuple[Listing, ...]
+
 
 def time_slices(listing: Listing, span: timedelta) -> list[Listing]:
     """The listing cut into slices of at most ``span`` that neither overlap nor leave gaps; whole if it has no bounds."""
@@ -152,10 +163,16 @@ class _Reader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        return self.listings or [NOTHING]
+        size = -(-len(self.listings) // MOST_TASKS)
+        return [Listings(tuple(self.listings[i : i + size])) for i in range(0, len(self.listings), size or 1)] or [NOTHING]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        return self._read(partition) if isinstance(partition, Listing) else iter(())
+        for listing in partition.listings if isinstance(partition, Listings) else ():
+            yield from self._read(listing)
+
+    def __reduce__(self):
+        # Every task gets a copy of the reader; it needs its own listings only, which its partition has.
+        return _Reader, ([], self._read)
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -234,10 +251,16 @@ def stream_listings(
 
 
 @lru_cache(maxsize=4)
-def _recorded(url: str) -> list[tuple]:
+def _recorded(url: str, requested_set: str | None, first: int | None, last: int | None) -> list[str]:
+    """The records of a set changed between two instants, in the order in which they are listed."""
     system, path = fs.FileSystem.from_uri(url)
-    table = pq.read_table(path, columns=["requested_set", "changed", "landing_id", "xml"], filesystem=system, partitioning=None)
-    return sorted(zip(*(c.to_pylist() for c in table.columns), strict=True), key=lambda r: (r[1], r[2]))
+    field = ds.field("requested_set")
+    wanted = field.is_null() if requested_set is None else field == requested_set
+    wanted = wanted if first is None else wanted & (ds.field("changed") >= first)
+    wanted = wanted if last is None else wanted & (ds.field("changed") <= last)
+    columns = ["changed", "landing_id", "xml"]
+    table = pq.read_table(path, columns=columns, filesystem=system, partitioning=None, filters=wanted)
+    return table.sort_by([("changed", "ascending"), ("landing_id", "ascending")]).column("xml").to_pylist()
 
 
 @dataclass(frozen=True)
@@ -252,10 +275,8 @@ class RecordedRepository:
 
     def __call__(self, url: str, parameters: dict[str, str]) -> str:
         asked = json.loads(parameters["resumptionToken"]) if "resumptionToken" in parameters else {**parameters, "at": 0}
-        first, last = (datetime.fromisoformat(asked[b]).timestamp() if b in asked else None for b in ("from", "until"))
-        found = [
-            r[3] for r in _recorded(url) if r[0] == asked.get("set") and (first is None or r[1] >= first) and (last is None or r[1] <= last)
-        ]
+        first, last = (int(datetime.fromisoformat(asked[b]).timestamp()) if b in asked else None for b in ("from", "until"))
+        found = _recorded(url, asked.get("set"), first, last)
         if not found:
             return f'<OAI-PMH xmlns="{OAI_NAMESPACE}"><error code="noRecordsMatch"/></OAI-PMH>'
         end = asked["at"] + self.page_size

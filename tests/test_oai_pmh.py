@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
@@ -84,3 +85,11 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, repository, tmp_path):
     assert run(START + 3 * DAY) == list(range(13))
     assert run(START + 3 * DAY) == list(range(13))
     assert run(START + 9 * DAY) == list(range(37))
+
+
+def test_tasks_do_not_carry_the_listings_of_others():
+    listings = [Listing("R", f"u/{i}", "oai_dc") for i in range(2500)]
+    reader = oai_pmh._Reader(listings, str)
+    parts = reader.partitions()
+    assert [x for part in parts for x in part.listings] == listings and len(parts) <= oai_pmh.MOST_TASKS
+    assert len(pickle.dumps(reader)) < 500
