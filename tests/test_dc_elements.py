@@ -9,14 +9,18 @@ PURL = "http://purl.org/dc/elements/1.1/"
 ROOT = 'xmlns:oai_dc="http://www.openarchives.org/OAI/2.0/oai_dc/"'
 
 
-def titles(spark, namespaces, body):
-    """(value, lang) of the titles of a record made up for the test."""
+def record(spark, namespaces, body):
+    """A landed record made up for the test."""
     xml = (
         f"<record {OAI}><header><identifier>oai:x:1</identifier><datestamp>2020-01-01</datestamp></header>"
         f"<metadata><oai_dc:dc {ROOT} {namespaces}>{body}</oai_dc:dc></metadata></record>"
     )
-    df = spark.createDataFrame([(1, "X", 1, "oai_dc", None, xml)], "landing_id long, endpoint_code string, run_id long, metadata_prefix string, fetched_at timestamp, xml string")
-    row = dc.dc_records(df).first()
+    return spark.createDataFrame([(1, "X", 1, "oai_dc", None, xml)], "landing_id long, endpoint_code string, run_id long, metadata_prefix string, fetched_at timestamp, xml string")
+
+
+def titles(spark, namespaces, body):
+    """(value, lang) of the titles of a record."""
+    row = dc.dc_records(record(spark, namespaces, body)).first()
     assert row["oai_id"] == "oai:x:1"
     return [(t["value"], t["lang"]) for t in row["dc"]["title"]]
 
@@ -34,3 +38,14 @@ def test_any_prefix_bound_to_the_namespace_counts(spark):
 def test_cdata_text_is_kept(spark):
     body = "<dc:title><![CDATA[p < 0.05 and q > 3 &amp; <b>]]> end</dc:title><dc:title>1 &lt; 2 <i>or</i> &#233;</dc:title>"
     assert titles(spark, f'xmlns:dc="{PURL}"', body) == [("p < 0.05 and q > 3 &amp; <b> end", None), ("1 < 2 or é", None)]
+
+
+def test_texts_of_an_element_are_cleaned_once_for_all_properties(spark, capsys):
+    body = "<dc:identifier> https://doi.org/10.1/a </dc:identifier><dc:identifier>b\tc   d </dc:identifier><dc:identifier>10.1/e</dc:identifier>"
+    found = dc.to_datacite(dc.dc_records(record(spark, f'xmlns:dc="{PURL}"', body))).select("resource")
+    resource = found.first()["resource"]
+    assert tuple(resource["identifier"]) == ("10.1/a", "DOI")
+    assert [tuple(i) for i in resource["alternate_identifiers"]] == [("b c d", "Other"), ("10.1/e", "DOI")]
+    capsys.readouterr()
+    found.explain()
+    assert 0 < capsys.readouterr().out.count("<[^>]*>") <= len(dc.DC_ELEMENTS)
