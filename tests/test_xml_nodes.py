@@ -118,3 +118,11 @@ def test_elements_are_held_for_a_few_records_at_a_time(monkeypatch):
     monkeypatch.setattr(xmlnodes, "_nodes", lambda batch, wanted: sizes.append(len(batch)) or batch)
     assert sum(map(len, xmlnodes._in_pieces(iter([pa.array(["x"] * 1000), pa.array([], pa.string())]), frozenset()))) == 1000
     assert max(sizes) == xmlnodes.AT_ONCE
+
+
+def test_filters_on_elements_do_not_read_a_record_again(spark, capsys):
+    found = spark.createDataFrame([(RECORD,), ("<record/>",)], "xml string").select(xmlnodes.nodes(F.col("xml"), ["t"]).alias("nodes"))
+    filled = found.where(F.size("nodes") > 0)
+    assert filled.count() == 1
+    filled.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
