@@ -30,10 +30,14 @@ from metaweave.session import cut_lineage
 LEAST_SIDE = 64
 GROWTH = 4
 HIDDEN = 24
-#: Steps in a window: as far as gradients reach, and as many states as are kept at once when scoring.
+#: Steps in a window: as far as gradients reach.
 WINDOW = 16
 #: Documents scored side by side.
 SIDE_BY_SIDE = 2048
+#: States whose next words are scored at once.
+SCORED = WINDOW * SIDE_BY_SIDE
+#: States whose chances of all outputs are held at once; so few that they stay in a core's cache.
+BLOCK = 1024
 #: Rounds in which the training documents are read; each is read in one of them.
 ROUNDS = 3
 #: Stretches of text that a training task reads side by side, and tokens it reads at once.
@@ -50,6 +54,7 @@ class RecurrentModel:
     #: Sorted hashes of the frequent words, and the output (class * words of a class + place) of each.
     known: np.ndarray
     output: np.ndarray
+    #: Those of outputs have a last row that is added whatever the state.
     weights: dict[str, np.ndarray]
     #: Sums of squared slopes, by which steps get smaller.
     squares: dict[str, np.ndarray]
@@ -183,11 +188,11 @@ def start(texts: list[str], words: np.ndarray, often: np.ndarray, rest: int, sid
     weights = {
         "input": small(n + 2, width),
         "gates": small(HIDDEN, width),
-        "class": small(HIDDEN, side + 1) * 0,
-        "class_bias": np.log(np.append(counts.sum(1), rest + 1.0) / (counts.sum() + rest + 1)).astype(np.float32),
-        "word": small(side, HIDDEN, side) * 0,
-        "word_bias": np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32),
+        "class": np.zeros((HIDDEN + 1, side + 1), np.float32),
+        "word": np.zeros((side, HIDDEN + 1, side), np.float32),
     }
+    weights["class"][-1] = np.log(np.append(counts.sum(1), rest + 1.0) / (counts.sum() + rest + 1))
+    weights["word"][:, -1] = np.log(counts / counts.sum(1, keepdims=True))
     model = RecurrentModel(words[order], output, weights, {k: np.zeros_like(v) for k, v in weights.items()})
     found = [_outputs(model, t) for t, _ in tokens(pa.array(texts, pa.string()))]
     for _ in range(epochs if found else 0):
@@ -244,7 +249,11 @@ def _read(model: RecurrentModel, stream: np.ndarray, streams: int, used: dict[st
         for name, (rows, times, slope) in slopes.items():
             squares = model.squares[name][rows] + slope**2
             model.squares[name][rows] = squares
-            model.weights[name][rows] -= rate * slope / (np.sqrt(squares) + 1e-8)
+            np.sqrt(squares, out=squares)
+            squares += 1e-8
+            slope *= rate
+            slope /= squares
+            model.weights[name][rows] -= slope
             if used is not None:
                 used[name][rows] += times
 
@@ -257,37 +266,68 @@ def _outputs(model: RecurrentModel, hashes: np.ndarray) -> np.ndarray:
     return np.where(model.known[at] == hashes, model.output[at], model.others)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 def _step(weights: dict, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next state after reading a word (rows past the outputs: other words, start of a document), and the gates."""
-    given, own = weights["input"][word], state @ weights["gates"]
-    update, reset = np.split(_sigmoid(given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN]), 2, axis=1)
-    new = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
-    return state + update * (new - state), update, reset, new, own[:, 2 * HIDDEN :]
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
-    return x
-
-
-def _by_class(outputs: np.ndarray, side: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of the words of each class of frequent words."""
+    given, own = weights["input"].take(word, 0), state @ weights["gates"]
+    gates = given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+    new = reset * own[:, 2 * HIDDEN :]
+    new += given[:, 2 * HIDDEN :]
+    np.tanh(new, out=new)
+    after = new - state
+    after *= update
+    after += state
+    return after, update, reset, new, own[:, 2 * HIDDEN :]
+
+
+def _may_overflow(weights: np.ndarray) -> bool:
+    """Whether exponents of outputs could leave the range of 32-bit floats; no part of a state is above one."""
+    return bool(np.abs(weights).sum(-2).max() > 80)
+
+
+def _chances(states: np.ndarray, weights: np.ndarray, target: np.ndarray, shift: bool) -> np.ndarray:
+    """The log chance of each state's target; states end with a one."""
+    chances, ones = np.empty(len(states), np.float32), np.ones(weights.shape[1], np.float32)
+    for at in range(0, len(states), BLOCK):
+        found = states[at : at + BLOCK] @ weights
+        if shift:
+            found -= found.max(1, keepdims=True)
+        own = found[np.arange(len(found)), target[at : at + BLOCK]]
+        chances[at : at + BLOCK] = own - np.log(np.exp(found, out=found) @ ones)
+    return chances
+
+
+def _add_slopes(states: np.ndarray, weights: np.ndarray, target: np.ndarray, shift: bool, on_weights: np.ndarray, on_states: np.ndarray) -> None:
+    """Add the slopes of the summed loss by the weights, and set those by the states, which end with a one."""
+    ones, back = np.ones(weights.shape[1], np.float32), weights[:-1].T
+    for at in range(0, len(states), BLOCK):
+        part = states[at : at + BLOCK]
+        error = part @ weights
+        if shift:
+            error -= error.max(1, keepdims=True)
+        total = np.exp(error, out=error) @ ones
+        error[np.arange(len(error)), target[at : at + BLOCK]] -= total
+        # Dividing the narrow factors is the same as dividing the errors.
+        total = total[:, None]
+        on_weights += (part / total).T @ error
+        np.divide(error @ back, total, out=on_states[at : at + BLOCK])
+
+
+def _in_order(numbers: np.ndarray, most: int) -> np.ndarray:
+    """Positions that sort numbers up to ``most``; small types are sorted much faster."""
+    return np.argsort(numbers.astype(np.min_scalar_type(most)), kind="stable")
+
+
+def _by_class(outputs: np.ndarray, side: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Positions that sort outputs by class, and where each class of frequent words is among them."""
     group = outputs // side
-    order = np.argsort(group, kind="stable")
+    order = _in_order(group, side)
     edges = np.searchsorted(group[order], np.arange(side + 1))
-    for c in np.flatnonzero(np.diff(edges)):
-        yield c, order[edges[c] : edges[c + 1]]
+    return order, [(c, slice(edges[c], edges[c + 1])) for c in np.flatnonzero(np.diff(edges))]
 
 
 def _gradients(weights: dict, before: np.ndarray, after: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
@@ -296,47 +336,51 @@ def _gradients(weights: dict, before: np.ndarray, after: np.ndarray, state: np.n
     Slopes are given for the rows of weights that the window used, after those rows and how often each was.
     """
     start, side = len(weights["input"]) - 1, len(weights["word"])
-    kept, states = [], []
-    for word in before:
+    kept, flat = [], np.ones((before.size, HIDDEN + 1), np.float32)
+    for i, word in enumerate(before):
         state = state * (word != start)[:, None]
         state, *gates = _step(weights, word, (old := state))
         kept.append((old, *gates))
-        states.append(state)
-    flat, target = np.concatenate(states), after.ravel()
-    error = _softmax(flat @ weights["class"] + weights["class_bias"])
-    error[np.arange(len(target)), target // side] -= 1
-    error /= len(target)
+        flat[i * len(word) : (i + 1) * len(word), :-1] = state
+    target = after.ravel()
     everything = slice(None), len(target)
-    slopes = {"class": (*everything, flat.T @ error), "class_bias": (*everything, error.sum(0))}
-    back = error @ weights["class"].T
-    classes, times, on_word, on_bias = [], [], [], []
-    for c, rows in _by_class(target, side):
-        error = _softmax(flat[rows] @ weights["word"][c] + weights["word_bias"][c])
-        error[np.arange(len(rows)), target[rows] % side] -= 1
-        error /= len(target)
-        classes.append(c)
-        times.append(len(rows))
-        on_word.append(flat[rows].T @ error)
-        on_bias.append(error.sum(0))
-        back[rows] += error @ weights["word"][c].T
+    on_class, back = np.zeros_like(weights["class"]), np.empty((len(target), HIDDEN), np.float32)
+    _add_slopes(flat, weights["class"], target // side, _may_overflow(weights["class"]), on_class, back)
+    slopes = {"class": (*everything, on_class / len(target))}
+    order, classes = _by_class(target, side)
+    flat, within, shift = flat[order], target[order] % side, _may_overflow(weights["word"])
+    on_word, on_states = np.zeros((len(classes), HIDDEN + 1, side), np.float32), np.zeros_like(back)
+    for slope, (c, rows) in zip(on_word, classes, strict=True):
+        _add_slopes(flat[rows], weights["word"][c], within[rows], shift, slope, on_states[rows])
     if classes:
-        slopes |= {"word": (classes, times, np.stack(on_word)), "word_bias": (classes, times, np.stack(on_bias))}
-    back = back.reshape(len(before), -1, HIDDEN)
-    later, on_gates, on_input = np.zeros_like(state), np.zeros_like(weights["gates"]), []
+        on_word /= len(target)
+        slopes["word"] = [c for c, _ in classes], [rows.stop - rows.start for _, rows in classes], on_word
+    back[order] += on_states
+    back /= len(target)
+    back = back.reshape(*before.shape, HIDDEN)
+    # All factors that do not depend on later steps, for the whole window.
+    old, update, reset, new, own = (np.stack(x) for x in zip(*kept, strict=True))
+    stays = 1 - update
+    by_update, by_new, by_reset = update * stays * (new - old), update * (1 - new * new), own * reset * (1 - reset)
+    stays *= (before != start)[:, :, None]
+    goes_on = (before != start).astype(np.float32)[:, :, None]
+    later, to_state = np.zeros_like(state), np.ascontiguousarray(weights["gates"].T)
+    on_new, on_input = np.empty_like(back), np.empty((*before.shape, 3 * HIDDEN), np.float32)
     for i in range(len(before) - 1, -1, -1):
-        old, update, reset, new, own = kept[i]
-        later = later + back[i]
-        on_new = later * update * (1 - new**2)
-        on_update = later * (new - old) * update * (1 - update)
-        on_reset = on_new * own * reset * (1 - reset)
-        on_input.append(np.hstack([on_update, on_reset, on_new]))
-        given = np.hstack([on_update, on_reset, on_new * reset])
-        on_gates += old.T @ given
-        later = (later * (1 - update) + given @ weights["gates"].T) * (before[i] != start)[:, None]
-    read = before[::-1].ravel()
-    order = np.argsort(read, kind="stable")
+        later += back[i]
+        np.multiply(later, by_new[i], out=on_new[i])
+        np.multiply(later, by_update[i], out=on_input[i, :, :HIDDEN])
+        np.multiply(on_new[i], by_reset[i], out=on_input[i, :, HIDDEN : 2 * HIDDEN])
+        np.multiply(on_new[i], reset[i], out=on_input[i, :, 2 * HIDDEN :])
+        later *= stays[i]
+        later += (on_input[i] @ to_state) * goes_on[i]
+    on_gates = old.reshape(-1, HIDDEN).T @ on_input.reshape(-1, 3 * HIDDEN)
+    # What a word gives to the new state is not held back by the reset gate.
+    on_input[:, :, 2 * HIDDEN :] = on_new
+    read = before.ravel()
+    order = _in_order(read, start)
     words, first, times = np.unique(read[order], return_index=True, return_counts=True)
-    slopes |= {"gates": (*everything, on_gates), "input": (words, times, np.add.reduceat(np.concatenate(on_input)[order], first))}
+    slopes |= {"gates": (*everything, on_gates), "input": (words, times, np.add.reduceat(on_input.reshape(-1, 3 * HIDDEN).take(order, 0), first))}
     return state, slopes
 
 
@@ -349,26 +393,32 @@ def _log10(model: RecurrentModel, outputs: np.ndarray, size: np.ndarray) -> np.n
     for group in np.split(longest_first, np.arange(SIDE_BY_SIDE, len(size), SIDE_BY_SIDE)):
         state = np.zeros((len(group), HIDDEN), np.float32)
         word = np.full(len(group), start)
-        for at in range(0, int(size[group].max(initial=0)), WINDOW):
-            states, targets, texts = [], [], []
-            for i in range(at, at + WINDOW):
-                live = int(np.searchsorted(-size[group], -i, side="left"))
-                if live == 0:
-                    break
-                state, word = _step(model.weights, word[:live], state[:live])[0], outputs[begin[group[:live]] + i]
-                states.append(state)
-                targets.append(word)
-                texts.append(group[:live])
-            _add_window(model.weights, np.concatenate(states), np.concatenate(targets), np.concatenate(texts), total)
+        steps = int(size[group].max(initial=0))
+        # How many texts have a word at each step.
+        live = np.searchsorted(-size[group], -np.arange(steps), side="left")
+        states, targets, waiting = [], [], 0
+        for i in range(steps):
+            state, word = _step(model.weights, word[: live[i]], state[: live[i]])[0], outputs[begin[group[: live[i]]] + i]
+            states.append(state)
+            targets.append(word)
+            waiting += len(word)
+            if waiting >= SCORED or i == steps - 1:
+                texts = np.concatenate([group[: len(t)] for t in targets])
+                total += np.bincount(texts, _next_words(model.weights, np.concatenate(states), np.concatenate(targets)), len(total))
+                states, targets, waiting = [], [], 0
     return total / np.log(10)
 
 
-def _add_window(weights: dict, states: np.ndarray, targets: np.ndarray, texts: np.ndarray, total: np.ndarray) -> None:
+def _next_words(weights: dict, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The log chance of the word after each state; of words that are not frequent, that of their class."""
     side = len(weights["word"])
-    chance = _log_softmax(states @ weights["class"] + weights["class_bias"])[np.arange(len(targets)), targets // side]
-    frequent = np.flatnonzero(targets < side * side)
-    for c, rows in _by_class(targets[frequent], side):
-        rows = frequent[rows]
-        within = _log_softmax(states[rows] @ weights["word"][c] + weights["word_bias"][c])
-        chance[rows] += within[np.arange(len(rows)), targets[rows] % side]
-    total += np.bincount(texts, chance, len(total))
+    order, classes = _by_class(targets, side)
+    states = np.hstack([states, np.ones((len(states), 1), np.float32)])[order]
+    targets = targets[order]
+    sorted_chances = _chances(states, weights["class"], targets // side, _may_overflow(weights["class"]))
+    shift = _may_overflow(weights["word"])
+    for c, rows in classes:
+        sorted_chances[rows] += _chances(states[rows], weights["word"][c], targets[rows] % side, shift)
+    chances = np.empty_like(sorted_chances)
+    chances[order] = sorted_chances
+    return chances

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from metaweave.llm import language_model
@@ -34,3 +35,39 @@ def test_the_most_frequent_words_are_chosen(spark):
     assert [r["word"] for r in language_model.most_frequent(counts, 3)] == [0, 7919, 15838]
     assert len(language_model.most_frequent(counts, 100)) == 40
     assert len(language_model.most_frequent(counts, 20)) <= 20
+
+
+def test_slopes_are_those_of_the_loss():
+    random = np.random.default_rng(1)
+    model = language_model.start([], np.arange(16, dtype=np.uint64), np.arange(16, 0, -1.0), 5, side=4)
+    for name, weights in model.weights.items():
+        model.weights[name] = weights + random.normal(0, 0.3, weights.shape)
+    # Words 0 to 15, 16 for all others; 17 starts a document.
+    before, after = random.integers(0, 18, (5, 6)), random.integers(0, 17, (5, 6))
+    state = random.normal(0, 0.3, (6, language_model.HIDDEN))
+
+    def loss() -> float:
+        now, total = state, 0.0
+        for word, following in zip(before, after, strict=True):
+            now = language_model._step(model.weights, word, now * (word != 17)[:, None])[0]
+            total -= language_model._next_words(model.weights, now, following).sum(dtype=float)
+        return total / after.size
+
+    _, slopes = language_model._gradients(model.weights, before, after, state)
+    for name, (rows, _, slope) in slopes.items():
+        weights, direction = model.weights[name], random.normal(size=slope.shape)
+        kept, losses = weights.copy(), []
+        for step in (0.003, -0.003):
+            weights[rows] = kept[rows] + step * direction
+            losses.append(loss())
+        weights[:] = kept
+        assert np.isclose((losses[0] - losses[1]) / 0.006, (slope * direction).sum(), rtol=0.02, atol=1e-3), name
+
+
+def test_words_of_a_long_text_are_scored_together(monkeypatch):
+    asked = []
+    next_words = language_model._next_words
+    monkeypatch.setattr(language_model, "_next_words", lambda *a: asked.append(len(a[2])) or next_words(*a), raising=False)
+    model = language_model.start([], np.arange(16, dtype=np.uint64), np.ones(16), 1, side=4)
+    assert language_model._log10(model, np.arange(3000) % 17, np.array([2000, 1000])).shape == (2,)
+    assert asked == [3000]
