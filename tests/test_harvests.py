@@ -59,6 +59,14 @@ def test_a_run_without_rows_replaces_what_it_wrote_before(spark, tmp_path):
     assert stored("events") == [3]
 
 
+def test_the_files_of_a_summary_are_written_by_several_tasks(spark, tmp_path):
+    runs = spark.range(40).select(F.col("id").alias("harvest_run_id"), F.lit("A").alias("repo_code"), F.lit(1).alias("sent"))
+    harvest._replace_runs(runs, runs, str(tmp_path))
+    files = list(tmp_path.glob("repo_code=A/harvest_run_id=*/part-*.parquet"))
+    assert len(files) == 40
+    assert len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_rendered_xml_parses_back(spark, small_dir):
     xml_rows = identity.render_datacite(spark, small_dir).limit(50).collect()
     assert xml_rows
