@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from metaweave.crosswalks import dc
 
 OAI = 'xmlns="http://www.openarchives.org/OAI/2.0/"'
@@ -49,3 +51,18 @@ def test_texts_of_an_element_are_cleaned_once_for_all_properties(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert 0 < capsys.readouterr().out.count("<[^>]*>") <= len(dc.DC_ELEMENTS)
+
+
+def test_a_prefix_may_be_declared_by_the_root_or_by_each_element(spark):
+    each = f'<dc:title xmlns:dc="{PURL}">a</dc:title><dc:title xmlns:dc="http://purl.org/dc/terms/">no</dc:title>'
+    assert ("a", None) in titles(spark, "", each)
+    landed = record(spark, f'xmlns:dc="{PURL}"', "<dc:title>b &#x3C; c</dc:title>")
+    # A root that is itself in the namespace of the elements.
+    own_root = landed.withColumn("xml", F.replace("xml", F.lit("oai_dc:dc"), F.lit("dc:dc")))
+    assert [t["value"] for t in dc.dc_records(own_root).first()["dc"]["title"]] == ["b < c"]
+
+
+def test_the_elements_to_read_are_marked_once_for_both_parses(spark, capsys):
+    dc.dc_records(record(spark, f'xmlns:dc="{PURL}"', "<dc:title>a</dc:title>")).explain()
+    # The search for a default namespace occurs once in what marks the elements.
+    assert capsys.readouterr().out.count(r"\sxmlns") == 1
